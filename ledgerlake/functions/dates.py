@@ -17,22 +17,22 @@ def iso_date(c: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def _ymd_date(year: Column, month: Column, day: Column) -> Column:
-    """A date from text parts, null when the parts name no real date."""
-    text = F.concat_ws(
-        "-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0")
-    )
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
-_FULL = "|".join(m.lower() for m in MONTH_NAMES)
-_ABBR = "|".join(m[:3].lower() for m in MONTH_NAMES)
-_MONTH = f"({_FULL}|{_ABBR})"
-
-
-def _month_number(name: Column) -> Column:
-    """Month number of an English month name, full or three-letter."""
-    return (F.instr(F.lit(_ABBR.replace("|", "")), F.substring(name, 1, 3)) + 2) / 3
+_FULL = "(" + "|".join(m.lower() for m in MONTH_NAMES) + ")"
+_ABBR = "(" + "|".join(m[:3].lower() for m in MONTH_NAMES) + ")"
+
+# Accepted reporting-date forms, tried in order: the exact shape of the
+# (trimmed, lower-cased) text, and the pattern that reads it. Day and month
+# may have one or two digits; 'yy' reads as 20YY.
+_DATE_FORMS = [
+    ("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    (f"^[0-9]{{1,2}} {_FULL} [0-9]{{4}}$", "d MMMM yyyy"),
+    (f"^[0-9]{{1,2}} {_ABBR} [0-9]{{4}}$", "d MMM yyyy"),
+    ("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
+    ("^[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}$", "d.M.yyyy"),
+    ("^[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{2}$", "d.M.yy"),
+    (f"^{_FULL} [0-9]{{1,2}}, [0-9]{{4}}$", "MMMM d, yyyy"),
+    (f"^{_ABBR} [0-9]{{1,2}}, [0-9]{{4}}$", "MMM d, yyyy"),
+]
 
 
 def normalize_date(c: Column | str) -> Column:
@@ -41,45 +41,17 @@ def normalize_date(c: Column | str) -> Column:
     Accepted (month names English, full or three-letter, any case):
     YYYY-MM-DD, D Month YYYY, D/M/YYYY, D.M.YYYY, D.M.YY (20YY) and
     Month D, YYYY. Day and month may have one or two digits. An impossible
-    date or any other text gives null.
+    date or any other text gives null. Each form is a shape check plus one
+    strict date pattern, which keeps the generated code small.
     """
     t = F.lower(strip_ws(col_or_name(c)))
-    iso = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-    dmy_name = f"^([0-9]{{1,2}}) {_MONTH} ([0-9]{{4}})$"
-    dmy_slash = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-    dmy_dot = "^([0-9]{1,2})\\.([0-9]{1,2})\\.([0-9]{4})$"
-    dmy_dot_short = "^([0-9]{1,2})\\.([0-9]{1,2})\\.([0-9]{2})$"
-    mdy_name = f"^{_MONTH} ([0-9]{{1,2}}), ([0-9]{{4}})$"
-
-    def g(p: str, i: int) -> Column:
-        return F.regexp_extract(t, p, i)
-
-    return (
-        F.when(t.rlike(iso), _ymd_date(g(iso, 1), g(iso, 2), g(iso, 3)))
-        .when(
-            t.rlike(dmy_name),
-            _ymd_date(g(dmy_name, 3), _month_number(g(dmy_name, 2)).cast("int").cast("string"), g(dmy_name, 1)),
-        )
-        .when(t.rlike(dmy_slash), _ymd_date(g(dmy_slash, 3), g(dmy_slash, 2), g(dmy_slash, 1)))
-        .when(t.rlike(dmy_dot), _ymd_date(g(dmy_dot, 3), g(dmy_dot, 2), g(dmy_dot, 1)))
-        .when(
-            t.rlike(dmy_dot_short),
-            _ymd_date(F.concat(F.lit("20"), g(dmy_dot_short, 3)), g(dmy_dot_short, 2), g(dmy_dot_short, 1)),
-        )
-        .when(
-            t.rlike(mdy_name),
-            _ymd_date(g(mdy_name, 3), _month_number(g(mdy_name, 1)).cast("int").cast("string"), g(mdy_name, 2)),
-        )
-    )
+    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, fmt)) for shape, fmt in _DATE_FORMS])
 
 
 def day_first_date(c: Column | str) -> Column:
     """DD/MM/YYYY text (one or two digit day and month) as a date."""
     t = strip_ws(col_or_name(c))
-    p = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-    return F.when(
-        t.rlike(p), _ymd_date(F.regexp_extract(t, p, 3), F.regexp_extract(t, p, 2), F.regexp_extract(t, p, 1))
-    )
+    return F.when(t.rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "d/M/yyyy"))
 
 
 def filing_route_date(balance_sheet_date: Column, period_end: Column, fallback: Column) -> Column:

@@ -214,13 +214,17 @@ def _text(field: str) -> Column:
 
 
 def build_filings(
-    parsed: DataFrame, fallback_date: Column | None = None, cmap: dict[str, list[str]] | None = None
+    parsed: DataFrame,
+    fallback_date: Column | None = None,
+    cmap: dict[str, list[str]] | None = None,
+    extra: list[str] | None = None,
 ) -> DataFrame:
     """One financials row per parsed document, routed to its half-year.
 
     ``parsed`` carries seq, archive, member, run_code (and landed_at when the
     fallback defaults to it) plus facts and error. Repeated copies of a
-    document (equal seq) collapse to one row.
+    document (equal seq) collapse to one row. ``extra`` columns of
+    ``parsed`` are carried through after the financials columns.
     """
     fallback = fallback_date if fallback_date is not None else F.to_date(F.col("landed_at"))
     resolved = resolve_fields(parsed, cmap)
@@ -256,7 +260,7 @@ def build_filings(
     route = filing_route_date(bsd, period_end, fallback)
     values["year"] = F.year(route)
     values["half"] = half_of(route)
-    rows = resolved.select(*[values[c].alias(c) for c in FINANCIALS_COLUMNS])
+    rows = resolved.select(*[values[c].alias(c) for c in FINANCIALS_COLUMNS], *(extra or []))
     return rows.dropDuplicates(["seq"])
 
 

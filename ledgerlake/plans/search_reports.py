@@ -243,3 +243,74 @@ DIGITS_KEY_SQL = (
     + Q.digits_key("company_id")
     + ") AS key FROM financials"
 )
+
+
+def _number_text(c: F.Column) -> F.Column:
+    """A double as its shortest round-trip decimal text, e.g. 1234.5 or 10000000.0."""
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(c.isNull(), F.lit(None)).when(plain.isNotNull(), plain).otherwise(c.cast("string"))
+
+
+def search_rows_as_text(rows: DataFrame) -> DataFrame:
+    """Search rows with every column rendered as CSV text (lists as JSON)."""
+    out = []
+    for field in rows.schema.fields:
+        c = F.col(field.name)
+        t = field.dataType.simpleString()
+        if t.startswith("array"):
+            v = F.to_json(c)
+        elif t in ("double", "float"):
+            v = _number_text(c)
+        elif t == "date":
+            v = F.date_format(c, "yyyy-MM-dd")
+        else:
+            v = c.cast("string")
+        out.append(v.alias(field.name))
+    return rows.select(*out)
+
+
+def write_search_csv(rows: DataFrame, path: str) -> None:
+    """Write search rows as one CSV file with a header.
+
+    Fields with commas, quotes or newlines are quoted with quotes doubled;
+    nulls are empty fields. One file means one writing task; the rows are a
+    search result, one per matching company at most.
+    """
+    (
+        search_rows_as_text(rows)
+        .orderBy("company_id", "seq")
+        .coalesce(1)
+        .write.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+
+
+EXPORT_COLUMNS = [
+    "company_id", "entity_current_legal_name", "company_type", "company_status", "incorporation_date",
+    "sic_codes", "filed_name", "balance_sheet_date", "current_assets", "seq",
+]
+
+
+def export_search_csv(spark: SparkSession, root: str, criteria: S.SearchCriteria | None = None) -> DataFrame:
+    """Export a search to one CSV file and read the listed columns back as text."""
+    from ledgerlake.session import new_work_dir
+
+    crit = criteria if criteria is not None else MANUFACTURER_CRITERIA
+    path = new_work_dir(spark, "search-export")
+    write_search_csv(search_companies(spark, root, crit), path)
+    back = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return back.select(*EXPORT_COLUMNS)

@@ -144,3 +144,20 @@ def search_cte(latest: bool = True) -> str:
 
 def any_section(sic_codes: str, letter: str) -> str:
     return f"coalesce(len(list_filter({sic_codes}, lambda c: {sic_section('c')} = '{letter}')) > 0, false)"
+
+
+def padded_number(x: str) -> str:
+    t = f"nullif({strip(x)}, '')"
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,7}}') THEN lpad({t}, 8, '0') ELSE {t} END)"
+
+
+_CANON = "(^|[^\\p{L}\\p{N}_])([A-Z]{2}[0-9]{6}|[0-9]{6,8})($|[^\\p{L}\\p{N}_])"
+
+
+def canonical_number(x: str) -> str:
+    m = f"nullif(regexp_extract(upper({strip(x)}), '{_CANON}', 2), '')"
+    return f"(CASE WHEN regexp_full_match({m}, '[0-9]+') THEN lpad({m}, 8, '0') ELSE {m} END)"
+
+
+def canonical_of_padded(x: str) -> str:
+    return canonical_number(padded_number(x))
