@@ -130,12 +130,17 @@ def keyed_filings(fin: DataFrame) -> DataFrame:
     return fin.select(key.alias("key"), *fin.columns).filter(F.col("key").isNotNull())
 
 
-def latest_filing(fin: DataFrame) -> DataFrame:
-    """Latest filing per digits key: newest filing date (nulls last), then larger seq."""
+def latest_filing(fin: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest filing per digits key: newest filing date (nulls last), then larger seq.
+
+    ``columns`` limits the filing columns carried through the aggregation
+    (the shuffle then moves only those); all columns by default.
+    """
     keyed = keyed_filings(fin)
     d = filing_date(keyed)
     order = [d.isNotNull(), d, F.col("seq")]
-    return top_row_per_key(keyed, "key", order, keyed.columns)
+    keep = keyed.columns if columns is None else ["key", *[c for c in keyed.columns if c in columns and c != "key"]]
+    return top_row_per_key(keyed, "key", order, keep)
 
 
 @dataclass
@@ -232,38 +237,81 @@ def apply_criteria(df: DataFrame, criteria: SearchCriteria | None) -> DataFrame:
     return df
 
 
-def _result_columns(filing_prefix: str = "") -> list[Column]:
-    return [
-        F.col("key").alias("company_id"),
-        *[F.col(f"m_{c}").alias(c) for c in RESULT_METADATA_COLUMNS],
-        F.col(f"{filing_prefix}entity_current_legal_name").alias("filed_name"),
-        *[F.col(f"{filing_prefix}{c}").alias(c) for c in RESULT_FILING_COLUMNS],
-    ]
-
-
-def _metadata_side(meta: DataFrame) -> DataFrame:
+def _criteria_columns(c: SearchCriteria | None) -> set[str]:
+    """Result columns the set criteria read."""
+    if c is None:
+        return set()
+    cols: set[str] = set()
+    if not _blank(c.name):
+        cols.add("entity_current_legal_name")
+    if not _blank(c.company_id):
+        cols.add("company_id")
+    if sic_tokens(c.sic) or _choice(c.section) is not None:
+        cols.add("sic_codes")
+    if _choice(c.category) is not None:
+        cols.add("company_type")
+    if _choice(c.status) is not None:
+        cols.add("company_status")
+    if _iso_bound(c.incorporated_from) or _iso_bound(c.incorporated_to):
+        cols.add("incorporation_date")
+    cols.update(b.column for b in c.numeric)
+    return cols
+
+
+def _sides(columns: list[str] | None, criteria: SearchCriteria | None) -> tuple[list[str], list[str], list[str]]:
+    """Output columns, and the metadata and filing columns the join must carry."""
+    out = list(columns) if columns is not None else list(SEARCH_RESULT_COLUMNS)
+    needed = set(out) | _criteria_columns(criteria)
+    meta_cols = [c for c in RESULT_METADATA_COLUMNS if c in needed]
+    filing_cols = [c for c in RESULT_FILING_COLUMNS if c in needed]
+    if "filed_name" in needed:
+        filing_cols.append("entity_current_legal_name")
+    return out, meta_cols, filing_cols
+
+
+def _joined_columns(meta_cols: list[str], filing_cols: list[str]) -> list[Column]:
+    cols = [F.col("key").alias("company_id"), *[F.col(f"m_{c}").alias(c) for c in meta_cols]]
+    if "entity_current_legal_name" in filing_cols:
+        cols.append(F.col("entity_current_legal_name").alias("filed_name"))
+    cols += [F.col(c) for c in filing_cols if c != "entity_current_legal_name"]
+    return cols
+
+
+def _metadata_side(meta: DataFrame, meta_cols: list[str] | None = None) -> DataFrame:
+    cols = RESULT_METADATA_COLUMNS if meta_cols is None else meta_cols
     uniq = unique_metadata(conform_metadata(meta))
-    return uniq.select("key", *[F.col(c).alias(f"m_{c}") for c in RESULT_METADATA_COLUMNS])
+    return uniq.select("key", *[F.col(c).alias(f"m_{c}") for c in cols])
 
 
-def search_companies(fin: DataFrame, meta: DataFrame, criteria: SearchCriteria | None = None) -> DataFrame:
+def search_companies(
+    fin: DataFrame, meta: DataFrame, criteria: SearchCriteria | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Each company's latest filing joined to its newest metadata row, then filtered.
 
     Criteria apply after the latest filing is chosen, so an older filing
-    that would match does not qualify.
+    that would match does not qualify. ``columns`` picks output columns;
+    only those and the ones the criteria read travel through the shuffles.
     """
-    joined = latest_filing(fin).join(_metadata_side(meta), "key", "inner")
-    return apply_criteria(joined.select(*_result_columns()), criteria)
+    out, meta_cols, filing_cols = _sides(columns, criteria)
+    filing_cols = list(dict.fromkeys(["seq", *filing_cols]))
+    latest = latest_filing(fin, filing_cols)
+    joined = latest.join(_metadata_side(meta, meta_cols), "key", "inner")
+    return apply_criteria(joined.select(*_joined_columns(meta_cols, filing_cols)), criteria).select(*out)
 
 
-def search_all_filings(fin: DataFrame, meta: DataFrame, criteria: SearchCriteria | None = None) -> DataFrame:
+def search_all_filings(
+    fin: DataFrame, meta: DataFrame, criteria: SearchCriteria | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Every keyed filing joined to its company's newest metadata row, then filtered.
 
     Filings are not reduced per company here, so the join is salted for
     companies holding a large share of the rows.
     """
-    joined = salted_lookup_join(keyed_filings(fin), _metadata_side(meta), "key", spread_by="seq")
-    return apply_criteria(joined.select(*_result_columns()), criteria)
+    out, meta_cols, filing_cols = _sides(columns, criteria)
+    filing_cols = list(dict.fromkeys(["seq", *filing_cols]))
+    keyed = keyed_filings(fin).select("key", *filing_cols)
+    joined = salted_lookup_join(keyed, _metadata_side(meta, meta_cols), "key", spread_by="seq")
+    return apply_criteria(joined.select(*_joined_columns(meta_cols, filing_cols)), criteria).select(*out)
 
 
 def page_results(results: DataFrame, requests: int = 1, page_size: int = 50) -> DataFrame:

@@ -20,19 +20,23 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "financials"), read_table(spark, root, "company_meta")
 
 
-def search_companies(spark: SparkSession, root: str, criteria: S.SearchCriteria | None = None) -> DataFrame:
+def search_companies(
+    spark: SparkSession, root: str, criteria: S.SearchCriteria | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Latest filing per company joined to its newest metadata, filtered."""
     fin, meta = _tables(spark, root)
-    return S.search_companies(fin, meta, criteria)
+    return S.search_companies(fin, meta, criteria, columns)
 
 
 SEARCH_COMPANIES_SQL = Q.search_cte(latest=True) + "\nSELECT * FROM s"
 
 
-def search_all_filings(spark: SparkSession, root: str, criteria: S.SearchCriteria | None = None) -> DataFrame:
+def search_all_filings(
+    spark: SparkSession, root: str, criteria: S.SearchCriteria | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Every keyed filing joined to its company's newest metadata, filtered."""
     fin, meta = _tables(spark, root)
-    return S.search_all_filings(fin, meta, criteria)
+    return S.search_all_filings(fin, meta, criteria, columns)
 
 
 SEARCH_ALL_FILINGS_SQL = Q.search_cte(latest=False) + "\nSELECT * FROM s"
@@ -45,8 +49,9 @@ MANUFACTURER_CRITERIA = S.SearchCriteria(
 def active_manufacturers(spark: SparkSession, root: str) -> DataFrame:
     """Active companies in manufacturing (section C) whose latest filing shows
     at least 100,000 of current assets."""
-    rows = search_companies(spark, root, MANUFACTURER_CRITERIA)
-    return rows.select("company_id", "entity_current_legal_name", "current_assets", "seq", "balance_sheet_date")
+    cols = ["company_id", "entity_current_legal_name", "current_assets", "seq", "balance_sheet_date"]
+    rows = search_companies(spark, root, MANUFACTURER_CRITERIA, cols)
+    return rows.select(*cols)
 
 
 ACTIVE_MANUFACTURERS_SQL = (
@@ -106,8 +111,9 @@ FACET_VALUES_SQL = (
 
 def filter_name(spark: SparkSession, root: str, q: str = "logistics") -> DataFrame:
     """Companies whose metadata name contains ``q``, ignoring case, literally."""
-    rows = search_companies(spark, root, S.SearchCriteria(name=q))
-    return rows.select("company_id", "entity_current_legal_name")
+    cols = ["company_id", "entity_current_legal_name"]
+    rows = search_companies(spark, root, S.SearchCriteria(name=q), cols)
+    return rows.select(*cols)
 
 
 FILTER_NAME_SQL = (
@@ -118,8 +124,9 @@ FILTER_NAME_SQL = (
 
 def filter_id(spark: SparkSession, root: str, q: str = "No. 04512345") -> DataFrame:
     """The company whose key equals the digits of ``q``."""
-    rows = search_companies(spark, root, S.SearchCriteria(company_id=q))
-    return rows.select("company_id", "seq")
+    cols = ["company_id", "seq"]
+    rows = search_companies(spark, root, S.SearchCriteria(company_id=q), cols)
+    return rows.select(*cols)
 
 
 FILTER_ID_SQL = Q.search_cte() + "\nSELECT company_id, seq FROM s WHERE company_id = '4512345'"
@@ -127,8 +134,9 @@ FILTER_ID_SQL = Q.search_cte() + "\nSELECT company_id, seq FROM s WHERE company_
 
 def filter_sic(spark: SparkSession, root: str, q: str = "62020, 64209;01110") -> DataFrame:
     """Companies having any of the SIC codes in ``q`` (leading digits compared)."""
-    rows = search_companies(spark, root, S.SearchCriteria(sic=q))
-    return rows.select("company_id", "sic_codes")
+    cols = ["company_id", "sic_codes"]
+    rows = search_companies(spark, root, S.SearchCriteria(sic=q), cols)
+    return rows.select(*cols)
 
 
 FILTER_SIC_SQL = (
@@ -143,8 +151,9 @@ def filter_category_status(
     spark: SparkSession, root: str, category: str | None = "Private Limited Company", status: str | None = "Active"
 ) -> DataFrame:
     """Exact, case-sensitive match on category and status."""
-    rows = search_companies(spark, root, S.SearchCriteria(category=category, status=status))
-    return rows.select("company_id", "company_type", "company_status")
+    cols = ["company_id", "company_type", "company_status"]
+    rows = search_companies(spark, root, S.SearchCriteria(category=category, status=status), cols)
+    return rows.select(*cols)
 
 
 FILTER_CATEGORY_STATUS_SQL = (
@@ -158,10 +167,9 @@ def filter_incorporated(
     spark: SparkSession, root: str, date_from: str | None = "1990-01-01", date_to: str | None = "2010-12-31"
 ) -> DataFrame:
     """Incorporation date within an inclusive range; malformed bounds ignored."""
-    rows = search_companies(
-        spark, root, S.SearchCriteria(incorporated_from=date_from, incorporated_to=date_to)
-    )
-    return rows.select("company_id", "incorporation_date")
+    cols = ["company_id", "incorporation_date"]
+    rows = search_companies(spark, root, S.SearchCriteria(incorporated_from=date_from, incorporated_to=date_to), cols)
+    return rows.select(*cols)
 
 
 FILTER_INCORPORATED_SQL = (
@@ -173,8 +181,9 @@ FILTER_INCORPORATED_SQL = (
 
 def filter_section(spark: SparkSession, root: str, letter: str = "J") -> DataFrame:
     """Companies with any SIC code in the industry section ``letter``."""
-    rows = search_companies(spark, root, S.SearchCriteria(section=letter))
-    return rows.select("company_id", "sic_codes")
+    cols = ["company_id", "sic_codes"]
+    rows = search_companies(spark, root, S.SearchCriteria(section=letter), cols)
+    return rows.select(*cols)
 
 
 FILTER_SECTION_SQL = Q.search_cte() + "\nSELECT company_id, sic_codes FROM s WHERE " + Q.any_section("sic_codes", "J")
@@ -185,7 +194,8 @@ def filter_numeric(
     maximum: float | None = 50000.0,
 ) -> DataFrame:
     """Inclusive bounds on one figure of the latest filing; missing values fail."""
-    rows = search_companies(spark, root, S.SearchCriteria(numeric=[S.NumericBound(column, minimum, maximum)]))
+    crit = S.SearchCriteria(numeric=[S.NumericBound(column, minimum, maximum)])
+    rows = search_companies(spark, root, crit, ["company_id", column])
     return rows.select("company_id", F.col(column).cast("double").alias("value"))
 
 
@@ -199,7 +209,7 @@ FILTER_NUMERIC_SQL = (
 
 def page_results(spark: SparkSession, root: str, requests: int = 2, criteria: S.SearchCriteria | None = None) -> DataFrame:
     """One page view of search results: the first 50 per request, in a stable order."""
-    return S.page_results(search_companies(spark, root, criteria), requests)
+    return S.page_results(search_companies(spark, root, criteria, ["company_id", "seq"]), requests)
 
 
 PAGE_RESULTS_SQL = (
@@ -211,11 +221,12 @@ PAGE_RESULTS_SQL = (
 
 def company_filing_history(spark: SparkSession, root: str, q: str = "04512345") -> DataFrame:
     """Every stored filing of one company, found by any spelling of its number."""
-    rows = search_all_filings(spark, root, S.SearchCriteria(company_id=q))
-    return rows.select(
+    cols = [
         "company_id", "company_status", "seq", "run_code", "balance_sheet_date", "period_end", "current_assets",
         "shareholder_funds", "year", "half",
-    )
+    ]
+    rows = search_all_filings(spark, root, S.SearchCriteria(company_id=q), cols)
+    return rows.select(*cols)
 
 
 COMPANY_FILING_HISTORY_SQL = (
