@@ -215,6 +215,18 @@ def upsert_metadata(spark: SparkSession, store_path: str, new_rows: DataFrame) -
     return halves
 
 
+def append_new_keys(store_path: str, rows: DataFrame) -> None:
+    """Add metadata rows whose keys the store does not hold yet.
+
+    Used by fills whose rows are, by construction, for companies missing
+    from the half: appending cannot collide with a stored key, leaves every
+    existing row untouched and commits through Spark's staged output.
+    """
+    conform(rows, METADATA_COLUMNS, METADATA_SCHEMA).write.mode("append").partitionBy("year", "half").parquet(
+        store_path
+    )
+
+
 def init_store(df: DataFrame, path: str) -> str:
     """Write a table as a new partitioned store at ``path`` (which must not exist)."""
     df.write.mode("errorifexists").partitionBy("year", "half").parquet(path)

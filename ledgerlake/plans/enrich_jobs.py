@@ -272,9 +272,10 @@ def backfill(
 ) -> DataFrame:
     """Fill the half's missing metadata: snapshot tier, then profile tier; returns rows added.
 
-    Existing rows stay; each missing canonical number gets at most one row;
-    the rows are merged into the store, so a rerun finds nothing missing
-    that it could fill.
+    Existing rows are never changed; each missing canonical number gets at
+    most one row. The rows are for numbers the half lacks, so they are
+    appended without touching stored rows, and a rerun finds nothing
+    missing that it could fill.
     """
     fin = _fin(spark, tables_root)
     meta = read_metadata_store(spark, store_path)
@@ -304,7 +305,7 @@ def backfill(
     staged_path = new_work_dir(spark, "backfill-added")
     added.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    ST.upsert_metadata(spark, store_path, staged)
+    ST.append_new_keys(store_path, staged)
     missing.unpersist()
     return staged
 
@@ -317,7 +318,14 @@ def backfill_metadata(spark: SparkSession, root: str, year: int = DEFAULT_HALF[0
 
 
 def profile_fill(
-    spark: SparkSession, tables_root: str, store_path: str, year: int, half: str, stamp, commit_every: int = 300
+    spark: SparkSession,
+    tables_root: str,
+    store_path: str,
+    year: int,
+    half: str,
+    stamp,
+    commit_every: int = 300,
+    max_batches: int | None = None,
 ) -> int:
     """Profile-only fill of the half's missing digits keys, committed in batches.
 
@@ -326,6 +334,7 @@ def profile_fill(
     half. The IDs were missing, so appending cannot collide with a stored
     key. A rerun recomputes the missing IDs from the store, so committed IDs
     are never written twice and uncommitted ones are picked up.
+    ``max_batches`` ends the run early (a run budget); the next run resumes.
     Returns the number of rows written.
     """
     fin = _fin(spark, tables_root)
@@ -348,11 +357,12 @@ def profile_fill(
     batched.write.partitionBy("_batch").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     batches = [r["_batch"] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
+    if max_batches is not None:
+        batches = batches[:max_batches]
     written = 0
     for b in batches:
         part = staged.filter(F.col("_batch") == b).drop("_batch", "position", "id")
-        part = ST.conform(part, METADATA_COLUMNS, METADATA_SCHEMA)
-        part.write.mode("append").partitionBy("year", "half").parquet(store_path)
+        ST.append_new_keys(store_path, part)
         written += part.count()
     return written
 
