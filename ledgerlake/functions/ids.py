@@ -33,8 +33,9 @@ def first_digits_key(*cols: Column | str) -> Column:
 
 def padded_number(c: Column | str) -> Column:
     """Trimmed text; all-digit values left-padded with zeros to eight."""
-    t = F.nullif(strip_ws(col_or_name(c)), F.lit(""))
-    return F.when(t.rlike("^[0-9]{1,7}$"), F.lpad(t, 8, "0")).otherwise(t)
+    t = strip_ws(col_or_name(c))
+    short_digits = F.nullif(F.regexp_extract(t, "^([0-9]{1,7})$", 1), F.lit(""))
+    return F.coalesce(F.lpad(short_digits, 8, "0"), F.nullif(t, F.lit("")))
 
 
 # A whole word (no letter, digit or underscore on either side) that is two
@@ -49,7 +50,8 @@ def canonical_number(c: Column | str) -> Column:
     """The register's canonical spelling, or null when none is found."""
     t = F.upper(strip_ws(col_or_name(c)))
     found = F.nullif(F.regexp_extract(t, _CANONICAL_PATTERN, 1), F.lit(""))
-    return F.when(found.rlike("^[0-9]+$"), F.lpad(found, 8, "0")).otherwise(found)
+    # The letter form is already eight characters, so padding only changes digit runs.
+    return F.lpad(found, 8, "0")
 
 
 def canonical_of_padded(c: Column | str) -> Column:

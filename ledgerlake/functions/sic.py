@@ -17,18 +17,22 @@ def sic_code_digits(c: Column | str) -> Column:
 def sic_division(c: Column | str) -> Column:
     """Two-digit division: code div 1000 for five-digit codes, else div 100."""
     code = sic_code_digits(c)
-    value = code.try_cast("decimal(38,0)")
     divisor = F.when(F.length(code) == 5, F.lit(1000)).otherwise(F.lit(100))
-    return F.floor(value / divisor).try_cast("int")
+    return F.floor(code.try_cast("decimal(38,0)") / divisor).try_cast("int")
+
+
+def _division_letters() -> Column:
+    """Map literal division -> section letter, built from the section ranges."""
+    pairs = []
+    for letter, low, high, _label in SIC_SECTIONS:
+        for division in range(low, high + 1):
+            pairs += [F.lit(division), F.lit(letter)]
+    return F.create_map(*pairs)
 
 
 def section_of_division(division: Column) -> Column:
     """Section letter of a division; gaps and out-of-range values give null."""
-    expr = None
-    for letter, low, high, _label in SIC_SECTIONS:
-        cond = division.between(low, high)
-        expr = F.when(cond, F.lit(letter)) if expr is None else expr.when(cond, F.lit(letter))
-    return expr
+    return F.try_element_at(_division_letters(), division)
 
 
 def sic_section(c: Column | str) -> Column:
