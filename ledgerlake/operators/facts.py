@@ -25,6 +25,7 @@ from ledgerlake.functions.amounts import clean_amount, value_kind
 from ledgerlake.functions.dates import filing_route_date, half_of, normalize_date
 from ledgerlake.functions.text import strip_ws
 from ledgerlake.operators.ixbrl import scan_facts
+from ledgerlake.session import ship_by_value
 from ledgerlake.schemas import AMOUNT_FIELDS, FINANCIALS_COLUMNS, concept_map
 from ledgerlake.sources.documents import filing_zip_url
 
@@ -100,12 +101,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def _ship_scanner() -> None:
     """Send the scanner to Python workers by value, so executors need no install."""
-    from pyspark import cloudpickle
-
     from ledgerlake.operators import ixbrl
 
-    cloudpickle.register_pickle_by_value(ixbrl)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_by_value(ixbrl, sys.modules[__name__])
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

@@ -141,10 +141,23 @@ def resolve_concepts_skip_blank(
     return X.resolve_concepts_skip_blank(first, X.concept_map_frame(spark, overrides))
 
 
+# Filing rows as a report: provenance first, then the extracted fields, the
+# always-null columns, the error and the half-year.
+BUILD_FILINGS_COLUMNS = [
+    "seq", "run_code", "zip_url", "file_type", "company_id", "companies_house_registered_number",
+    "entity_current_legal_name", "balance_sheet_date", "period_start", "period_end",
+    "tangible_fixed_assets", "debtors", "cash_bank_in_hand", "current_assets", "creditors_due_within_one_year",
+    "net_current_assets_liabilities", "total_assets_less_current_liabilities",
+    "net_assets_liabilities_including_pension_asset_liability", "called_up_share_capital", "shareholder_funds",
+    "date", "taxonomy", "company_dormant", "average_number_employees_during_period",
+    "creditors_due_after_one_year", "profit_loss_account_reserve", "error", "year", "half",
+]
+
+
 def build_filings(spark: SparkSession, root: str) -> DataFrame:
     """One filing row per ingestible document, routed with its landing date as fallback."""
     docs = ingestible_docs(spark, root).select("seq", "archive", "member", "run_code", "landed_at", "content")
-    return X.build_filings(X.parse_documents(docs))
+    return X.build_filings(X.parse_documents(docs)).select(*BUILD_FILINGS_COLUMNS)
 
 
 def capture_errors(spark: SparkSession, root: str) -> DataFrame:

@@ -51,3 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/ledgerlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle these modules' functions by value for Python workers.
+
+    Executors then need no installed copy of the library: the functions a
+    task runs travel with the task.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

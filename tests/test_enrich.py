@@ -149,3 +149,37 @@ def test_resumable_fill_after_stop_equals_one_run(spark, sf01, scratch_dir):
 def test_sync_candidates_respects_ledger(spark, sf01):
     got = {r["id"]: r["last_outcome"] for r in J.sync_candidates(spark, sf01).collect()}
     assert all(v not in ("ok", "not_found") for v in got.values())
+
+
+def test_snapshot_zip_round_trip(spark, scratch_dir):
+    import csv
+    import zipfile
+
+    import pytest
+
+    from ledgerlake.sources.snapshot import read_snapshot_zip
+
+    # Made-up register rows, with a quoted comma and an empty SIC column.
+    rows = [
+        ["CompanyName", " CompanyNumber", "RegAddress.PostTown", "RegAddress.PostCode", "CompanyCategory",
+         "CompanyStatus", "IncorporationDate", "SICCode.SicText_1", "SICCode.SicText_2"],
+        ["ACME, LTD", "00000001", "TOWN", "AB1 2CD", "Private Limited Company", "Active", "13/04/1986",
+         "62020 - Computer consultancy work", ""],
+    ]
+    csv_path = os.path.join(scratch_dir, "BasicCompanyData.csv")
+    with open(csv_path, "w", newline="") as f:
+        csv.writer(f).writerows(rows)
+    zip_path = os.path.join(scratch_dir, "snapshot.zip")
+    with zipfile.ZipFile(zip_path, "w") as z:
+        z.write(csv_path, "BasicCompanyData.csv")
+    snap = read_snapshot_zip(spark, zip_path)
+    got = E.project_snapshot(snap, T0).first()
+    assert got["companies_house_registered_number"] == "00000001"
+    assert got["entity_current_legal_name"] == "ACME, LTD"
+    assert got["incorporation_date"] == "1986-04-13"
+    assert got["sic_codes"] == ["62020 - Computer consultancy work"]
+    empty = os.path.join(scratch_dir, "empty.zip")
+    with zipfile.ZipFile(empty, "w") as z:
+        z.writestr("readme.txt", "no table here")
+    with pytest.raises(Exception):
+        read_snapshot_zip(spark, empty)
