@@ -194,11 +194,38 @@ def concept_profile(spark: SparkSession, root: str) -> DataFrame:
     return _profile(X.parse_documents(_profiled_docs(spark, root, None)))
 
 
+def write_profile_reports(profile: DataFrame, out_dir: str, top_n: int = 30) -> dict[str, str]:
+    """Write the profile as reports: CSV by count (descending), TSV in first-seen order, top ``top_n``.
+
+    Samples have newlines replaced already; CSV quotes are doubled. Each
+    report is one file of one row per concept (the taxonomy bounds it).
+    """
+    paths = {
+        "by_count_csv": f"{out_dir}/concepts_by_count",
+        "first_seen_tsv": f"{out_dir}/concepts_first_seen",
+        "top_csv": f"{out_dir}/top_concepts",
+    }
+    ordered = profile.orderBy(F.col("count").desc(), F.col("first_seen").asc()).coalesce(1)
+    ordered.write.option("header", True).option("quote", '"').option("escape", '"').csv(paths["by_count_csv"])
+    profile.orderBy("first_seen").coalesce(1).write.option("header", True).option("sep", "\t").csv(
+        paths["first_seen_tsv"]
+    )
+    X.top_concepts(profile, top_n).coalesce(1).write.option("header", True).option("escape", '"').csv(paths["top_csv"])
+    return paths
+
+
 def concept_profile_report(
     spark: SparkSession, root: str, archive: str = "Accounts_Monthly_Data-July2024.zip"
 ) -> DataFrame:
-    """Concept usage in one archive's top-level documents."""
-    return _profile(X.parse_documents(_profiled_docs(spark, root, archive)))
+    """Concept usage in one archive's top-level documents; also writes the three reports."""
+    from ledgerlake.session import new_work_dir
+
+    profile = _profile(X.parse_documents(_profiled_docs(spark, root, archive)))
+    staged = new_work_dir(spark, "concept-profile")
+    profile.write.parquet(f"{staged}/profile")
+    profile = spark.read.parquet(f"{staged}/profile")
+    write_profile_reports(profile, staged)
+    return profile
 
 
 def concept_profile_sample(

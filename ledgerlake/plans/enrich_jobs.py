@@ -450,3 +450,133 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     cols = ["filing_rows", "filing_keys", "reject_rows", "error_rows", "meta_rows", "meta_keys", "covered_keys"]
     return out.select("year", "half", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+_SNAP_SIC = Q.pack_sic(*[f"sic_code_sic_text_{i}" for i in range(1, 5)])
+
+PACK_SIC_SQL = f"SELECT {Q.strip('company_number')} AS company_number, {_SNAP_SIC} AS sic_codes FROM register_snapshot"
+
+_PROJECTED_SNAPSHOT = (
+    f"SELECT {Q.blank_to_null('company_number')} AS companies_house_registered_number, "
+    f"{Q.blank_to_null('company_name')} AS entity_current_legal_name, "
+    f"{Q.blank_to_null('company_category')} AS company_type, "
+    f"{Q.blank_to_null('company_status')} AS company_status, "
+    f"{Q.day_first_text('incorporation_date')} AS incorporation_date, "
+    f"{_SNAP_SIC} AS sic_codes, NULL::VARCHAR[] AS officers, "
+    f"{Q.blank_to_null('reg_address_post_code')} AS registered_office_postcode, "
+    f"{Q.blank_to_null('reg_address_post_town')} AS registered_office_post_town, "
+    "TIMESTAMPTZ '2025-10-01 00:00:00+00' AS last_updated FROM register_snapshot"
+)
+
+PROJECT_SNAPSHOT_SQL = _PROJECTED_SNAPSHOT
+
+UNION_BATCHES_SQL = (
+    "SELECT companies_house_registered_number, company_number, entity_current_legal_name, company_type, "
+    "company_status, incorporation_date, sic_codes, officers, registered_office_postcode, "
+    "registered_office_post_town, registered_office_locality, last_updated, year, half FROM company_meta "
+    "UNION ALL SELECT companies_house_registered_number, NULL, entity_current_legal_name, company_type, "
+    "company_status, incorporation_date, sic_codes, officers, registered_office_postcode, "
+    f"registered_office_post_town, NULL, last_updated, 2025, 'H2' FROM ({_PROJECTED_SNAPSHOT})"
+)
+
+FLATTEN_PROFILES_SQL = (
+    f"SELECT response_id, company_number, fetched_at, {Q.profile_fields('body')} FROM profile_responses "
+    f"WHERE status = 200 AND {Q.json_object('body')}"
+)
+
+_MISSING_DIGITS = (
+    "SELECT DISTINCT id FROM (SELECT unnest([" + Q.digits_key("companies_house_registered_number") + ", "
+    + Q.digits_key("company_id") + "]) AS id FROM financials WHERE year = 2024 AND half = 'H1') "
+    "WHERE id IS NOT NULL AND id NOT IN (SELECT k FROM (SELECT coalesce("
+    + Q.digits_key("companies_house_registered_number") + ", " + Q.digits_key("company_number")
+    + ") AS k FROM company_meta WHERE year = 2024 AND half = 'H1') WHERE k IS NOT NULL)"
+)
+
+LOOKUP_PROFILES_SQL = (
+    f"WITH w AS (SELECT id, {Q.padded_number('id')} AS lookup_number FROM ({_MISSING_DIGITS})), "
+    "r AS (SELECT company_number, count(*) AS n FROM profile_responses GROUP BY company_number), "
+    "f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_number "
+    "ORDER BY fetched_at DESC, response_id DESC) AS rn FROM profile_responses WHERE status IN (200, 404)) WHERE rn = 1) "
+    "SELECT w.id, w.lookup_number, CASE WHEN f.status = 200 THEN 'found' WHEN f.status = 404 THEN 'not_found' "
+    "WHEN r.n IS NOT NULL THEN 'error' ELSE 'missing' END AS outcome, f.response_id, "
+    + ", ".join(
+        f"CASE WHEN f.status = 200 THEN {expr} END AS {name}"
+        for expr, name in [
+            ("json_extract_string(f.body, '$.company_name')", "entity_current_legal_name"),
+            ("json_extract_string(f.body, '$.type')", "company_type"),
+            ("json_extract_string(f.body, '$.company_status')", "company_status"),
+            ("json_extract_string(f.body, '$.date_of_creation')", "incorporation_date"),
+            ("coalesce(CAST(json_extract(f.body, '$.sic_codes') AS VARCHAR[]), []::VARCHAR[])", "sic_codes"),
+            ("json_extract_string(f.body, '$.registered_office_address.postal_code')", "registered_office_postcode"),
+            ("json_extract_string(f.body, '$.registered_office_address.locality')", "registered_office_post_town"),
+        ]
+    )
+    + " FROM w LEFT JOIN f ON f.company_number = w.lookup_number LEFT JOIN r ON r.company_number = w.lookup_number"
+)
+
+_HIT_TYPE = (
+    '[{"company_number":"VARCHAR","company_status":"VARCHAR","sic_codes":["VARCHAR"],'
+    '"registered_office_address":{"postal_code":"VARCHAR","locality":"VARCHAR"}}]'
+)
+
+OVERLAY_SEARCH_SQL = (
+    "WITH flat AS (" + FLATTEN_PROFILES_SQL + "), "
+    "base AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_number "
+    "ORDER BY fetched_at DESC, response_id DESC) AS rn FROM flat) WHERE rn = 1), "
+    "s AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_number "
+    "ORDER BY fetched_at DESC, response_id DESC) AS rn FROM search_responses WHERE status = 200) WHERE rn = 1), "
+    f"items AS (SELECT company_number, from_json(json_extract(body, '$.items'), '{_HIT_TYPE}') AS items FROM s), "
+    "hits AS (SELECT company_number, unnest(items) AS hit, generate_subscripts(items, 1) AS pos FROM items), "
+    "m AS (SELECT company_number, arg_min(hit, pos) AS hit FROM hits WHERE "
+    + Q.canonical_number("hit.company_number") + " = " + Q.canonical_number("company_number")
+    + " GROUP BY company_number), "
+    "j AS (SELECT b.*, m.hit, m.hit IS NOT NULL AND coalesce(b.entity_current_legal_name, '') <> '' AS applied "
+    "FROM base b LEFT JOIN m ON m.company_number = b.company_number) "
+    "SELECT company_number, entity_current_legal_name, company_type, "
+    "CASE WHEN applied AND coalesce(hit.company_status, '') <> '' THEN hit.company_status ELSE company_status END AS company_status, "
+    "incorporation_date, "
+    "CASE WHEN applied AND coalesce(len(hit.sic_codes), 0) > 0 THEN hit.sic_codes ELSE sic_codes END AS sic_codes, "
+    "CASE WHEN applied AND coalesce(hit.registered_office_address.postal_code, '') <> '' "
+    "THEN hit.registered_office_address.postal_code ELSE registered_office_postcode END AS registered_office_postcode, "
+    "CASE WHEN applied AND coalesce(hit.registered_office_address.locality, '') <> '' "
+    "THEN hit.registered_office_address.locality ELSE registered_office_post_town END AS registered_office_post_town, "
+    "applied AS overlaid FROM j"
+)
+
+SYNC_CANDIDATES_SQL = (
+    f"WITH ids AS (SELECT DISTINCT nullif({Q.strip('companies_house_registered_number')}, '') AS id FROM financials "
+    "WHERE (year, half) IN ((2025, 'H2'), (2025, 'H1'), (2024, 'H2'), (2024, 'H1'))), "
+    f"l AS (SELECT {Q.strip('company_id')} AS id, outcome, recorded_at, "
+    "CASE outcome WHEN 'ok' THEN 2 WHEN 'not_found' THEN 1 WHEN 'error' THEN 0 ELSE -1 END AS rank FROM sync_ledger), "
+    "last AS (SELECT id, outcome AS last_outcome FROM (SELECT *, row_number() OVER (PARTITION BY id "
+    "ORDER BY recorded_at DESC, rank DESC) AS rn FROM l) WHERE rn = 1) "
+    "SELECT ids.id, last.last_outcome FROM ids LEFT JOIN last ON last.id = ids.id "
+    "WHERE ids.id IS NOT NULL AND coalesce(last.last_outcome NOT IN ('ok', 'not_found'), true)"
+)
+
+_FIN_KEY = f"coalesce({Q.digits_key('companies_house_registered_number')}, {Q.digits_key('company_id')})"
+_META_KEY = f"coalesce({Q.digits_key('companies_house_registered_number')}, {Q.digits_key('company_number')})"
+
+LOAD_SUMMARY_SQL = (
+    f"WITH f AS (SELECT year, half, error, companies_house_registered_number AS reg, {_FIN_KEY} AS key FROM financials), "
+    f"m AS (SELECT year, half, {_META_KEY} AS key FROM company_meta), "
+    "halves AS (SELECT DISTINCT year, half FROM f UNION SELECT DISTINCT year, half FROM m), "
+    "fc AS (SELECT year, half, count(*) AS filing_rows, count(DISTINCT key) AS filing_keys, "
+    f"count(*) FILTER (WHERE reg IS NULL OR {Q.strip('reg')} = '') AS reject_rows, "
+    "count(*) FILTER (WHERE error IS NOT NULL) AS error_rows FROM f GROUP BY ALL), "
+    "mc AS (SELECT year, half, count(*) AS meta_rows, count(DISTINCT key) AS meta_keys FROM m GROUP BY ALL), "
+    "cv AS (SELECT year, half, count(*) AS covered_keys FROM (SELECT DISTINCT year, half, key FROM f WHERE key IS NOT NULL "
+    "INTERSECT SELECT DISTINCT year, half, key FROM m WHERE key IS NOT NULL) GROUP BY ALL) "
+    "SELECT h.year, h.half, coalesce(filing_rows, 0)::BIGINT AS filing_rows, coalesce(filing_keys, 0)::BIGINT AS filing_keys, "
+    "coalesce(reject_rows, 0)::BIGINT AS reject_rows, coalesce(error_rows, 0)::BIGINT AS error_rows, "
+    "coalesce(meta_rows, 0)::BIGINT AS meta_rows, coalesce(meta_keys, 0)::BIGINT AS meta_keys, "
+    "coalesce(covered_keys, 0)::BIGINT AS covered_keys FROM halves h "
+    "LEFT JOIN fc USING (year, half) LEFT JOIN mc USING (year, half) LEFT JOIN cv USING (year, half)"
+)
+
+UPSERT_METADATA_SQL = (
+    "WITH h AS (SELECT *, last_updated > TIMESTAMPTZ '2025-05-01 00:00:00+00' AS _new FROM company_meta "
+    "WHERE year = 2025 AND half = 'H1') "
+    "SELECT * EXCLUDE (_new, _rn) FROM (SELECT *, row_number() OVER (PARTITION BY companies_house_registered_number "
+    "ORDER BY _new DESC, last_updated DESC NULLS LAST) AS _rn FROM h) WHERE _rn = 1"
+)

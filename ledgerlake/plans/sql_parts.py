@@ -161,3 +161,37 @@ def canonical_number(x: str) -> str:
 
 def canonical_of_padded(x: str) -> str:
     return canonical_number(padded_number(x))
+
+
+def blank_to_null(x: str) -> str:
+    return f"nullif({strip(x)}, '')"
+
+
+def day_first_text(x: str) -> str:
+    s = strip(x)
+    p = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    d = _ymd(f"regexp_extract({s}, '{p}', 3)", f"regexp_extract({s}, '{p}', 2)", f"regexp_extract({s}, '{p}', 1)")
+    return f"(CASE WHEN regexp_matches({s}, '{p}') THEN strftime({d}, '%Y-%m-%d') END)"
+
+
+def pack_sic(*cols: str) -> str:
+    items = ", ".join(strip(c) for c in cols)
+    packed = f"list_filter([{items}], lambda x: x IS NOT NULL AND x <> '')"
+    return f"(CASE WHEN len({packed}) > 0 THEN {packed} END)"
+
+
+def json_object(body: str) -> str:
+    return f"coalesce(json_valid({body}) AND json_type({body}::JSON) = 'OBJECT', false)"
+
+
+def profile_fields(body: str) -> str:
+    b = body
+    return (
+        f"json_extract_string({b}, '$.company_name') AS entity_current_legal_name, "
+        f"json_extract_string({b}, '$.type') AS company_type, "
+        f"json_extract_string({b}, '$.company_status') AS company_status, "
+        f"json_extract_string({b}, '$.date_of_creation') AS incorporation_date, "
+        f"coalesce(CAST(json_extract({b}, '$.sic_codes') AS VARCHAR[]), []::VARCHAR[]) AS sic_codes, "
+        f"json_extract_string({b}, '$.registered_office_address.postal_code') AS registered_office_postcode, "
+        f"json_extract_string({b}, '$.registered_office_address.locality') AS registered_office_post_town"
+    )

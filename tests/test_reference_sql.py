@@ -46,6 +46,15 @@ PAIRS = [
     (enrich_jobs, "normalize_dates"),
     (enrich_jobs, "filter_recent_halves"),
     (enrich_jobs, "scan_financials"),
+    (enrich_jobs, "pack_sic"),
+    (enrich_jobs, "project_snapshot"),
+    (enrich_jobs, "union_batches"),
+    (enrich_jobs, "flatten_profiles"),
+    (enrich_jobs, "lookup_profiles"),
+    (enrich_jobs, "overlay_search"),
+    (enrich_jobs, "sync_candidates"),
+    (enrich_jobs, "load_summary"),
+    (enrich_jobs, "upsert_metadata"),
 ]
 
 
