@@ -1,12 +1,14 @@
 """Skew-safe equi-join of a large table with a one-row-per-key lookup.
 
 One company can hold a large share of all filings. A plain shuffle join
-sends every row of that key to one task. Here keys whose row count passes a
-threshold are "hot": their large-side rows are spread over ``salts`` buckets
-by a hash of a row column, and the lookup row of each hot key is copied once
-per bucket. Cold keys join unchanged. The hot-key list is an aggregate of
-keys whose count exceeds ``total_rows / hot_fraction_divisor``, so it holds
-at most that divisor's number of rows and is safe to broadcast.
+sends every row of that key to one task. Here keys holding more than
+``1 / max_hot_keys`` of the rows are "hot": their large-side rows are
+spread over ``salts`` buckets by a hash of a row column, and the lookup row
+of each hot key is copied once per bucket. Cold keys join unchanged.
+
+At most ``max_hot_keys`` keys can pass that threshold, so the hot list is
+bounded by construction; it is fetched once (two key-only aggregations) and
+applied as a literal ``isin`` filter, not joined.
 """
 
 from __future__ import annotations
@@ -15,6 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hot_keys(big: DataFrame, key: str, max_hot_keys: int = 64) -> list:
+    """Keys holding more than ``1 / max_hot_keys`` of the non-null-key rows."""
+    keys = big.select(key).filter(F.col(key).isNotNull())
+    total = keys.count()
+    if total == 0:
+        return []
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter(F.col("_n") * max_hot_keys > F.lit(total)).select(key).collect()]
+
+
 def salted_lookup_join(
     big: DataFrame,
     lookup: DataFrame,
@@ -26,35 +38,18 @@ def salted_lookup_join(
 ) -> DataFrame:
     """Join ``big`` to ``lookup`` (unique on ``key``) without a hot-key task.
 
-    ``spread_by`` is a column of ``big`` whose hash spreads a hot key's rows;
-    ``max_hot_keys`` bounds the broadcast hot-key list: a key is hot when it
-    holds more than ``1 / max_hot_keys`` of the rows.
+    ``spread_by`` is a column of ``big`` whose hash spreads a hot key's rows.
+    With no hot key this is a plain equi-join (AQE may still broadcast a
+    small lookup at run time or split a skewed partition).
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    # At most max_hot_keys keys can each hold more than 1/max_hot_keys of the rows.
-    hot = counts.filter(F.col("_n") * max_hot_keys > F.lit(total)).select(F.col(key).alias("_hot_key"))
-    big_s = (
-        big.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot_key").isNotNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(
-                F.lit(0)
-            ),
-        )
-        .drop("_hot_key")
+    hot = hot_keys(big, key, max_hot_keys)
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    big_s = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     )
-    lookup_s = (
-        lookup.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("_hot_key")
+    lookup_s = lookup.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
     )
     return big_s.join(lookup_s, [key, "_salt"], how).drop("_salt")
-
