@@ -27,7 +27,7 @@ from ledgerlake.schemas import (
     METADATA_COLUMNS,
     METADATA_SCHEMA,
 )
-from ledgerlake.session import checkpoint_root
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import halves_predicate
 
 REJECT_COLUMNS = [*FINANCIALS_COLUMNS, "reason"]
@@ -121,9 +121,11 @@ def reject_rows(fin: DataFrame) -> DataFrame:
     return fin.filter(blank).select("seq", "run_code", "zip_url", "error", reason.alias("reason"))
 
 
-def upsert_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
+def upsert_rejects(
+    spark: SparkSession, path: str, rejects: DataFrame, halves: list[tuple[int, str]] | None = None
+) -> None:
     """Add rejected rows once each (by seq) to the rejects table."""
-    halves = touched_halves(rejects)
+    halves = touched_halves(rejects) if halves is None else halves
     if not halves:
         return
     schema = _reject_schema()
@@ -136,14 +138,16 @@ def _reject_schema():
     return T.StructType([*FINANCIALS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The frame written once to the shared checkpoint folder, lineage cut.
+def staged(df: DataFrame, label: str = "staged") -> DataFrame:
+    """The frame written once as a table in the shared checkpoint folder, lineage cut.
 
-    Later steps (finding touched halves, rejects, the merge) then read the
-    written rows instead of recomputing an expensive parse.
+    Later steps (finding touched halves, rejects, the merge) read the
+    written rows instead of recomputing an expensive parse, and a lost
+    executor recomputes from these files, not from the source.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def upsert_financials(
@@ -158,11 +162,17 @@ def upsert_financials(
     Null-number rows go to the rejects table, never into the store. The
     store is created when absent; an unreadable existing store fails the job.
     """
-    new_rows = checkpointed(conform(new_rows, FINANCIALS_COLUMNS, FINANCIALS_SCHEMA))
+    new_rows = staged(conform(new_rows, FINANCIALS_COLUMNS, FINANCIALS_SCHEMA), "financials-batch")
     accepted, rejected = split_rejects(new_rows)
+    groups = (
+        new_rows.select("year", "half", F.col("companies_house_registered_number").isNotNull().alias("ok"))
+        .distinct()
+        .collect()
+    )
+    halves = sorted({(r["year"], r["half"]) for r in groups if r["ok"]})
+    reject_halves = sorted({(r["year"], r["half"]) for r in groups if not r["ok"]})
     if rejects_path is not None:
-        upsert_rejects(spark, rejects_path, rejected)
-    halves = touched_halves(accepted)
+        upsert_rejects(spark, rejects_path, rejected, reject_halves)
     if not halves:
         return []
     old = read_store(spark, store_path, FINANCIALS_SCHEMA).filter(halves_predicate(halves))
@@ -206,7 +216,7 @@ def merge_metadata(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def upsert_metadata(spark: SparkSession, store_path: str, new_rows: DataFrame) -> list[tuple[int, str]]:
     """Merge metadata rows into their halves of the metadata store."""
-    new_rows = checkpointed(conform(new_rows, METADATA_COLUMNS, METADATA_SCHEMA))
+    new_rows = staged(conform(new_rows, METADATA_COLUMNS, METADATA_SCHEMA), "metadata-batch")
     halves = touched_halves(new_rows)
     if not halves:
         return []
