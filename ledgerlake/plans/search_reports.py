@@ -325,3 +325,24 @@ def export_search_csv(spark: SparkSession, root: str, criteria: S.SearchCriteria
         .csv(path)
     )
     return back.select(*EXPORT_COLUMNS)
+
+
+def section_figures_by_half(spark: SparkSession, root: str) -> DataFrame:
+    """Per half-year of the latest filing and industry section: companies and current assets.
+
+    A company counts once in each section its SIC codes fall in. The median
+    is approximate (a bounded-memory quantile sketch per group), since a
+    section can hold a large share of all companies; counts and totals are
+    exact.
+    """
+    from ledgerlake.functions.sic import sic_section
+
+    rows = search_companies(spark, root, None, ["company_id", "sic_codes", "current_assets", "year", "half"])
+    sections = F.array_distinct(F.filter(F.transform("sic_codes", sic_section), lambda s: s.isNotNull()))
+    exploded = rows.select("company_id", "current_assets", "year", "half", F.explode(sections).alias("section"))
+    return exploded.groupBy("year", "half", "section").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count("current_assets").alias("with_current_assets"),
+        F.sum("current_assets").alias("total_current_assets"),
+        F.percentile_approx("current_assets", 0.5, 10000).alias("median_current_assets"),
+    )

@@ -19,3 +19,32 @@ def test_salted_join_equals_plain_join(spark):
 
     for how in ("inner", "left"):
         assert rows(salted_lookup_join(big, lookup, "key", "seq", how)) == rows(big.join(lookup, "key", how))
+
+
+def test_section_figures_match_brute_force(spark, sf01):
+    import pandas as pd
+
+    from ledgerlake.plans import search_reports
+
+    got = search_reports.section_figures_by_half(spark, sf01).toPandas()
+    rows = search_reports.search_companies(spark, sf01, None, ["company_id", "sic_codes", "current_assets", "year", "half"])
+    from ledgerlake.functions.sic import sic_section
+
+    sec = rows.select("company_id", "current_assets", "year", "half", F.transform("sic_codes", sic_section).alias("s")).toPandas()
+    recs = []
+    for r in sec.itertuples():
+        for s in set(x for x in (r.s if r.s is not None else []) if x is not None):
+            recs.append((r.year, r.half, s, r.current_assets))
+    want = pd.DataFrame(recs, columns=["year", "half", "section", "ca"]).groupby(["year", "half", "section"])
+    exp = want.agg(companies=("ca", "size"), with_ca=("ca", "count"), total=("ca", "sum"), median=("ca", "median"))
+    got = got.set_index(["year", "half", "section"]).sort_index()
+    exp = exp.sort_index()
+    assert list(got.index) == list(exp.index)
+    assert (got["companies"].values == exp["companies"].values).all()
+    assert (got["with_current_assets"].values == exp["with_ca"].values).all()
+    assert ((got["total_current_assets"].fillna(0) - exp["total"].fillna(0)).abs() < 1e-3).all()
+    has = exp["with_ca"] > 0
+    med_got, med_exp = got["median_current_assets"][has], exp["median"][has]
+    lo = want["ca"].min()[has]
+    hi = want["ca"].max()[has]
+    assert ((med_got >= lo) & (med_got <= hi)).all()
