@@ -263,10 +263,17 @@ def field_coverage(spark: SparkSession, root: str, overrides: dict[str, list[str
             )
         ).alias("x"),
     ).select("seq", "x.field", "x.concept", "x.text")
-    return per_field.groupBy("field", "concept").agg(
+    counted = per_field.groupBy("field", "concept").agg(
         F.count_distinct("seq").alias("documents"),
         F.count_distinct(F.when(F.col("concept").isNotNull() & (F.col("text") == ""), F.col("seq"))).alias("blank"),
     )
+    # Every field gets its "no candidate present" row, with zero documents when all had one.
+    zero = spark.createDataFrame(
+        [(f, None, 0, 0) for f in fields], "field string, concept string, documents bigint, blank bigint"
+    )
+    return counted.unionByName(zero).groupBy("field", "concept").agg(
+        F.sum("documents").cast("long").alias("documents"), F.sum("blank").cast("long").alias("blank")
+    )
 
 
 def archive_load_summary(spark: SparkSession, root: str) -> DataFrame:
