@@ -80,13 +80,14 @@ def rebuild_filings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored rows and rejects of a store rebuilt from every landed document.
 
     Each document is routed with its landing date as fallback; per half and
-    key the latest arrival (landed_at, then seq) wins.
+    key the latest arrival (landed_at, then seq) wins. The built rows are
+    staged once, so the store and the rejects do not each re-parse.
     """
     ingestible = docs.filter(D.is_ingestible(F.col("member"))).select(
         "seq", "archive", "member", "run_code", "landed_at", "content"
     )
     parsed = X.parse_documents(ingestible)
-    rows = X.build_filings(parsed, extra=["landed_at"])
+    rows = ST.staged(X.build_filings(parsed, extra=["landed_at"]), "rebuilt-filings")
     accepted, rejected = ST.split_rejects(rows)
     best = F.max(F.struct(F.col("landed_at"), F.col("seq").alias("_seq"), *[F.col(c) for c in FINANCIALS_COLUMNS]))
     kept = (
