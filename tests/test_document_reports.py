@@ -113,3 +113,38 @@ def test_concept_profile_brute_force(spark, sf01):
     }
     got = {r["concept"]: (r["count"], r["kind"], r["sample"], r["first_seen"]) for r in D.concept_profile(spark, sf01).collect()}
     assert got == want
+
+
+def _profile_brute(by_seq, seqs):
+    occ = []
+    for seq in sorted(seqs):
+        for f in scan_facts(by_seq[seq]["content"]):
+            if f[4] is not None:
+                occ.append((seq, f[1], f[4]))
+    count = Counter(o[2] for o in occ)
+    first = {}
+    for o in sorted(occ, key=lambda o: (o[0], o[1])):
+        first.setdefault(o[2], o)
+    order = sorted(first, key=lambda c: (first[c][0], first[c][1]))
+    return count, order
+
+
+def test_top_concepts_brute_force(spark, sf01):
+    _, by_seq = _docs(sf01)
+    seqs = [s for s, r in by_seq.items() if "::" not in r["member"] and r["member"].lower().endswith((".html", ".xml"))]
+    count, order = _profile_brute(by_seq, seqs)
+    want = sorted(order, key=lambda c: (-count[c], order.index(c)))[:30]
+    got = [r["concept"] for r in D.top_concepts(spark, sf01).orderBy("rank").collect()]
+    assert got == want
+
+
+def test_concept_profile_sample_uses_first_documents(spark, sf01):
+    _, by_seq = _docs(sf01)
+    archive = "Accounts_Monthly_Data-July2024.zip"
+    seqs = sorted(
+        s for s, r in by_seq.items()
+        if r["archive"] == archive and "::" not in r["member"] and r["member"].lower().endswith((".html", ".xml"))
+    )[:2]
+    count, order = _profile_brute(by_seq, seqs)
+    got = {r["concept"]: (r["count"], r["first_seen"]) for r in D.concept_profile_sample(spark, sf01, archive, 2).collect()}
+    assert got == {c: (count[c], order.index(c) + 1) for c in order}
