@@ -33,9 +33,16 @@ from ledgerlake.sources.tables import halves_predicate
 REJECT_COLUMNS = [*FINANCIALS_COLUMNS, "reason"]
 
 
-def filing_key(df: DataFrame) -> list[Column]:
-    """Store key of a filing: registered number and balance-sheet date, else period end, as text."""
-    return [F.col("companies_house_registered_number"), F.coalesce("balance_sheet_date", "period_end")]
+def filing_key() -> list[Column]:
+    """Store key of a filing: registered number and balance-sheet date, else period end, as text.
+
+    Grouping treats nulls as equal, so a company's undated rows of one half
+    collapse to one row.
+    """
+    return [
+        F.col("companies_house_registered_number").alias("_k1"),
+        F.coalesce("balance_sheet_date", "period_end").alias("_k2"),
+    ]
 
 
 def conform(df: DataFrame, columns: list[str], schema) -> DataFrame:
@@ -95,10 +102,7 @@ def merge_filings(old: DataFrame, new: DataFrame, prefer_new: bool = True) -> Da
     order = [F.col("_new")] if prefer_new else []
     best = F.max(F.struct(*order, F.col("seq").alias("_seq"), *[F.col(c) for c in payload]))
     merged = (
-        keyed.groupBy(
-            "year", "half", F.col("companies_house_registered_number").alias("_k1"),
-            F.coalesce("balance_sheet_date", "period_end").alias("_k2"),
-        )
+        keyed.groupBy("year", "half", *filing_key())
         .agg(best.alias("_b"))
         .select(*[F.col(f"_b.{c}").alias(c) for c in payload])
     )

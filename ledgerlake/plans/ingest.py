@@ -91,10 +91,7 @@ def rebuild_filings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted, rejected = ST.split_rejects(rows)
     best = F.max(F.struct(F.col("landed_at"), F.col("seq").alias("_seq"), *[F.col(c) for c in FINANCIALS_COLUMNS]))
     kept = (
-        accepted.groupBy(
-            "year", "half", F.col("companies_house_registered_number").alias("_k1"),
-            F.coalesce("balance_sheet_date", "period_end").alias("_k2"),
-        )
+        accepted.groupBy("year", "half", *ST.filing_key())
         .agg(best.alias("_b"))
         .select(*[F.col(f"_b.{c}").alias(c) for c in FINANCIALS_COLUMNS])
     )

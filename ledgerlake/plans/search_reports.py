@@ -335,12 +335,12 @@ def section_figures_by_half(spark: SparkSession, root: str) -> DataFrame:
     section can hold a large share of all companies; counts and totals are
     exact.
     """
-    from ledgerlake.functions.sic import sic_section
+    from ledgerlake.functions.sic import section_label, sic_section
 
     rows = search_companies(spark, root, None, ["company_id", "sic_codes", "current_assets", "year", "half"])
     sections = F.array_distinct(F.filter(F.transform("sic_codes", sic_section), lambda s: s.isNotNull()))
     exploded = rows.select("company_id", "current_assets", "year", "half", F.explode(sections).alias("section"))
-    return exploded.groupBy("year", "half", "section").agg(
+    return exploded.groupBy("year", "half", "section", section_label(F.col("section")).alias("section_label")).agg(
         F.count(F.lit(1)).alias("companies"),
         F.count("current_assets").alias("with_current_assets"),
         F.sum("current_assets").alias("total_current_assets"),
