@@ -465,7 +465,7 @@ _PROJECTED_SNAPSHOT = (
     f"{_SNAP_SIC} AS sic_codes, NULL::VARCHAR[] AS officers, "
     f"{Q.blank_to_null('reg_address_post_code')} AS registered_office_postcode, "
     f"{Q.blank_to_null('reg_address_post_town')} AS registered_office_post_town, "
-    "TIMESTAMPTZ '2025-10-01 00:00:00+00' AS last_updated FROM register_snapshot"
+    "TIMESTAMP '2025-10-01 00:00:00' AS last_updated FROM register_snapshot"
 )
 
 PROJECT_SNAPSHOT_SQL = _PROJECTED_SNAPSHOT
@@ -473,14 +473,16 @@ PROJECT_SNAPSHOT_SQL = _PROJECTED_SNAPSHOT
 UNION_BATCHES_SQL = (
     "SELECT companies_house_registered_number, company_number, entity_current_legal_name, company_type, "
     "company_status, incorporation_date, sic_codes, officers, registered_office_postcode, "
-    "registered_office_post_town, registered_office_locality, last_updated, year, half FROM company_meta "
+    "registered_office_post_town, registered_office_locality, (last_updated AT TIME ZONE 'UTC') AS last_updated, "
+    "year, half FROM company_meta "
     "UNION ALL SELECT companies_house_registered_number, NULL, entity_current_legal_name, company_type, "
     "company_status, incorporation_date, sic_codes, officers, registered_office_postcode, "
     f"registered_office_post_town, NULL, last_updated, 2025, 'H2' FROM ({_PROJECTED_SNAPSHOT})"
 )
 
 FLATTEN_PROFILES_SQL = (
-    f"SELECT response_id, company_number, fetched_at, {Q.profile_fields('body')} FROM profile_responses "
+    "SELECT response_id, company_number, (fetched_at AT TIME ZONE 'UTC') AS fetched_at, "
+    f"{Q.profile_fields('body')} FROM profile_responses "
     f"WHERE status = 200 AND {Q.json_object('body')}"
 )
 
@@ -577,6 +579,7 @@ LOAD_SUMMARY_SQL = (
 UPSERT_METADATA_SQL = (
     "WITH h AS (SELECT *, last_updated > TIMESTAMPTZ '2025-05-01 00:00:00+00' AS _new FROM company_meta "
     "WHERE year = 2025 AND half = 'H1') "
-    "SELECT * EXCLUDE (_new, _rn) FROM (SELECT *, row_number() OVER (PARTITION BY companies_house_registered_number "
+    "SELECT * EXCLUDE (_new, _rn) REPLACE (last_updated AT TIME ZONE 'UTC' AS last_updated) FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY companies_house_registered_number "
     "ORDER BY _new DESC, last_updated DESC NULLS LAST) AS _rn FROM h) WHERE _rn = 1"
 )

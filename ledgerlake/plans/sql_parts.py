@@ -104,7 +104,7 @@ def conformed_metadata_cte() -> str:
         f"mc AS (SELECT {key} AS key, entity_current_legal_name, company_type, company_status, "
         f"{iso_date('incorporation_date')} AS incorporation_date, sic_codes, officers, registered_office_postcode, "
         "coalesce(registered_office_post_town, registered_office_locality) AS registered_office_post_town, "
-        f"last_updated, year, half FROM company_meta WHERE {key} IS NOT NULL)"
+        f"(last_updated AT TIME ZONE 'UTC') AS last_updated, year, half FROM company_meta WHERE {key} IS NOT NULL)"
     )
 
 
