@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from ledgerlake.plans import document_reports, enrich_jobs, ingest, search_reports
+from ledgerlake.plans import document_reports, enrich_jobs, filing_reports, ingest, search_reports
 
 PAIRS = [
     (search_reports, "active_manufacturers"),
@@ -55,6 +55,7 @@ PAIRS = [
     (enrich_jobs, "sync_candidates"),
     (enrich_jobs, "load_summary"),
     (enrich_jobs, "upsert_metadata"),
+    (filing_reports, "filing_lateness"),
 ]
 
 
