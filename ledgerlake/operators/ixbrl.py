@@ -107,7 +107,11 @@ def scan_facts(content: bytes) -> list[tuple]:
     named ``name`` and ``ppos`` numbers those facts. ``text`` joins the
     stripped text nodes with nothing; ``text_joined`` strips the joined text.
     A fact still open where a truncated document ends keeps its text so far.
+    Bytes that never name a fact element are not parsed at all.
     """
+    lowered = content.lower()
+    if b"nonfraction" not in lowered and b"nonnumeric" not in lowered:
+        return []
     scanner = _FactScanner()
     scanner.feed(decode_document(content))
     scanner.close()
