@@ -6,6 +6,8 @@ returns; it shares no code path with the Spark jobs.
 
 from __future__ import annotations
 
+from ledgerlake.schemas import SIC_SECTIONS
+
 # Python's str.strip() white space, as a regular-expression class.
 WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 
@@ -70,13 +72,7 @@ def sic_division(x: str) -> str:
     return f"(CASE WHEN {d} IS NULL THEN NULL WHEN length({d}) = 5 THEN ({d})::HUGEINT // 1000 ELSE ({d})::HUGEINT // 100 END)"
 
 
-# Section letters by division range (UK SIC 2007).
-_SECTION_RANGES = [
-    ("A", 1, 3), ("B", 5, 9), ("C", 10, 33), ("D", 35, 35), ("E", 36, 39), ("F", 41, 43),
-    ("G", 45, 47), ("H", 49, 53), ("I", 55, 56), ("J", 58, 63), ("K", 64, 66), ("L", 68, 68),
-    ("M", 69, 75), ("N", 77, 82), ("O", 84, 84), ("P", 85, 85), ("Q", 86, 88), ("R", 90, 93),
-    ("S", 94, 96), ("T", 97, 98), ("U", 99, 99),
-]
+_SECTION_RANGES = [(letter, low, high) for letter, low, high, _label in SIC_SECTIONS]
 
 
 def sic_section(x: str) -> str:
