@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import shutil
 import sys
+import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -32,8 +33,11 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     raise ValueError(f"no CSV table in {zip_path}")
                 os.makedirs(target, exist_ok=True)
                 dest = os.path.join(target, "snapshot.csv")
-                with z.open(members[0]) as src, open(dest, "wb") as dst:
+                # A retried or speculative attempt writes its own file; the rename is atomic.
+                partial = os.path.join(target, f".snapshot-{uuid.uuid4().hex}.csv")
+                with z.open(members[0]) as src, open(partial, "wb") as dst:
                     shutil.copyfileobj(src, dst, 1 << 20)
+                os.replace(partial, dest)
             out.append(dest)
         yield pd.DataFrame({"csv_path": out})
 
