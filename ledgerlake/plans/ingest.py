@@ -211,3 +211,25 @@ SELECT * EXCLUDE (_new) FROM kept
 UNION ALL SELECT * EXCLUDE (_new) FROM u WHERE companies_house_registered_number IS NULL
 UNION ALL SELECT * EXCLUDE (_new) FROM old WHERE (year, half) NOT IN (SELECT (year, half) FROM touched)
 """
+
+
+def ingest_zip_archives(
+    spark: SparkSession,
+    listing: DataFrame,
+    store_path: str,
+    rejects_path: str,
+    fallback: dt.date | str | None = None,
+    seq_base: int = 0,
+) -> list[tuple[int, str]]:
+    """Ingest landed ZIP archives (``name``, ``path``, ``modified_at``) into the store.
+
+    Only ingestible members (and inner ZIPs) are read. The routing fallback
+    is ``fallback`` when given, else each archive's landing time. Returns
+    the halves written.
+    """
+    from ledgerlake.sources.archives import read_archive_documents
+
+    docs = read_archive_documents(listing, seq_base=seq_base, member_filter=D.is_ingestible(F.col("member")))
+    docs = docs.filter(D.is_ingestible(F.col("member")))
+    fb = F.lit(as_date(fallback)) if fallback is not None else None
+    return ST.upsert_financials(spark, store_path, filings_from_documents(docs, fb), rejects_path)

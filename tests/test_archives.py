@@ -63,3 +63,29 @@ def test_nested_archive_round_trip(spark, scratch_dir):
     assert ingestible == ["A.HTML", "Accounts_Bulk_Data-2009-03-05.zip::x.html", "inner.zip::doc1.html"]
     filtered = read_archive_documents(listing, member_filter=F.lower(F.col("member")).endswith(".html"))
     assert "b.xml" not in {r["member"] for r in filtered.collect()}
+
+
+def test_zip_archive_ingest_round_trip(spark, scratch_dir):
+    from ledgerlake.operators import store as ST
+    from ledgerlake.plans import ingest
+
+    doc = (
+        "<html><ix:nonNumeric name='bus:UKCompaniesHouseRegisteredNumber'>01234567</ix:nonNumeric>"
+        "<ix:nonNumeric name='bus:BalanceSheetDate'>31 March 2024</ix:nonNumeric>"
+        "<ix:nonFraction name='core:CurrentAssets'>1,500</ix:nonFraction></html>"
+    ).encode()
+    path = os.path.join(scratch_dir, "Accounts_Bulk_Data-2024-05-01.zip")
+    with open(path, "wb") as f:
+        f.write(_zip_bytes([("a.html", doc), ("b.pdf", b"%PDF"), ("c.html", b"<html>no facts</html>")]))
+    listing = spark.createDataFrame(
+        [("Accounts_Bulk_Data-2024-05-01.zip", path, dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc))],
+        "name string, path string, modified_at timestamp",
+    )
+    paths = ST.store_paths(os.path.join(scratch_dir, "store"))
+    halves = ingest.ingest_zip_archives(spark, listing, paths["financials"], paths["rejects"])
+    assert halves == [(2024, "H1")]
+    rows = ingest.read_financials_store(spark, paths["financials"]).collect()
+    assert [(r["companies_house_registered_number"], r["current_assets"], r["run_code"]) for r in rows] == [
+        ("01234567", 1500.0, "2024-05-01")
+    ]
+    assert [r["reason"] for r in spark.read.parquet(paths["rejects"]).collect()] == ["missing_id"]
