@@ -279,35 +279,43 @@ def backfill(
     """
     fin = _fin(spark, tables_root)
     meta = read_metadata_store(spark, store_path)
-    missing = E.missing_ids(fin, meta, year, half, "canonical").cache()
+    missing = E.missing_ids(fin, meta, year, half, "canonical")
     crosswalk = E.id_crosswalk(fin, [(year, half)])
-    tier1 = None
+    profiles = read_table(spark, tables_root, "profile_responses")
+    searches = read_table(spark, tables_root, "search_responses")
+
+    def profile_tier(still: DataFrame) -> DataFrame:
+        looked = E.lookup_profiles(still, profiles, lookup=F.col("id"))
+        found = looked.filter(F.col("outcome") == "found").withColumnRenamed("lookup_number", "company_number")
+        overlaid = E.overlay_search(found.select("company_number", *E.PROFILE_FIELDS), searches)
+        rows = overlaid.join(crosswalk, overlaid["company_number"] == crosswalk["canonical"])
+        return E.metadata_rows(rows, stamp, year, half, F.col("original")).withColumn("_tier", F.lit(2))
+
+    def write(rows: DataFrame) -> DataFrame:
+        path = new_work_dir(spark, "backfill-added")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    staged = None
     if snapshot is not None:
         try:
-            projected = E.project_snapshot(snapshot, stamp)
-            tier1 = E.match_snapshot(projected, missing, crosswalk, year, half)
-            matched, total = tier1.count(), missing.count()
-            log.info("snapshot tier matched %d of %d missing companies", matched, total)
+            tier1 = E.match_snapshot(E.project_snapshot(snapshot, stamp), missing, crosswalk, year, half)
+            still = missing.join(tier1.select(F.col("canonical").alias("id")), "id", "left_anti")
+            first = E.metadata_rows(tier1, stamp, year, half, F.col("companies_house_registered_number"))
+            staged = write(first.withColumn("_tier", F.lit(1)).unionByName(profile_tier(still)))
         except Exception as exc:
             log.warning("snapshot tier skipped: %s", exc)
-            tier1 = None
-    still = missing if tier1 is None else missing.join(tier1.select(F.col("canonical").alias("id")), "id", "left_anti")
-    looked = E.lookup_profiles(still, read_table(spark, tables_root, "profile_responses"), lookup=F.col("id"))
-    found = looked.filter(F.col("outcome") == "found").withColumnRenamed("lookup_number", "company_number")
-    overlaid = E.overlay_search(
-        found.select("company_number", *E.PROFILE_FIELDS), read_table(spark, tables_root, "search_responses")
+    if staged is None:
+        staged = write(profile_tier(missing))
+    log.info(
+        "snapshot tier matched %d of %d missing companies; profiles filled %d",
+        staged.filter(F.col("_tier") == 1).count(),
+        missing.count(),
+        staged.filter(F.col("_tier") == 2).count(),
     )
-    tier2 = overlaid.join(crosswalk, overlaid["company_number"] == crosswalk["canonical"]).select(
-        "original", *E.PROFILE_FIELDS
-    )
-    tier2 = E.metadata_rows(tier2, stamp, year, half, F.col("original"))
-    added = tier2 if tier1 is None else E.metadata_rows(tier1, stamp, year, half, F.col("companies_house_registered_number")).unionByName(tier2)
-    staged_path = new_work_dir(spark, "backfill-added")
-    added.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    ST.append_new_keys(store_path, staged)
-    missing.unpersist()
-    return staged
+    added = staged.drop("_tier")
+    ST.append_new_keys(store_path, added)
+    return added
 
 
 def backfill_metadata(spark: SparkSession, root: str, year: int = DEFAULT_HALF[0], half: str = DEFAULT_HALF[1],

@@ -183,3 +183,21 @@ def test_snapshot_zip_round_trip(spark, scratch_dir):
         z.writestr("readme.txt", "no table here")
     with pytest.raises(Exception):
         read_snapshot_zip(spark, empty)
+
+
+def test_backfill_skips_unreadable_snapshot(spark, sf01, scratch_dir):
+    from ledgerlake.schemas import REGISTER_SNAPSHOT_SCHEMA
+
+    bad = os.path.join(scratch_dir, "bad_snapshot")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-0.parquet"), "wb") as f:
+        f.write(b"not a parquet file")  # deliberately corrupted input
+    snapshot = spark.read.schema(REGISTER_SNAPSHOT_SCHEMA).parquet(bad)
+    store = os.path.join(scratch_dir, "meta")
+    ST.init_store(read_table(spark, sf01, "company_meta"), store)
+    added = J.backfill(spark, sf01, store, 2024, "H1", J.DEFAULT_STAMP, snapshot).collect()
+    plain_store = os.path.join(scratch_dir, "meta_plain")
+    ST.init_store(read_table(spark, sf01, "company_meta"), plain_store)
+    profile_only = J.backfill(spark, sf01, plain_store, 2024, "H1", J.DEFAULT_STAMP, None).collect()
+    assert added
+    assert sorted(map(str, added)) == sorted(map(str, profile_only))
