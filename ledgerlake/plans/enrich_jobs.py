@@ -362,16 +362,19 @@ def profile_fill(
         "_batch", ((F.col("position") - 1) / commit_every).cast("long")
     )
     staged_path = new_work_dir(spark, "profile-fill-staged")
-    batched.write.partitionBy("_batch").parquet(staged_path)
+    # Rows are range-partitioned by id, so each file holds a run of batches and
+    # Parquet statistics on _batch prune the reads of each commit.
+    batched.sortWithinPartitions("_batch").write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    batches = [r["_batch"] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
+    sizes = {r["_batch"]: r["count"] for r in staged.groupBy("_batch").count().collect()}
+    batches = sorted(sizes)
     if max_batches is not None:
         batches = batches[:max_batches]
     written = 0
     for b in batches:
         part = staged.filter(F.col("_batch") == b).drop("_batch", "position", "id")
         ST.append_new_keys(store_path, part)
-        written += part.count()
+        written += sizes[b]
     return written
 
 
