@@ -109,14 +109,18 @@ def top_row_per_key(df: DataFrame, key: str, order: list[Column], columns: list[
     return df.groupBy(key).agg(best.alias("_best")).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def unique_metadata(conformed: DataFrame) -> DataFrame:
-    """Newest metadata row per key: latest ``last_updated`` (nulls last), then later half."""
+def unique_metadata(conformed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Newest metadata row per key: latest ``last_updated`` (nulls last), then later half.
+
+    ``columns`` limits the carried columns (all conformed columns by default).
+    """
     order = [
         F.col("last_updated").isNotNull(),
         F.col("last_updated"),
         half_index(F.col("year"), F.col("half")),
     ]
-    return top_row_per_key(conformed, "key", order, CONFORMED_METADATA_COLUMNS)
+    keep = CONFORMED_METADATA_COLUMNS if columns is None else ["key", *[c for c in columns if c != "key"]]
+    return top_row_per_key(conformed, "key", order, keep)
 
 
 def filing_date(df: DataFrame) -> Column:
@@ -279,7 +283,7 @@ def _joined_columns(meta_cols: list[str], filing_cols: list[str]) -> list[Column
 
 def _metadata_side(meta: DataFrame, meta_cols: list[str] | None = None) -> DataFrame:
     cols = RESULT_METADATA_COLUMNS if meta_cols is None else meta_cols
-    uniq = unique_metadata(conform_metadata(meta))
+    uniq = unique_metadata(conform_metadata(meta), cols)
     return uniq.select("key", *[F.col(c).alias(f"m_{c}") for c in cols])
 
 
@@ -324,7 +328,7 @@ def page_results(results: DataFrame, requests: int = 1, page_size: int = 50) ->
 
 def facet_values(meta: DataFrame) -> DataFrame:
     """Distinct non-null category and status values after one row per company, ranked."""
-    uniq = unique_metadata(conform_metadata(meta))
+    uniq = unique_metadata(conform_metadata(meta), ["company_type", "company_status"])
     facets = uniq.select(
         F.explode(
             F.array(
