@@ -166,8 +166,10 @@ def route_half(spark: SparkSession, tables_root: str, fallback: str = "2025-09-3
 
 
 def reject_null_ids(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Stored filing rows without a registered number, with the reason."""
-    return ST.reject_rows(read_table(spark, tables_root, "financials"))
+    """Stored filing rows without a registered number, with the reason, written as a rejects table."""
+    path = new_work_dir(spark, "rejects")
+    ST.reject_rows(read_table(spark, tables_root, "financials")).write.parquet(path)
+    return spark.read.parquet(path).select("seq", "run_code", "zip_url", "error", "reason")
 
 
 def dedupe_keep_last(spark: SparkSession, tables_root: str) -> DataFrame:
