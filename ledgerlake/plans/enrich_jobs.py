@@ -594,3 +594,25 @@ UPSERT_METADATA_SQL = (
     "row_number() OVER (PARTITION BY companies_house_registered_number "
     "ORDER BY _new DESC, last_updated DESC NULLS LAST) AS _rn FROM h) WHERE _rn = 1"
 )
+
+
+def _crosswalk_sql(where: str = "") -> str:
+    return (
+        "SELECT canonical, original FROM (SELECT canonical, raw AS original, row_number() OVER "
+        "(PARTITION BY canonical ORDER BY col, seq) AS rn FROM (SELECT seq, 0 AS col, "
+        "companies_house_registered_number AS raw, " + _canon_sql("companies_house_registered_number")
+        + f" AS canonical FROM financials {where} UNION ALL SELECT seq, 1, company_id, " + _canon_sql("company_id")
+        + f" FROM financials {where}) WHERE raw IS NOT NULL AND canonical IS NOT NULL) WHERE rn = 1"
+    )
+
+
+MATCH_SNAPSHOT_SQL = (
+    f"WITH missing AS ({MISSING_IDS_SQL}), "
+    "cw AS (" + _crosswalk_sql("WHERE year = 2024 AND half = 'H1'") + "), "
+    f"p AS (SELECT *, {Q.canonical_of_padded('companies_house_registered_number')} AS canonical "
+    f"FROM ({_PROJECTED_SNAPSHOT})) "
+    "SELECT cw.original AS companies_house_registered_number, p.entity_current_legal_name, p.company_type, "
+    "p.company_status, p.incorporation_date, p.sic_codes, p.officers, p.registered_office_postcode, "
+    "p.registered_office_post_town, p.last_updated, 2024 AS year, 'H1' AS half "
+    "FROM p JOIN missing ON missing.id = p.canonical JOIN cw ON cw.canonical = p.canonical"
+)

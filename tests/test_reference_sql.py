@@ -55,6 +55,7 @@ PAIRS = [
     (enrich_jobs, "sync_candidates"),
     (enrich_jobs, "load_summary"),
     (enrich_jobs, "upsert_metadata"),
+    (enrich_jobs, "match_snapshot"),
     (filing_reports, "filing_lateness"),
 ]
 
