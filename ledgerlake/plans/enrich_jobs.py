@@ -616,3 +616,37 @@ MATCH_SNAPSHOT_SQL = (
     "p.registered_office_post_town, p.last_updated, 2024 AS year, 'H1' AS half "
     "FROM p JOIN missing ON missing.id = p.canonical JOIN cw ON cw.canonical = p.canonical"
 )
+
+
+COLLECT_OFFICERS_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_number, page
+    ORDER BY fetched_at DESC, response_id DESC) AS rn FROM officer_responses) WHERE rn = 1),
+pages AS (
+  SELECT company_number, page,
+    status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS ok,
+    CASE WHEN json_valid(body) THEN from_json(json_extract(body, '$.items'), '[{"name":"VARCHAR"}]') END AS items
+  FROM latest WHERE page BETWEEN 0 AND 4),
+companies AS (SELECT DISTINCT company_number FROM officer_responses),
+grid AS (SELECT c.company_number, g.p FROM companies c, range(0, 5) g(p)),
+stops AS (
+  SELECT g.company_number,
+    min(CASE WHEN pg.page IS NULL OR NOT pg.ok THEN g.p
+             WHEN coalesce(len(pg.items), 0) < 100 THEN g.p + 1 END) AS stop
+  FROM grid g LEFT JOIN pages pg ON pg.company_number = g.company_number AND pg.page = g.p
+  GROUP BY g.company_number),
+used AS (SELECT company_number, coalesce(stop, 5) AS pages_read FROM stops),
+names AS (
+  SELECT pg.company_number, pg.page, i.pos, i.item.name AS name
+  FROM pages pg JOIN used u ON u.company_number = pg.company_number AND pg.page < u.pages_read,
+    LATERAL (SELECT unnest(pg.items) AS item, generate_subscripts(pg.items, 1) AS pos) i
+  WHERE pg.ok),
+firsts AS (
+  SELECT company_number, name, min(page * 1000000 + pos) AS first_at FROM names
+  WHERE name IS NOT NULL AND name <> '' GROUP BY ALL)
+SELECT u.company_number,
+  coalesce((SELECT list(f.name ORDER BY f.first_at) FROM firsts f WHERE f.company_number = u.company_number),
+           []::VARCHAR[]) AS officers,
+  u.pages_read::INT AS pages_read
+FROM used u
+"""

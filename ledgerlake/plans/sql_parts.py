@@ -177,7 +177,7 @@ def pack_sic(*cols: str) -> str:
 
 
 def json_object(body: str) -> str:
-    return f"coalesce(json_valid({body}) AND json_type({body}::JSON) = 'OBJECT', false)"
+    return f"coalesce(CASE WHEN json_valid({body}) THEN json_type({body}::JSON) = 'OBJECT' END, false)"
 
 
 def profile_fields(body: str) -> str:

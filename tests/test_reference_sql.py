@@ -56,6 +56,7 @@ PAIRS = [
     (enrich_jobs, "load_summary"),
     (enrich_jobs, "upsert_metadata"),
     (enrich_jobs, "match_snapshot"),
+    (enrich_jobs, "collect_officers"),
     (filing_reports, "filing_lateness"),
 ]
 
