@@ -650,3 +650,88 @@ SELECT u.company_number,
   u.pages_read::INT AS pages_read
 FROM used u
 """
+
+
+def _overlay_sql(base: str) -> str:
+    """CTEs ending in ``ov``: ``base`` (company_number + profile fields) with search hits laid over."""
+    return (
+        "s AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_number "
+        "ORDER BY fetched_at DESC, response_id DESC) AS rn FROM search_responses WHERE status = 200) WHERE rn = 1), "
+        f"items AS (SELECT company_number, CASE WHEN json_valid(body) THEN from_json(json_extract(body, '$.items'), "
+        f"'{_HIT_TYPE}') END AS items FROM s), "
+        "hits AS (SELECT company_number, unnest(items) AS hit, generate_subscripts(items, 1) AS pos FROM items), "
+        "m AS (SELECT company_number, arg_min(hit, pos) AS hit FROM hits WHERE "
+        + Q.canonical_number("hit.company_number") + " = " + Q.canonical_number("company_number")
+        + " GROUP BY company_number), "
+        f"j AS (SELECT b.*, m.hit, m.hit IS NOT NULL AND coalesce(b.entity_current_legal_name, '') <> '' AS applied "
+        f"FROM {base} b LEFT JOIN m ON m.company_number = b.company_number), "
+        "ov AS (SELECT * EXCLUDE (hit, applied, company_status, sic_codes, registered_office_postcode, "
+        "registered_office_post_town), "
+        "CASE WHEN applied AND coalesce(hit.company_status, '') <> '' THEN hit.company_status ELSE company_status END "
+        "AS company_status, "
+        "CASE WHEN applied AND coalesce(len(hit.sic_codes), 0) > 0 THEN hit.sic_codes ELSE sic_codes END AS sic_codes, "
+        "CASE WHEN applied AND coalesce(hit.registered_office_address.postal_code, '') <> '' "
+        "THEN hit.registered_office_address.postal_code ELSE registered_office_postcode END AS registered_office_postcode, "
+        "CASE WHEN applied AND coalesce(hit.registered_office_address.locality, '') <> '' "
+        "THEN hit.registered_office_address.locality ELSE registered_office_post_town END AS registered_office_post_town, "
+        "applied AS overlaid FROM j)"
+    )
+
+
+_FINAL_PROFILE = (
+    "fp AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_number "
+    "ORDER BY fetched_at DESC, response_id DESC) AS rn FROM profile_responses WHERE status IN (200, 404)) WHERE rn = 1)"
+)
+
+_ADDED = (
+    "entity_current_legal_name, company_type, company_status, incorporation_date, sic_codes, "
+    "NULL::VARCHAR[] AS officers, registered_office_postcode, registered_office_post_town, "
+    "TIMESTAMP '2025-10-01 00:00:00' AS last_updated, {year} AS year, '{half}' AS half"
+)
+
+BACKFILL_METADATA_SQL = (
+    f"WITH missing AS ({MISSING_IDS_SQL}), "
+    "cw AS (" + _crosswalk_sql("WHERE year = 2024 AND half = 'H1'") + "), "
+    f"p AS (SELECT *, {Q.canonical_of_padded('companies_house_registered_number')} AS canonical "
+    f"FROM ({_PROJECTED_SNAPSHOT})), "
+    "t1 AS (SELECT p.* FROM p JOIN missing ON missing.id = p.canonical), "
+    "still AS (SELECT id FROM missing WHERE id NOT IN (SELECT canonical FROM t1)), "
+    f"{_FINAL_PROFILE}, "
+    f"base AS (SELECT still.id AS company_number, {Q.profile_fields('fp.body')} FROM still JOIN fp "
+    "ON fp.company_number = still.id WHERE fp.status = 200), "
+    + _overlay_sql("base")
+    + " SELECT cw.original AS companies_house_registered_number, t1.entity_current_legal_name, t1.company_type, "
+    "t1.company_status, t1.incorporation_date, t1.sic_codes, t1.officers, t1.registered_office_postcode, "
+    "t1.registered_office_post_town, t1.last_updated, 2024 AS year, 'H1' AS half "
+    "FROM t1 JOIN cw ON cw.canonical = t1.canonical "
+    "UNION ALL SELECT cw.original, " + _ADDED.format(year=2024, half="H1")
+    + " FROM ov JOIN cw ON cw.canonical = ov.company_number"
+)
+
+
+_FILL_IDS = (
+    "ids AS (SELECT DISTINCT id FROM (SELECT unnest([" + Q.digits_key("companies_house_registered_number") + ", "
+    + Q.digits_key("company_id") + "]) AS id FROM financials WHERE year = 2024 AND half = 'H1') "
+    "WHERE id IS NOT NULL AND id NOT IN (SELECT k FROM (SELECT unnest([" + Q.digits_key("companies_house_registered_number")
+    + ", " + Q.digits_key("company_number") + "]) AS k FROM company_meta WHERE year = 2024 AND half = 'H1') "
+    "WHERE k IS NOT NULL))"
+)
+
+RESUMABLE_PROFILE_FILL_SQL = (
+    f"WITH {_FILL_IDS}, {_FINAL_PROFILE}, "
+    f"base AS (SELECT ids.id, fp.company_number, {Q.profile_fields('fp.body')} FROM ids JOIN fp "
+    f"ON fp.company_number = {Q.padded_number('ids.id')} WHERE fp.status = 200), "
+    + _overlay_sql("base")
+    + " SELECT id AS companies_house_registered_number, " + _ADDED.format(year=2024, half="H1") + " FROM ov"
+)
+
+SYNC_NEW_COMPANIES_SQL = (
+    f"WITH cand AS ({SYNC_CANDIDATES_SQL}), {_FINAL_PROFILE}, "
+    f"off AS ({COLLECT_OFFICERS_SQL}), "
+    f"base AS (SELECT cand.id, fp.company_number, {Q.profile_fields('fp.body')} FROM cand JOIN fp "
+    f"ON fp.company_number = {Q.padded_number('cand.id')} WHERE fp.status = 200), "
+    + _overlay_sql("base")
+    + " SELECT ov.id AS companies_house_registered_number, "
+    + _ADDED.format(year=2025, half="H2").replace("NULL::VARCHAR[] AS officers", "off.officers")
+    + " FROM ov LEFT JOIN off ON off.company_number = ov.company_number"
+)
