@@ -319,12 +319,12 @@ def export_search_csv(spark: SparkSession, root: str, criteria: S.SearchCriteria
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return back.select(*EXPORT_COLUMNS)
+    # An empty field reads back as null; as file text it is the empty string.
+    return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS])
 
 
 def section_figures_by_half(spark: SparkSession, root: str) -> DataFrame:
@@ -346,3 +346,16 @@ def section_figures_by_half(spark: SparkSession, root: str) -> DataFrame:
         F.sum("current_assets").alias("total_current_assets"),
         F.percentile_approx("current_assets", 0.5, 10000).alias("median_current_assets"),
     )
+
+
+EXPORT_SEARCH_CSV_SQL = (
+    Q.search_cte(latest=True)
+    + "\nSELECT coalesce(company_id, '') AS company_id, coalesce(entity_current_legal_name, '') AS entity_current_legal_name, "
+    "coalesce(company_type, '') AS company_type, coalesce(company_status, '') AS company_status, "
+    "coalesce(strftime(incorporation_date, '%Y-%m-%d'), '') AS incorporation_date, "
+    "coalesce(to_json(sic_codes)::VARCHAR, '') AS sic_codes, coalesce(filed_name, '') AS filed_name, "
+    "coalesce(balance_sheet_date, '') AS balance_sheet_date, coalesce(current_assets::VARCHAR, '') AS current_assets, "
+    "coalesce(seq::VARCHAR, '') AS seq FROM s WHERE company_status = 'active' AND "
+    + Q.any_section("sic_codes", "C")
+    + " AND current_assets IS NOT NULL AND NOT isnan(current_assets) AND current_assets >= 100000"
+)

@@ -27,6 +27,7 @@ PAIRS = [
     (search_reports, "page_results"),
     (search_reports, "company_filing_history"),
     (search_reports, "digits_key"),
+    (search_reports, "export_search_csv"),
     (document_reports, "expand_archives"),
     (document_reports, "select_bundle_month"),
     (document_reports, "select_daily_archive"),
