@@ -735,3 +735,29 @@ SYNC_NEW_COMPANIES_SQL = (
     + _ADDED.format(year=2025, half="H2").replace("NULL::VARCHAR[] AS officers", "off.officers")
     + " FROM ov LEFT JOIN off ON off.company_number = ov.company_number"
 )
+
+
+def officer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per officer name in metadata: how many companies list it, and their distinct statuses.
+
+    Companies are counted by digits key (one company in several halves counts
+    once). The status list is bounded by the status vocabulary, not by the
+    number of companies, so a very common name stays one small row.
+    """
+    conformed = conform_metadata(_meta(spark, root))
+    named = conformed.select("key", "company_status", F.explode("officers").alias("officer")).filter(
+        F.col("officer").isNotNull() & (F.col("officer") != "")
+    )
+    return named.groupBy("officer").agg(
+        F.count_distinct("key").alias("companies"),
+        F.array_sort(F.collect_set("company_status")).alias("statuses"),
+    )
+
+
+OFFICER_REACH_SQL = (
+    "WITH " + Q.conformed_metadata_cte() + ", n AS (SELECT key, company_status, unnest(officers) AS officer FROM mc) "
+    "SELECT officer, count(DISTINCT key) AS companies, "
+    "coalesce(list_sort(list_distinct(list(company_status) FILTER (WHERE company_status IS NOT NULL))), "
+    "[]::VARCHAR[]) AS statuses "
+    "FROM n WHERE officer IS NOT NULL AND officer <> '' GROUP BY officer"
+)

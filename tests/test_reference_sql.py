@@ -58,6 +58,7 @@ PAIRS = [
     (enrich_jobs, "upsert_metadata"),
     (enrich_jobs, "match_snapshot"),
     (enrich_jobs, "collect_officers"),
+    (enrich_jobs, "officer_reach"),
     (enrich_jobs, "backfill_metadata"),
     (enrich_jobs, "resumable_profile_fill"),
     (enrich_jobs, "sync_new_companies"),
