@@ -1,5 +1,8 @@
 """Reports over stored filings.
 
+``figures_change``: per company, its two latest filings and how current
+assets, net current assets and shareholder funds moved between them.
+
 ``filing_lateness``: per company (digits key), how many of its stored filings
 arrived more than nine months after their balance-sheet date, the usual
 deadline for private companies' accounts. The arrival date is the run that
@@ -9,11 +12,12 @@ monthly archives).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import iso_date
 from ledgerlake.functions.ids import first_digits_key
+from ledgerlake.operators.search import filing_date, keyed_filings
 from ledgerlake.plans import sql_parts as Q
 from ledgerlake.sources.tables import read_table
 
@@ -67,3 +71,49 @@ FILING_LATENESS_SQL = (
     "SELECT company_id, filings, dated_filings, late_filings, "
     "CASE WHEN dated_filings > 0 THEN late_filings / dated_filings END AS late_share, max_days_to_file FROM g"
 )
+
+
+def figures_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: its two latest filings (as latest_filing orders them) and the change in key figures.
+
+    Top-2 per company uses ``dense_rank`` with a filter, which Spark runs as
+    a partial group limit before the shuffle, so a company with a large
+    share of the filings reaches the exchange as a few rows per partition.
+    Repeated copies of one filing (equal seq) share a rank and collapse.
+    """
+    keyed = keyed_filings(read_table(spark, root, "financials"))
+    fdate = filing_date(keyed)
+    w = Window.partitionBy("key").orderBy(fdate.desc_nulls_last(), F.col("seq").desc())
+    figures = ["current_assets", "net_current_assets_liabilities", "shareholder_funds"]
+    top = keyed.select(
+        "key", "seq", fdate.alias("filing_date"), *figures, F.dense_rank().over(w).alias("_rank")
+    ).filter(F.col("_rank") <= 2)
+    row = F.struct("seq", "filing_date", *figures)
+    per = top.groupBy("key").agg(
+        F.max(F.when(F.col("_rank") == 1, row)).alias("l"), F.max(F.when(F.col("_rank") == 2, row)).alias("p")
+    )
+    out = [
+        F.col("key").alias("company_id"),
+        F.col("l.seq").alias("latest_seq"),
+        F.col("p.seq").alias("previous_seq"),
+        F.col("l.filing_date").alias("latest_date"),
+        F.col("p.filing_date").alias("previous_date"),
+    ]
+    for f in figures:
+        latest, previous = F.col(f"l.{f}"), F.col(f"p.{f}")
+        out += [latest.alias(f), previous.alias(f"previous_{f}"), (latest - previous).alias(f"{f}_change")]
+    return per.select(*out)
+
+
+FIGURES_CHANGE_SQL = (
+    "WITH " + Q.keyed_financials_cte() + ", "
+    "r AS (SELECT DISTINCT key, seq, _fdate, current_assets, net_current_assets_liabilities, shareholder_funds, "
+    "dense_rank() OVER (PARTITION BY key ORDER BY _fdate DESC NULLS LAST, seq DESC) AS dr FROM fk) "
+    "SELECT l.key AS company_id, l.seq AS latest_seq, p.seq AS previous_seq, l._fdate AS latest_date, "
+    "p._fdate AS previous_date, "
+    + ", ".join(
+        f"l.{f} AS {f}, p.{f} AS previous_{f}, l.{f} - p.{f} AS {f}_change"
+        for f in ["current_assets", "net_current_assets_liabilities", "shareholder_funds"]
+    )
+    + " FROM r l LEFT JOIN r p ON p.key = l.key AND p.dr = 2 WHERE l.dr = 1"
+)

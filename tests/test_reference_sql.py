@@ -63,6 +63,7 @@ PAIRS = [
     (enrich_jobs, "resumable_profile_fill"),
     (enrich_jobs, "sync_new_companies"),
     (filing_reports, "filing_lateness"),
+    (filing_reports, "figures_change"),
 ]
 
 
