@@ -1,5 +1,8 @@
 """Reports over stored filings.
 
+``dormant_filers``: per half-year, active companies whose latest filing
+carries no amounts at all.
+
 ``figures_change``: per company, its two latest filings and how current
 assets, net current assets and shareholder funds moved between them.
 
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import iso_date
 from ledgerlake.functions.ids import first_digits_key
-from ledgerlake.operators.search import filing_date, keyed_filings
+from ledgerlake.operators.search import filing_date, keyed_filings, search_companies
 from ledgerlake.plans import sql_parts as Q
+from ledgerlake.schemas import AMOUNT_FIELDS
 from ledgerlake.sources.tables import read_table
 
 DEADLINE_MONTHS = 9
@@ -117,3 +121,28 @@ FIGURES_CHANGE_SQL = (
     )
     + " FROM r l LEFT JOIN r p ON p.key = l.key AND p.dr = 2 WHERE l.dr = 1"
 )
+
+
+def dormant_filers(spark: SparkSession, root: str) -> DataFrame:
+    """Per half-year of the latest filing: active companies, and those whose latest filing has no amounts.
+
+    Active means the newest metadata status reads 'active' in any case. A
+    filing "has no amounts" when all ten balance-sheet amounts are null.
+    """
+    fin, meta = read_table(spark, root, "financials"), read_table(spark, root, "company_meta")
+    rows = search_companies(fin, meta, None, ["company_id", "company_status", "year", "half", *AMOUNT_FIELDS])
+    active = rows.filter(F.lower(F.col("company_status")) == "active")
+    empty = F.coalesce(*[F.col(c) for c in AMOUNT_FIELDS]).isNull()
+    return active.groupBy("year", "half").agg(
+        F.count(F.lit(1)).alias("active_companies"), F.count_if(empty).alias("without_amounts")
+    )
+
+
+DORMANT_FILERS_SQL = (
+    Q.search_cte(latest=True)
+    + "\nSELECT year, half, count(*) AS active_companies, count(*) FILTER (WHERE coalesce("
+    "tangible_fixed_assets, debtors, cash_bank_in_hand, current_assets, creditors_due_within_one_year, "
+    "net_current_assets_liabilities, total_assets_less_current_liabilities, "
+    "net_assets_liabilities_including_pension_asset_liability, called_up_share_capital, shareholder_funds) IS NULL) "
+    "AS without_amounts FROM s WHERE lower(company_status) = 'active' GROUP BY year, half"
+)

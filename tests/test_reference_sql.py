@@ -64,6 +64,7 @@ PAIRS = [
     (enrich_jobs, "sync_new_companies"),
     (filing_reports, "filing_lateness"),
     (filing_reports, "figures_change"),
+    (filing_reports, "dormant_filers"),
 ]
 
 
