@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import main_text, phrase_index, toxicity, url_rules, warc
+from ledgerlake.llm import disclosure, main_text, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import table_path
 
@@ -69,3 +69,45 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the URL rules allow or block every page."""
     return url_rules.judge_urls(spark, _read(spark, tables, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document, and the words near it that give it away."""
+    found = disclosure.find_disclosures(_read(spark, tables, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    words = F.transform("revealing", lambda w: F.struct(F.lit("word").alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+    kinds = F.transform("entities", lambda e: e["kind"])
+    counts = [(F.size("entities") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("entities")), 256).alias("base_sha256"), listed(F.concat("entities", words)).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document, of an edited form of it, and how alike they are.
+
+    The edited form ends in the beginning of the next document by descending
+    id, in place of its own second half.
+    """
+    documents = _read(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marks = {"marks": winnowing.fingerprint(F.col("text"))}
+    rows = winnowing.with_next(documents, "doc_id", {"text": "next_text", "marks": "next_marks"}, marks)
+    half = F.floor(F.length("text") / 2)
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half))
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "marks", "next_marks")
+    rows = rows.withColumns({"edited_marks": winnowing.fingerprint(F.col("edited")), "edited_sha256": F.sha2("edited", 256)})
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        winnowing.digest(F.col("marks")).alias("fingerprint"),
+        winnowing.digest(F.col("edited_marks")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        winnowing.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+    )
+
+
+def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return repeated_lines.remove_repeats(_read(spark, tables, "documents"))
