@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import disclosure, main_text, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
+from ledgerlake.llm import disclosure, main_text, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import table_path
 
@@ -111,3 +111,9 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     return repeated_lines.remove_repeats(_read(spark, tables, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs; one of each is kept."""
+    found = near_copies.group_near_copies(_read(spark, tables, "documents"), size=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -83,7 +83,7 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, str], derived: dict[
     row at the top of each range is also handed to the range above it, whose
     last row needs it.
     """
-    parts = parts or max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
+    parts = parts or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # several to a task, which evens them out
     edges = rows.agg(F.array_sort(F.array_distinct(F.concat(F.percentile_approx(key, [i / parts for i in range(1, parts)], 100 * parts), F.array(F.max(key)))))).first()[0]
     edges = [edge for edge in edges or [] if edge is not None]
     if not edges:
