@@ -8,7 +8,6 @@ pieces of a few megabytes, which bounds the memory of the arrays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +18,15 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+class Sums(NamedTuple):
+    """Running sums over a sequence, every value weighted by a power of its place."""
+
+    before: np.ndarray
+    """Sum of the values before each place."""
+    scale: np.ndarray
+    """Takes the weight of each place away again."""
+
+
 class Words(NamedTuple):
     """Words of a run of texts, in text order."""
 
@@ -30,8 +38,8 @@ class Words(NamedTuple):
     """Byte after the word."""
     hash: np.ndarray
     """64-bit hash of the word with A-Z lower-cased."""
-    sums: np.ndarray
-    """Running sums from which ``span_hashes`` gets the hash of any part of the buffer."""
+    sums: Sums
+    """From these ``span_hashes`` gets the hash of any part of the buffer."""
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,20 +51,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A 64-bit value for each byte; A-Z have those of a-z."""
-    codes = np.arange(256, dtype=np.uint64)
-    codes[ord("A") : ord("Z") + 1] += np.uint64(32)
-    return mix(codes + np.uint64(1))
+_BYTE_VALUES = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
+"""A 64-bit value for each byte; A-Z have those of a-z."""
+_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first powers of a number modulo 2**64, from 1."""
+    powers = np.full(count, base)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -98,31 +102,27 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     data, offsets = buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(none, none, none, np.zeros(0, np.uint64), np.zeros(1, np.uint64))
+        return Words(none, none, none, np.zeros(0, np.uint64), running_sums(np.zeros(0, np.uint64)))
     inside = word_bytes[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    sums = running_sums(_byte_values()[data])
+    sums = running_sums(_BYTE_VALUES[data])
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, span_hashes(sums, start, end), sums)
 
 
-def _size(length: int) -> int:
-    return max(PIECE_BYTES, 1 << int(length).bit_length())
-
-
-def running_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the values before each place, every value weighted by its place."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_size(len(values)))[0][: len(values)], out=sums[1:])
-    return sums
+def running_sums(values: np.ndarray) -> Sums:
+    """Sums from which the hash of any span of the values follows."""
+    before = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=before[1:])
+    return Sums(before, _powers(_BASE_INVERSE, len(values) + 1))
 
 
-def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(sums: Sums, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash each span; equal content gives equal hashes wherever it stands."""
-    return mix((sums[end] - sums[start]) * _powers(_size(len(sums) - 1))[1][start])
+    return mix((sums.before[end] - sums.before[start]) * sums.scale[start])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
