@@ -6,10 +6,12 @@ of that table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import disclosure, main_text, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
+from ledgerlake.llm import byte_pairs, disclosure, main_text, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import table_path
 
@@ -117,3 +119,19 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share most of their word pairs; one of each is kept."""
     found = near_copies.group_near_copies(_read(spark, tables, "documents"), size=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_tokens(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's tokens, and of the bytes that they decode to.
+
+    ``ranks`` is a ``.tiktoken`` file, by default the one for 50,000 tokens in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    table = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = byte_pairs.encode(_read(spark, tables, "documents").select("doc_id", "text"), table).drop("text")
+    return tokens.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.token_bytes(F.col("tokens"), len(table)), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("tokens"), table), 256).alias("decoded_sha256"),
+    )

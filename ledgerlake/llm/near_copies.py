@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.bloom import bloom_level, contains
 from ledgerlake.llm.components import component_of
 from ledgerlake.llm.staging import staged
 from ledgerlake.llm.words import NOT_SPACE, find_words, mix, pieces, shingles
@@ -33,7 +34,9 @@ DEPTH = 4
 NEIGHBOURS = 64
 """Documents before it in an order that a document is compared with."""
 BEST = 8
-"""Likeliest of them that are confirmed on the full sets; a denser region is connected through its other orders and members."""
+"""Likeliest of them that are confirmed on the full sets."""
+BEST_IN_DENSE = 2
+"""The same where more than ``NEIGHBOURS`` documents share a beginning: every order there offers other neighbours."""
 SLACK = 0.14
 """Over three standard errors of a similarity estimated from the signature."""
 
@@ -114,13 +117,14 @@ def candidates(signed: DataFrame, similarity: float) -> DataFrame:
             region = np.concatenate((region, batch.column("region").to_numpy()))
             signature = np.concatenate((signature, np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, _HASHES)))
             ids = batch.column("doc_id") if ids is None else pa.concat_arrays([ids, batch.column("doc_id")])
-            later = np.arange(known, len(region))
+            later, compared = np.arange(known, len(region)), np.zeros(len(region), np.int64)
             found: list[tuple[np.ndarray, ...]] = []
             for step in range(1, NEIGHBOURS + 1):
                 later = later[later >= step]
                 later = later[region[later] == region[later - step]]
                 if not len(later):
                     break
+                compared[later] = step
                 alike = (signature[later] == signature[later - step]).mean(axis=1)
                 likely = alike >= similarity - SLACK
                 found.append((later[likely], later[likely] - step, alike[likely]))
@@ -128,8 +132,8 @@ def candidates(signed: DataFrame, similarity: float) -> DataFrame:
                 b, a, alike = (np.concatenate(column) for column in zip(*found, strict=True))
                 order = np.lexsort((-alike, b))
                 a, b = a[order], b[order]
-                rank = np.arange(len(b)) - np.searchsorted(b, b)
-                a, b = ids.take(pa.array(a[rank < BEST])), ids.take(pa.array(b[rank < BEST]))
+                best = np.arange(len(b)) - np.searchsorted(b, b) < np.where(compared[b] < NEIGHBOURS, BEST, BEST_IN_DENSE)
+                a, b = ids.take(pa.array(a[best])), ids.take(pa.array(b[best]))
                 yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
             region, signature, ids = region[-NEIGHBOURS:], signature[-NEIGHBOURS:], ids[-NEIGHBOURS:]
 
@@ -166,7 +170,9 @@ def confirm(documents: DataFrame, pairs: DataFrame, size: int, similarity: float
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(listed, f"doc_id {kind}, shingles binary"), "shingle-sets")
+    passing = bloom_level(wanted, "doc_id", wanted.count(), 10, max_bits=1 << 24)  # spares the shuffle most other texts
+    texts = documents.select("doc_id", "text").filter(contains(F.col("doc_id"), passing))
+    sets = staged(texts.join(wanted, "doc_id", "left_semi").mapInArrow(listed, f"doc_id {kind}, shingles binary"), "shingle-sets")
     ours, theirs = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "ours"), ("b", "theirs")))
     return pairs.join(ours, "a").join(theirs, "b").select("a", "b", "ours", "theirs").mapInArrow(compared, f"a {kind}, b {kind}")
 

@@ -15,7 +15,6 @@ stay in proportion to the rule list, not to the corpus.
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections.abc import Sequence
@@ -24,6 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.bloom import Level, bloom_level, contains
 from ledgerlake.llm.staging import staged
 
 
@@ -35,15 +35,6 @@ class Rule(NamedTuple):
     path: str
 
 
-class Level(NamedTuple):
-    """One Bloom filter: its bits in words of 64, and how keys are hashed into it."""
-
-    words: list[int]
-    bits: int
-    hashes: int
-    seed: int
-
-
 def url_host(url: Column) -> Column:
     """Text between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z in lower case; empty without ``://``."""
     return F.coalesce(F.translate(F.regexp_extract(_after_scheme(url), r"^[^/?#]*", 0), string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
@@ -72,15 +63,6 @@ def candidate_keys(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_sort(found, lambda a, b: F.length(b) - F.length(a))
 
 
-def contains(key: Column, level: Level) -> Column:
-    """Whether the level may hold the key: always true for its own keys."""
-    words = F.from_json(F.lit(json.dumps(level.words)), "array<bigint>")
-    hit = F.lit(True)
-    for place in _places(key, level.bits, level.hashes, level.seed):
-        hit = hit & (F.getbit(F.get(words, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1)
-    return hit
-
-
 def member(key: Column, levels: Sequence[Level]) -> Column:
     """Exact membership of a corpus key in the list that the cascade encodes."""
     answer = F.lit(False)
@@ -89,22 +71,6 @@ def member(key: Column, levels: Sequence[Level]) -> Column:
     return answer
 
 
-def _places(key: Column, bits: int, hashes: int, seed: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(seed), F.lit(i)), F.lit(bits)) for i in range(hashes)]
-
-
-def bloom_level(keys: DataFrame, count: int, bits_per_key: float, seed: int) -> Level:
-    """Filter over the ``key`` column; Spark sets the bits, and the driver gets only the filled words."""
-    bits = max(64, 64 * math.ceil(count * bits_per_key / 64))
-    hashes = max(1, round(bits_per_key * math.log(2)))
-    places = keys.select(F.explode(F.array(*_places(F.col("key"), bits, hashes, seed))).alias("place"))
-    words = [0] * (bits // 64)
-    filled = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("place") % 64).cast("int"))).alias("value"))
-    for row in filled.collect():
-        words[row["word"]] = row["value"]
-    return Level(words, bits, hashes, seed)
-
-
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     """Levels that answer exactly for every ``key`` of ``universe`` and of ``listed``.
 
@@ -120,7 +86,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     levels: list[Level] = []
     inside, outside = listed, others
     while count:
-        levels.append(bloom_level(inside, count, bits_per_key, len(levels)))
+        levels.append(bloom_level(inside, "key", count, bits_per_key, len(levels)))
         passed = staged(outside.filter(contains(F.col("key"), levels[-1])).distinct(), "url-keys")
         inside, outside = passed, inside
         count, bits_per_key = passed.count(), 2.0
