@@ -36,7 +36,7 @@ LONG_WORD = 64
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
-_SLOTS = 1_048_573
+_SLOTS = 262_139
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
 
@@ -100,7 +100,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _places(left, right) -> tuple:
     """The two places in the merge table where a pair of tokens may stand, for numbers or columns."""
-    return (left * 977783 + right * 613651) % _SLOTS, (left * 319993 + right * 870929) % _SLOTS
+    return (left * 577783 + right * 613651) % _SLOTS, (left * 319993 + right * 570929) % _SLOTS
 
 
 def merge_table(ranks: dict[bytes, int]) -> list[int]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import ALPHANUMERIC, Words, buffers, find_words, mix, pieces, span_hashes
 
-MAX_TRAINING_DOCUMENTS = 10_000
+MAX_TRAINING_DOCUMENTS = 6_000
 """Labelled documents that the model is fitted on, chosen by a hash of their id."""
 CHAIN_WORDS = 64
 """Words of a document that are tagged together."""
@@ -190,18 +190,23 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
     texts = pa.concat_arrays(sample["text"].chunks) if sample["text"].num_chunks else pa.array([], pa.string())
     toxic = sample["toxic"].to_numpy().astype(float)
     features, weights = fit_features(texts, toxic)
-    weight, document = [np.zeros(0)], [np.zeros(0, np.int64)]
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
+    weighed = []
     for piece in pieces(batch, "text"):
         words = find_words(piece.column("text"), ALPHANUMERIC)
-        weight.append(word_weights(words, features, weights))
-        document.append(piece.column("row").to_numpy()[words.text])
-    weight, document = np.concatenate(weight), np.concatenate(document)
+        weighed.append((word_weights(words, features, weights), piece.column("row").to_numpy()[words.text]))
+    shown = weighed[: max(1, len(weighed) // 5)]  # a fifth of the sample settles the field's seven weights
+    weight, document = (np.concatenate([np.zeros(0), *column]) for column in zip(*shown, strict=True)) if shown else (np.zeros(0), np.zeros(0))
+    document = document.astype(np.int64)
     tags = ((weight > 0.5 * weights.max(initial=1e-9)) & (toxic[document] == 1)).astype(np.int64)
-    shown = document < max(1, len(texts) // 5)  # a fifth of the sample settles the field's seven weights
-    state, moves = fit_field(weight[shown], document[shown], tags[shown])
-    likely, _ = marginals(state @ _with_neighbours(weight, document), moves, document)
-    return Model(features, weights, state, moves, _fit_logistic(_summary(likely, document, len(texts)), toxic))
+    state, moves = fit_field(weight, document, tags)
+    summary = np.stack([np.ones(len(texts)), np.zeros(len(texts)), np.zeros(len(texts))])
+    for weight, document in weighed:
+        if len(document):
+            likely, _ = marginals(state @ _with_neighbours(weight, document), moves, document)
+            first, last = document[0], document[-1] + 1
+            summary[:, first:last] = _summary(likely, document - first, last - first)
+    return Model(features, weights, state, moves, _fit_logistic(summary, toxic))
 
 
 def _fit_logistic(inputs: np.ndarray, target: np.ndarray, rounds: int = 30) -> np.ndarray:
