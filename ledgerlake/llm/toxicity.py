@@ -198,7 +198,10 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
     shown = weighed[: max(1, len(weighed) // 5)]  # a fifth of the sample settles the field's seven weights
     weight, document = (np.concatenate([np.zeros(0), *column]) for column in zip(*shown, strict=True)) if shown else (np.zeros(0), np.zeros(0))
     document = document.astype(np.int64)
-    tags = ((weight > 0.5 * weights.max(initial=1e-9)) & (toxic[document] == 1)).astype(np.int64)
+    heaviest = np.zeros(len(texts))
+    np.maximum.at(heaviest, document, weight)
+    usual = np.median(heaviest[(toxic == 1) & (heaviest > 0)]) if (heaviest[toxic == 1] > 0).any() else np.inf
+    tags = ((weight > usual / 2) & (toxic[document] == 1)).astype(np.int64)
     state, moves = fit_field(weight, document, tags)
     summary = np.stack([np.ones(len(texts)), np.zeros(len(texts)), np.zeros(len(texts))])
     for weight, document in weighed:
