@@ -135,8 +135,10 @@ def _once(value: Column, use) -> Column:
 
 def fold_merges(parts: Column, table: list[int]) -> Column:
     """Merge a word's tokens, given as one id for each byte, by the literal merge table."""
-    literal = F.from_json(F.lit(json.dumps(table)), "array<bigint>")
+    return _once(F.from_json(F.lit(json.dumps(table)), "array<bigint>"), lambda literal: _fold(parts, literal))
 
+
+def _fold(parts: Column, literal: Column) -> Column:
     def joined(left: Column, right: Column) -> Column:
         """Id of the token that a pair makes, or a number above all ids."""
         pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)

@@ -22,6 +22,7 @@ from ledgerlake.llm.words import ALPHANUMERIC, Words, buffers, find_words, mix,
 
 MAX_TRAINING_DOCUMENTS = 6_000
 """Labelled documents that the model is fitted on, chosen by a hash of their id."""
+_FIT_BYTES = 1 << 20
 CHAIN_WORDS = 64
 """Words of a document that are tagged together."""
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -71,7 +72,7 @@ def _document_features(texts: pa.Array, only: np.ndarray | None) -> tuple[np.nda
     """Distinct pairs of text number and feature hash, or feature number where ``only`` lists the features."""
     rows, features = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64 if only is None else np.int64)]
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
-    for piece in pieces(batch, "text"):
+    for piece in pieces(batch, "text", _FIT_BYTES):
         words, numbers = find_words(piece.column("text"), ALPHANUMERIC), piece.column("row").to_numpy()
         for hashes in word_features(words):
             place, feature = (np.arange(len(hashes)), hashes) if only is None else _known(hashes, only)
@@ -192,7 +193,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
     features, weights = fit_features(texts, toxic)
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
     weighed = []
-    for piece in pieces(batch, "text"):
+    for piece in pieces(batch, "text", _FIT_BYTES):
         words = find_words(piece.column("text"), ALPHANUMERIC)
         weighed.append((word_weights(words, features, weights), piece.column("row").to_numpy()[words.text]))
     shown = weighed[: max(1, len(weighed) // 5)]  # a fifth of the sample settles the field's seven weights
@@ -209,6 +210,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
             likely, _ = marginals(state @ _with_neighbours(weight, document), moves, document)
             first, last = document[0], document[-1] + 1
             summary[:, first:last] = _summary(likely, document - first, last - first)
+    pa.default_memory_pool().release_unused()
     return Model(features, weights, state, moves, _fit_logistic(summary, toxic))
 
 
