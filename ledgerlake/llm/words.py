@@ -2,7 +2,7 @@
 
 Tasks that compare word sequences call these helpers on the batch's own
 UTF-8 buffer, so no Python object is made per word. Batches are cut into
-pieces of a few megabytes, which bounds the memory of the arrays.
+pieces of a megabyte, which bounds the memory of the arrays.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
