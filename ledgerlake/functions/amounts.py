@@ -24,7 +24,8 @@ def clean_amount(c: Column | str) -> Column:
     return F.when(t == "", F.lit(None).cast("double")).when(negative, -value).otherwise(value)
 
 
-_DIGIT_PART = "[0-9](?:_?[0-9])*"
+# Possessive, so that a long run of digits needs no stack; single digits are taken in runs.
+_DIGIT_PART = "[0-9]++(?:_[0-9]++)*+"
 _FLOAT_LITERAL = (
     "^[+-]?(?:(?:(?:{d})?\\.{d}|{d}\\.?)(?:[eE][+-]?{d})?|(?i:nan|inf|infinity))$".format(
         d=_DIGIT_PART

@@ -27,6 +27,7 @@ from ledgerlake.functions.ids import canonical_number, canonical_of_padded, id_f
 from ledgerlake.functions.sic import pack_sic
 from ledgerlake.functions.text import blank_to_null, strip_ws
 from ledgerlake.schemas import ADDED_METADATA_COLUMNS, STRING_ARRAY
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import halves_predicate
 
 PROFILE_BODY = T.StructType(
@@ -134,15 +135,19 @@ def id_crosswalk(fin: DataFrame, halves: Iterable[tuple[int, str]] | None = None
 def position_in_order(df: DataFrame, order_col: str) -> DataFrame:
     """Add ``position`` (1-based) in ascending ``order_col`` order, computed in parallel.
 
-    Rows are range-partitioned and numbered inside each partition; partition
-    offsets come from one count per partition, so no task sees all rows.
+    Rows are range-partitioned and stored with the number of their partition,
+    so that the numbering inside partitions and the partitions' offsets refer
+    to the same split of the rows. No task sees all rows.
     """
-    ranged = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    folder = new_work_dir(spark, "ordered")
+    df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
     )
+    local = stored.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
     # One row per partition: bounded by the shuffle partition count.
     return (
         local.join(F.broadcast(offsets), "_pid")

@@ -36,10 +36,12 @@ def run_date(run_code: F.Column) -> F.Column:
 def filing_lateness(spark: SparkSession, root: str, deadline_months: int = DEADLINE_MONTHS) -> DataFrame:
     """Per company: filings, dated filings, late filings, their share and the worst delay in days."""
     fin = read_table(spark, root, "financials").select(
+        "seq",
         first_digits_key("companies_house_registered_number", "company_id").alias("company_id"),
         iso_date(F.col("balance_sheet_date")).alias("bsd"),
         run_date(F.col("run_code")).alias("arrived"),
     )
+    fin = fin.dropDuplicates(["seq"])  # stored copies of a filing count once
     fin = fin.filter(F.col("company_id").isNotNull())
     dated = F.col("bsd").isNotNull() & F.col("arrived").isNotNull()
     late = dated & (F.col("arrived") > F.add_months(F.col("bsd"), deadline_months))
@@ -66,7 +68,7 @@ _RUN_DATE = (
 FILING_LATENESS_SQL = (
     "WITH f AS (SELECT coalesce(" + Q.digits_key("companies_house_registered_number") + ", "
     + Q.digits_key("company_id") + ") AS company_id, " + Q.iso_date("balance_sheet_date") + " AS bsd, "
-    + _RUN_DATE + " AS arrived FROM financials), "
+    + _RUN_DATE + " AS arrived FROM financials QUALIFY row_number() OVER (PARTITION BY seq) = 1), "
     "g AS (SELECT company_id, count(*) AS filings, "
     "count(*) FILTER (WHERE bsd IS NOT NULL AND arrived IS NOT NULL) AS dated_filings, "
     "count(*) FILTER (WHERE bsd IS NOT NULL AND arrived IS NOT NULL AND arrived > bsd + INTERVAL 9 MONTH) AS late_filings, "

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.ids import first_digits_key
 from ledgerlake.operators import search as S
 from ledgerlake.plans import sql_parts as Q
+from ledgerlake.schemas import TABLE_SCHEMAS
 from ledgerlake.sources.tables import read_table
 
 
@@ -193,7 +194,12 @@ def filter_numeric(
     spark: SparkSession, root: str, column: str = "net_current_assets_liabilities", minimum: float | None = 0.0,
     maximum: float | None = 50000.0,
 ) -> DataFrame:
-    """Inclusive bounds on one figure of the latest filing; missing values fail."""
+    """Inclusive bounds on one figure of the latest filing; missing values fail.
+
+    A column that the table lacks sets no bound: all companies come, with a null value.
+    """
+    if column not in TABLE_SCHEMAS["financials"].fieldNames():
+        return search_companies(spark, root, None, ["company_id"]).select("company_id", F.lit(None).cast("double").alias("value"))
     crit = S.SearchCriteria(numeric=[S.NumericBound(column, minimum, maximum)])
     rows = search_companies(spark, root, crit, ["company_id", column])
     return rows.select("company_id", F.col(column).cast("double").alias("value"))
