@@ -15,7 +15,6 @@ a join. That turns per-company request loops into a handful of shuffles:
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -167,39 +166,32 @@ def cap_work(ids: DataFrame, cap: int = 0) -> DataFrame:
 # --- register snapshot ---------------------------------------------------------
 
 
-def normalise_header(name: str) -> str:
-    """Header match key: lower case without BOM, white space or punctuation."""
-    return re.sub(r"[\W_]+", "", name.replace("\ufeff", "").lower())
-
-
-def _snapshot_column(snapshot: DataFrame, *names: str) -> Column:
-    by_key = {normalise_header(c): c for c in snapshot.columns}
-    for n in names:
-        if normalise_header(n) in by_key:
-            return F.col(f"`{by_key[normalise_header(n)]}`")
-    return F.lit(None).cast("string")
+# Register columns in use, as lower-case letters and digits.
+REGISTER_COLUMNS = [
+    "companynumber", "companyname", "companycategory", "companytype", "companystatus", "incorporationdate",
+    "siccodesictext1", "siccodesictext2", "siccodesictext3", "siccodesictext4",
+    "regaddresspostcode", "regaddressposttown",
+]
 
 
 def project_snapshot(snapshot: DataFrame, stamp) -> DataFrame:
-    """Register snapshot rows as metadata rows, headers matched loosely."""
-    def c(*names: str) -> Column:
-        return _snapshot_column(snapshot, *names)
-
-    sic = pack_sic(*[c(f"sic_code_sic_text_{i}", f"SICCode.SicText_{i}") for i in range(1, 5)])
-    return snapshot.select(
-        blank_to_null(c("company_number", "CompanyNumber")).alias("companies_house_registered_number"),
-        blank_to_null(c("company_name", "CompanyName")).alias("entity_current_legal_name"),
-        blank_to_null(F.coalesce(c("company_category", "CompanyCategory"), c("company_type", "CompanyType"))).alias(
-            "company_type"
-        ),
-        blank_to_null(c("company_status", "CompanyStatus")).alias("company_status"),
-        F.date_format(day_first_date(c("incorporation_date", "IncorporationDate")), "yyyy-MM-dd").alias(
-            "incorporation_date"
-        ),
-        sic.alias("sic_codes"),
+    """Register snapshot rows as metadata rows.
+
+    Columns go by their letters and digits alone, so ``CompanyNumber`` and
+    `` company_number`` are the same; one that the snapshot lacks is null.
+    """
+    register = snapshot.toDF(*["".join(filter(str.isalnum, name.lower())) for name in snapshot.columns])
+    register = register.withColumns({c: F.lit(None).cast("string") for c in REGISTER_COLUMNS if c not in register.columns})
+    return register.select(
+        blank_to_null(F.col("companynumber")).alias("companies_house_registered_number"),
+        blank_to_null(F.col("companyname")).alias("entity_current_legal_name"),
+        blank_to_null(F.coalesce("companycategory", "companytype")).alias("company_type"),
+        blank_to_null(F.col("companystatus")).alias("company_status"),
+        F.date_format(day_first_date(F.col("incorporationdate")), "yyyy-MM-dd").alias("incorporation_date"),
+        pack_sic(*[F.col(f"siccodesictext{i}") for i in range(1, 5)]).alias("sic_codes"),
         F.lit(None).cast(STRING_ARRAY).alias("officers"),
-        blank_to_null(c("reg_address_post_code", "RegAddress.PostCode")).alias("registered_office_postcode"),
-        blank_to_null(c("reg_address_post_town", "RegAddress.PostTown")).alias("registered_office_post_town"),
+        blank_to_null(F.col("regaddresspostcode")).alias("registered_office_postcode"),
+        blank_to_null(F.col("regaddressposttown")).alias("registered_office_post_town"),
         F.lit(stamp).cast("timestamp").alias("last_updated"),
     )
 
@@ -264,7 +256,8 @@ def lookup_profiles(wanted: DataFrame, responses: DataFrame, lookup: Column | No
     """
     lookup = lookup if lookup is not None else padded_number(F.col("id"))
     w = wanted.select("id", lookup.alias("lookup_number"))
-    finals = final_profiles(responses).withColumnRenamed("company_number", "lookup_number")
+    asked = responses.join(w.select(F.col("lookup_number").alias("company_number")), "company_number", "left_semi")
+    finals = final_profiles(asked).withColumnRenamed("company_number", "lookup_number")
     j = w.join(finals, "lookup_number", "left")
     outcome = (
         F.when(F.col("final.status") == 200, F.lit("found"))

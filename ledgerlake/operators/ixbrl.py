@@ -88,7 +88,19 @@ class _FactScanner(HTMLParser):
         self._flush()
 
     def unknown_decl(self, data):
+        """Text in a CDATA section counts as a text node of its own."""
         self._flush()
+        if self.open and data.startswith("CDATA["):
+            self.pending.append(data.removeprefix("CDATA["))
+            self._flush()
+
+    def parse_marked_section(self, i, report=1):
+        """Sections of a kind that HTML doesn't know are skipped."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self._flush()
+            return self.parse_bogus_comment(i, 0)
 
 
 def decode_document(content: bytes) -> str:

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import half_index, iso_date, normalize_date
-from ledgerlake.functions.ids import digits_key, first_digits_key
+from ledgerlake.functions.ids import first_digits_key
 from ledgerlake.functions.sic import any_sic_code_in, any_sic_in_section
 from ledgerlake.operators.joins import salted_lookup_join
-from ledgerlake.schemas import FINANCIALS_COLUMNS, SEARCHABLE_NUMERIC_COLUMNS
+from ledgerlake.schemas import FINANCIALS_COLUMNS, NUMERIC_FILING_COLUMNS
 
 CONFORMED_METADATA_COLUMNS = [
     "key",
@@ -56,44 +56,20 @@ RESULT_FILING_COLUMNS = [
 SEARCH_RESULT_COLUMNS = ["company_id", *RESULT_METADATA_COLUMNS, "filed_name", *RESULT_FILING_COLUMNS]
 
 
-def _present(df: DataFrame, *names: str) -> list[Column]:
-    return [F.col(n) for n in names if n in df.columns]
-
-
-def _coalesce_present(df: DataFrame, *names: str, cast: str = "string") -> Column:
-    cols = _present(df, *names)
-    return F.coalesce(*cols) if cols else F.lit(None).cast(cast)
-
-
 def conform_metadata(meta: DataFrame) -> DataFrame:
-    """Metadata from any writer in one schema, keyed by the digits key.
+    """Stored metadata of all writers in one schema, keyed by the digits key.
 
     The key comes from the registered number, else the older writer's
     ``company_number``; rows without a key are dropped (they could never
     join). Post town falls back to the sync writer's locality; the
     incorporation date is read as strict ISO text.
     """
-    key = F.coalesce(*[digits_key(c) for c in _present(meta, "companies_house_registered_number", "company_number", "CompanyNumber")])
-    return (
-        meta.select(
-            key.alias("key"),
-            _coalesce_present(meta, "entity_current_legal_name", "company_name").alias("entity_current_legal_name"),
-            _coalesce_present(meta, "company_type", "CompanyCategory", "type").alias("company_type"),
-            _coalesce_present(meta, "company_status", "CompanyStatus", "status").alias("company_status"),
-            iso_date(_coalesce_present(meta, "incorporation_date", "IncorporationDate", "date_of_creation")).alias(
-                "incorporation_date"
-            ),
-            _coalesce_present(meta, "sic_codes", cast="array<string>").alias("sic_codes"),
-            _coalesce_present(meta, "officers", cast="array<string>").alias("officers"),
-            _coalesce_present(meta, "registered_office_postcode").alias("registered_office_postcode"),
-            _coalesce_present(meta, "registered_office_post_town", "registered_office_locality").alias(
-                "registered_office_post_town"
-            ),
-            _coalesce_present(meta, "last_updated", cast="timestamp").alias("last_updated"),
-            _coalesce_present(meta, "year", cast="int").alias("year"),
-            _coalesce_present(meta, "half").alias("half"),
-        ).filter(F.col("key").isNotNull())
-    )
+    replaced = {
+        "key": first_digits_key("companies_house_registered_number", "company_number"),
+        "incorporation_date": iso_date(F.col("incorporation_date")),
+        "registered_office_post_town": F.coalesce("registered_office_post_town", "registered_office_locality"),
+    }
+    return meta.withColumns(replaced).select(*CONFORMED_METADATA_COLUMNS).filter(F.col("key").isNotNull())
 
 
 def top_row_per_key(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
@@ -223,7 +199,7 @@ def criteria_predicates(df: DataFrame, c: SearchCriteria) -> list[Column]:
     if section is not None:
         preds.append(any_sic_in_section(F.col("sic_codes"), section))
     for bound in c.numeric:
-        if bound.column not in SEARCHABLE_NUMERIC_COLUMNS or bound.column not in df.columns:
+        if bound.column not in NUMERIC_FILING_COLUMNS or bound.column not in df.columns:
             continue
         v = F.col(bound.column).try_cast("double")
         p = v.isNotNull() & ~F.isnan(v)

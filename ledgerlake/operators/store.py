@@ -85,6 +85,23 @@ def touched_halves(rows: DataFrame) -> list[tuple[int, str]]:
     return sorted((r["year"], r["half"]) for r in rows.select("year", "half").distinct().collect())
 
 
+def rows_of_halves(
+    spark: SparkSession, path: str, schema, halves: list[tuple[int, str]], base: DataFrame | None = None
+) -> DataFrame:
+    """Stored rows of these halves; ``base`` gives the rows of halves that the store doesn't hold yet."""
+    stored = read_store(spark, path, schema).filter(halves_predicate(halves))
+    if base is None:
+        return stored
+    absent = sorted(set(halves) - set(touched_halves(stored)))
+    return stored.unionByName(conform(base, schema.fieldNames(), schema).filter(halves_predicate(absent)))
+
+
+def replace_halves(base: DataFrame, changed: DataFrame) -> DataFrame:
+    """The base table, with every half that ``changed`` holds taken from there."""
+    in_changed = F.coalesce(halves_predicate(touched_halves(changed)), F.lit(False))
+    return base.filter(~in_changed).unionByName(changed)
+
+
 def merge_filings(old: DataFrame, new: DataFrame, prefer_new: bool = True) -> DataFrame:
     """Old and new filing rows of the same halves, one row per store key.
 
@@ -128,13 +145,13 @@ def reject_rows(fin: DataFrame) -> DataFrame:
 def upsert_rejects(
     spark: SparkSession, path: str, rejects: DataFrame, halves: list[tuple[int, str]] | None = None
 ) -> None:
-    """Add rejected rows once each (by seq) to the rejects table."""
+    """Add rejected rows once each (by archive and seq) to the rejects table."""
     halves = touched_halves(rejects) if halves is None else halves
     if not halves:
         return
     schema = _reject_schema()
     old = read_store(spark, path, schema).filter(halves_predicate(halves))
-    merged = old.unionByName(conform(rejects, REJECT_COLUMNS, schema)).dropDuplicates(["seq"])
+    merged = old.unionByName(conform(rejects, REJECT_COLUMNS, schema)).dropDuplicates(["seq", "run_code", "zip_url"])
     write_halves(merged, path)
 
 
@@ -160,9 +177,13 @@ def upsert_financials(
     new_rows: DataFrame,
     rejects_path: str | None = None,
     prefer_new: bool = True,
+    base: DataFrame | None = None,
 ) -> list[tuple[int, str]]:
     """Merge a batch into the financials store; returns the halves written.
 
+    With ``base``, the store holds changes to that table: a half missing from
+    the store is merged with the table's rows of it, others aren't copied.
+
     Null-number rows go to the rejects table, never into the store. The
     store is created when absent; an unreadable existing store fails the job.
     """
@@ -179,7 +200,7 @@ def upsert_financials(
         upsert_rejects(spark, rejects_path, rejected, reject_halves)
     if not halves:
         return []
-    old = read_store(spark, store_path, FINANCIALS_SCHEMA).filter(halves_predicate(halves))
+    old = rows_of_halves(spark, store_path, FINANCIALS_SCHEMA, halves, base)
     write_halves(merge_filings(old, accepted, prefer_new), store_path)
     return halves
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from ledgerlake.operators.search import conform_metadata
 from ledgerlake.plans import sql_parts as Q
 from ledgerlake.schemas import METADATA_COLUMNS, METADATA_SCHEMA
 from ledgerlake.session import new_work_dir
+from ledgerlake.sources.documents import select_snapshot as newest_snapshot
+from ledgerlake.sources.snapshot import read_snapshot_zip
 from ledgerlake.sources.tables import halves_predicate, read_table
 
 log = logging.getLogger(__name__)
@@ -236,10 +239,10 @@ SCAN_FINANCIALS_SQL = "SELECT * FROM financials"
 # --- stores ---------------------------------------------------------------------
 
 
-def _metadata_store(spark: SparkSession, root: str, label: str, rows: DataFrame | None = None) -> str:
+def _metadata_store(spark: SparkSession, label: str, rows: DataFrame, year: int, half: str) -> str:
+    """A fresh store with the given metadata of one half, the only one that the job changes."""
     path = ST.store_paths(new_work_dir(spark, label))["company_meta"]
-    ST.init_store(rows if rows is not None else _meta(spark, root), path)
-    return path
+    return ST.init_store(rows.filter(halves_predicate([(year, half)])), path)
 
 
 def read_metadata_store(spark: SparkSession, path: str) -> DataFrame:
@@ -252,7 +255,7 @@ def upsert_metadata(spark: SparkSession, root: str, year: int = 2025, half: str
     meta = _meta(spark, root)
     in_half = halves_predicate([(year, half)])
     is_new = in_half & (F.col("last_updated") > F.lit(cut).cast("timestamp"))
-    path = _metadata_store(spark, root, "upsert-metadata", meta.filter(~is_new))
+    path = _metadata_store(spark, "upsert-metadata", meta.filter(~is_new), year, half)
     ST.upsert_metadata(spark, path, meta.filter(is_new))
     return read_metadata_store(spark, path).filter(in_half)
 
@@ -266,6 +269,17 @@ def union_batches(spark: SparkSession, root: str, stamp=DEFAULT_STAMP) -> DataFr
     return _meta(spark, root).unionByName(snap, allowMissingColumns=True).select(*METADATA_COLUMNS)
 
 
+def stored_register(snapshot: DataFrame, stamp) -> DataFrame | None:
+    """The register snapshot as metadata rows, stored once; None when its files can't be read."""
+    try:
+        return ST.staged(E.project_snapshot(snapshot, stamp), "register")
+    except Py4JJavaError as failure:
+        if "FAILED_READ_FILE" not in str(failure.java_exception):
+            raise
+        log.warning("snapshot tier skipped: %s", failure.java_exception)
+        return None
+
+
 def backfill(
     spark: SparkSession, tables_root: str, store_path: str, year: int, half: str, stamp,
     snapshot: DataFrame | None = None,
@@ -279,8 +293,8 @@ def backfill(
     """
     fin = _fin(spark, tables_root)
     meta = read_metadata_store(spark, store_path)
-    missing = E.missing_ids(fin, meta, year, half, "canonical")
-    crosswalk = E.id_crosswalk(fin, [(year, half)])
+    missing = ST.staged(E.missing_ids(fin, meta, year, half, "canonical"), "missing")
+    crosswalk = ST.staged(E.id_crosswalk(fin, [(year, half)]), "crosswalk")
     profiles = read_table(spark, tables_root, "profile_responses")
     searches = read_table(spark, tables_root, "search_responses")
 
@@ -291,22 +305,15 @@ def backfill(
         rows = overlaid.join(crosswalk, overlaid["company_number"] == crosswalk["canonical"])
         return E.metadata_rows(rows, stamp, year, half, F.col("original")).withColumn("_tier", F.lit(2))
 
-    def write(rows: DataFrame) -> DataFrame:
-        path = new_work_dir(spark, "backfill-added")
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    staged = None
-    if snapshot is not None:
-        try:
-            tier1 = E.match_snapshot(E.project_snapshot(snapshot, stamp), missing, crosswalk, year, half)
-            still = missing.join(tier1.select(F.col("canonical").alias("id")), "id", "left_anti")
-            first = E.metadata_rows(tier1, stamp, year, half, F.col("companies_house_registered_number"))
-            staged = write(first.withColumn("_tier", F.lit(1)).unionByName(profile_tier(still)))
-        except Exception as exc:
-            log.warning("snapshot tier skipped: %s", exc)
-    if staged is None:
-        staged = write(profile_tier(missing))
+    register = stored_register(snapshot, stamp) if snapshot is not None else None
+    if register is None:
+        rows = profile_tier(missing)
+    else:
+        matched = E.match_snapshot(register, missing, crosswalk, year, half)
+        still = missing.join(matched.select(F.col("canonical").alias("id")), "id", "left_anti")
+        first = E.metadata_rows(matched, stamp, year, half, F.col("companies_house_registered_number"))
+        rows = first.withColumn("_tier", F.lit(1)).unionByName(profile_tier(still))
+    staged = ST.staged(rows, "backfill-added")
     log.info(
         "snapshot tier matched %d of %d missing companies; profiles filled %d",
         staged.filter(F.col("_tier") == 1).count(),
@@ -321,10 +328,19 @@ def backfill(
 def backfill_metadata(spark: SparkSession, root: str, year: int = DEFAULT_HALF[0], half: str = DEFAULT_HALF[1],
                       stamp=DEFAULT_STAMP) -> DataFrame:
     """Rows a tiered backfill adds to the half, in a store that starts as the given metadata."""
-    path = _metadata_store(spark, root, "backfill")
+    path = _metadata_store(spark, "backfill", _meta(spark, root), year, half)
     return backfill(spark, root, path, year, half, stamp, read_table(spark, root, "register_snapshot"))
 
 
+def backfill_from_archive(
+    spark: SparkSession, tables_root: str, listing: DataFrame, store_path: str, year: int, half: str, today: dt.date, stamp
+) -> DataFrame:
+    """Backfill the half from the newest landed snapshot ZIP in ``listing`` (``name``, ``path``), then from profiles."""
+    found = newest_snapshot(listing, today).first()
+    snapshot = read_snapshot_zip(spark, found["path"]) if found else None
+    return backfill(spark, tables_root, store_path, year, half, stamp, snapshot)
+
+
 def profile_fill(
     spark: SparkSession,
     tables_root: str,
@@ -333,7 +349,6 @@ def profile_fill(
     half: str,
     stamp,
     commit_every: int = 300,
-    max_batches: int | None = None,
 ) -> int:
     """Profile-only fill of the half's missing digits keys, committed in batches.
 
@@ -342,7 +357,6 @@ def profile_fill(
     half. The IDs were missing, so appending cannot collide with a stored
     key. A rerun recomputes the missing IDs from the store, so committed IDs
     are never written twice and uncommitted ones are picked up.
-    ``max_batches`` ends the run early (a run budget); the next run resumes.
     Returns the number of rows written.
     """
     fin = _fin(spark, tables_root)
@@ -367,11 +381,8 @@ def profile_fill(
     batched.sortWithinPartitions("_batch").write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     sizes = {r["_batch"]: r["count"] for r in staged.groupBy("_batch").count().collect()}
-    batches = sorted(sizes)
-    if max_batches is not None:
-        batches = batches[:max_batches]
     written = 0
-    for b in batches:
+    for b in sorted(sizes):
         part = staged.filter(F.col("_batch") == b).drop("_batch", "position", "id")
         ST.append_new_keys(store_path, part)
         written += sizes[b]
@@ -381,7 +392,7 @@ def profile_fill(
 def resumable_profile_fill(spark: SparkSession, root: str, year: int = DEFAULT_HALF[0], half: str = DEFAULT_HALF[1],
                            stamp=DEFAULT_STAMP) -> DataFrame:
     """Rows a batched profile fill adds to the half, in a store that starts as the given metadata."""
-    path = _metadata_store(spark, root, "profile-fill")
+    path = _metadata_store(spark, "profile-fill", _meta(spark, root), year, half)
     profile_fill(spark, root, path, year, half, stamp)
     added = read_metadata_store(spark, path).filter(
         halves_predicate([(year, half)]) & (F.col("last_updated") == F.lit(stamp).cast("timestamp"))
@@ -401,7 +412,7 @@ def sync(
     year, half = half_for(as_of)
     ledger = ledger if ledger is not None else read_table(spark, tables_root, "sync_ledger")
     ids = E.sync_candidates(_fin(spark, tables_root), ledger, recent_halves(as_of))
-    looked = E.lookup_profiles(ids.select("id"), read_table(spark, tables_root, "profile_responses"))
+    looked = ST.staged(E.lookup_profiles(ids.select("id"), read_table(spark, tables_root, "profile_responses")), "looked-up")
     officers = E.collect_officers(read_table(spark, tables_root, "officer_responses")).withColumnRenamed(
         "company_number", "lookup_number"
     )
@@ -429,7 +440,7 @@ def sync(
 
 def sync_new_companies(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, stamp=DEFAULT_STAMP) -> DataFrame:
     """Metadata rows a daily sync adds, in a store that starts as the given metadata."""
-    path = _metadata_store(spark, root, "sync")
+    path = _metadata_store(spark, "sync", _meta(spark, root), *half_for(as_of))
     ledger_path = ST.store_paths(new_work_dir(spark, "sync-ledger"))["ledger"]
     read_table(spark, root, "sync_ledger").write.parquet(ledger_path)
     return sync(spark, root, path, ledger_path, as_of, stamp, ledger=spark.read.parquet(ledger_path))

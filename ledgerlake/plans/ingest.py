@@ -11,7 +11,7 @@ inputs leaves the store unchanged.
 from __future__ import annotations
 
 import datetime as dt
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def filings_from_documents(docs: DataFrame, fallback: F.Column | None = None) ->
 
 
 def ingest_daily(
-    spark: SparkSession, tables_root: str, store_path: str, rejects_path: str, run_date: dt.date | str
+    spark: SparkSession, tables_root: str, store_path: str, rejects_path: str, run_date: dt.date | str,
+    base: DataFrame | None = None,
 ) -> str | None:
     """Ingest the newest daily archive listed within four days before ``run_date``.
 
@@ -52,28 +53,35 @@ def ingest_daily(
     name = chosen[0]["name"]
     docs = archive_documents(read_table(spark, tables_root, "ixbrl_docs"), name)
     rows = filings_from_documents(docs, F.lit(d))
-    ST.upsert_financials(spark, store_path, rows, rejects_path)
+    ST.upsert_financials(spark, store_path, rows, rejects_path, base=base)
     return name
 
 
-def ingest_month(
-    spark: SparkSession, tables_root: str, store_path: str, rejects_path: str, year: int, month: int
-) -> str | None:
-    """Ingest one month: its monthly archive, else that month's part of a year bundle."""
-    chosen = D.select_monthly_archive(read_table(spark, tables_root, "archive_files"), year, month).collect()
-    if not chosen:
-        return None
-    row = chosen[0]
+def ingest_months(
+    spark: SparkSession, tables_root: str, store_path: str, rejects_path: str, months: list[tuple[int, int]],
+    base: DataFrame | None = None,
+) -> list[str]:
+    """Ingest several (year, month) pairs in one merge, which writes every touched half once.
+
+    A month comes from its monthly archive, else from its part of a year
+    bundle. Returns the archives used; months without one change nothing.
+    """
+    listing = read_table(spark, tables_root, "archive_files")
     docs = read_table(spark, tables_root, "ixbrl_docs")
-    if row["is_bundle"]:
-        picked = D.select_bundle_month(docs, year, month).select(
-            "seq", "archive", "member", "run_code", "landed_at", "content"
-        )
-    else:
-        picked = archive_documents(docs, row["name"])
-    rows = filings_from_documents(picked, F.lit(dt.date(year, month, 15)))
-    ST.upsert_financials(spark, store_path, rows, rejects_path)
-    return row["name"]
+    names, batches = [], []
+    for year, month in months:
+        for archive in D.select_monthly_archive(listing, year, month).collect():
+            if archive["is_bundle"]:
+                picked = D.select_bundle_month(docs, year, month).select(
+                    "seq", "archive", "member", "run_code", "landed_at", "content"
+                )
+            else:
+                picked = archive_documents(docs, archive["name"])
+            names.append(archive["name"])
+            batches.append(filings_from_documents(picked, F.lit(dt.date(year, month, 15))))
+    if batches:
+        ST.upsert_financials(spark, store_path, reduce(DataFrame.unionByName, batches), rejects_path, base=base)
+    return names
 
 
 def rebuild_filings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,29 +116,31 @@ def reingest_all(spark: SparkSession, tables_root: str, store_path: str, rejects
     return store_path
 
 
-def _store_from_tables(spark: SparkSession, tables_root: str, label: str) -> dict[str, str]:
-    """A fresh store folder initialised with the given financials table."""
-    paths = ST.store_paths(new_work_dir(spark, label))
-    ST.init_store(read_table(spark, tables_root, "financials"), paths["financials"])
-    return paths
-
-
 def read_financials_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FINANCIALS_SCHEMA).parquet(path).select(*FINANCIALS_COLUMNS)
 
 
+def changed_financials(spark: SparkSession, base: DataFrame, store_path: str) -> DataFrame:
+    """The financials table with the halves that a job has rewritten in its store."""
+    if not ST.path_exists(spark, store_path):
+        return base
+    return ST.replace_halves(base, read_financials_store(spark, store_path))
+
+
 def ingest_daily_archive(spark: SparkSession, tables_root: str, run_date: str = "2025-06-09") -> DataFrame:
-    """Daily ingest into a store that starts as the given financials table; returns the store."""
-    paths = _store_from_tables(spark, tables_root, "ingest-daily")
-    ingest_daily(spark, tables_root, paths["financials"], paths["rejects"], run_date)
-    return read_financials_store(spark, paths["financials"])
+    """The financials table after the daily ingest; only halves that it touches are written."""
+    base = read_table(spark, tables_root, "financials")
+    paths = ST.store_paths(new_work_dir(spark, "ingest-daily"))
+    ingest_daily(spark, tables_root, paths["financials"], paths["rejects"], run_date, base)
+    return changed_financials(spark, base, paths["financials"])
 
 
 def ingest_month_bulk(spark: SparkSession, tables_root: str, year: int = 2009, month: int = 3) -> DataFrame:
-    """Bulk ingest of one month into a store that starts as the given financials table."""
-    paths = _store_from_tables(spark, tables_root, "ingest-month")
-    ingest_month(spark, tables_root, paths["financials"], paths["rejects"], year, month)
-    return read_financials_store(spark, paths["financials"])
+    """The financials table after the bulk ingest of one month; only halves that it touches are written."""
+    base = read_table(spark, tables_root, "financials")
+    paths = ST.store_paths(new_work_dir(spark, "ingest-month"))
+    ingest_months(spark, tables_root, paths["financials"], paths["rejects"], [(year, month)], base)
+    return changed_financials(spark, base, paths["financials"])
 
 
 def reingest_all_archives(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -150,10 +160,10 @@ def upsert_financials(spark: SparkSession, tables_root: str, cut_seq: int | None
     if cut_seq is None:
         top = fin.agg(F.max("seq")).first()[0] or 0
         cut_seq = int(top * 9 // 10)
+    base = fin.filter(F.col("seq") <= cut_seq)
     paths = ST.store_paths(new_work_dir(spark, "upsert-financials"))
-    ST.init_store(fin.filter(F.col("seq") <= cut_seq), paths["financials"])
-    ST.upsert_financials(spark, paths["financials"], fin.filter(F.col("seq") > cut_seq), paths["rejects"])
-    return read_financials_store(spark, paths["financials"])
+    ST.upsert_financials(spark, paths["financials"], fin.filter(F.col("seq") > cut_seq), paths["rejects"], base=base)
+    return changed_financials(spark, base, paths["financials"])
 
 
 def route_half(spark: SparkSession, tables_root: str, fallback: str = "2025-09-30") -> DataFrame:
@@ -177,10 +187,6 @@ def dedupe_keep_last(spark: SparkSession, tables_root: str) -> DataFrame:
     return ST.dedupe_keep_last(read_table(spark, tables_root, "financials"))
 
 
-def rejects_folder(store_path: str) -> str:
-    return os.path.join(os.path.dirname(store_path), "financials_rejects")
-
-
 _STRIP = Q.strip
 
 ROUTE_HALF_SQL = (

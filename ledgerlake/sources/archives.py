@@ -2,26 +2,29 @@
 
 A ZIP cannot be split, but its central directory can be read cheaply. So:
 
-1. one small task per archive lists its members (names, positions, sizes)
-   from the central directory, without reading member bytes;
+1. one small task per archive lists its members (names and positions) from
+   the central directory, without reading member bytes;
 2. the member list is spread over many tasks (``repartition``);
-3. each task opens its archives by path and reads only its members;
-   members that are ZIPs themselves are opened in memory and their members
-   emitted as ``outer.zip::inner.html`` (up to ``max_depth`` levels). A
-   corrupt inner ZIP is skipped, as is any member above ``max_member_bytes``.
+3. each task opens its archives by path and reads only its members, one
+   document at a time. Members that are ZIPs themselves are read as streams,
+   however large or deeply nested, and their members come out as
+   ``outer.zip::inner.html``. A member too damaged to be read is left out
+   with a warning; all others of its archive stay.
 
 Archives are opened by path, so the landing folder must be mounted where
 executors run (a shared file system). Rows carry a ``seq`` in arrival order:
 archives by modification time then path, members by position, nested
 members in archive order (archive rank * 2^44 + member position * 2^20 +
 index within the member), so numbering needs no shuffle of document bytes.
+It is unique within one listing.
 """
 
 from __future__ import annotations
 
-import io
+import logging
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,68 +35,63 @@ from ledgerlake.schemas import MONTH_NAMES
 from ledgerlake.session import ship_by_value
 from ledgerlake.sources.documents import DAILY_NAME, first_segment
 
-MEMBER_SCHEMA = "archive string, path string, member string, member_pos int, size long"
-DOCUMENT_SCHEMA = "archive string, path string, member string, member_pos int, inner_index int, content binary"
+MEMBER_SCHEMA = "archive string, path string, landed_at timestamp, rank long, member string, member_pos long"
+DOCUMENT_SCHEMA = "archive string, landed_at timestamp, member string, seq long, content binary"
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError)
+CHUNK_BYTES = 16 << 20
+
+log = logging.getLogger(__name__)
 
 
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for name, path in zip(batch["name"], batch["path"]):
-            with zipfile.ZipFile(path) as z:
-                for pos, info in enumerate(z.infolist()):
-                    if not info.is_dir():
-                        rows.append((name, path, info.filename, pos, info.file_size))
-        yield pd.DataFrame(rows, columns=["archive", "path", "member", "member_pos", "size"])
+        for archive in batch.itertuples(index=False):
+            with zipfile.ZipFile(archive.path) as z:
+                members = [(i.filename, pos) for pos, i in enumerate(z.infolist()) if not i.is_dir()]
+            found = pd.DataFrame(members, columns=["member", "member_pos"])
+            yield found.assign(**archive._asdict())[["archive", "path", "landed_at", "rank", "member", "member_pos"]]
 
 
-def _expand(data: bytes, prefix: str, depth: int, max_depth: int, limit: int) -> list[tuple[str, bytes]]:
-    """Members of an in-memory ZIP in order as (name, bytes); nested ZIPs expanded."""
-    out: list[tuple[str, bytes]] = []
+def _documents(archive: zipfile.ZipFile, member: zipfile.ZipInfo, name: str) -> Iterator[tuple[str, bytes]]:
+    """The member as (name, bytes), or all documents inside when it is a ZIP."""
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as z:
-            for info in z.infolist():
-                if info.is_dir() or info.file_size > limit:
-                    continue
-                name = f"{prefix}::{info.filename}"
-                body = z.read(info)
-                if info.filename.lower().endswith(".zip") and depth < max_depth:
-                    out += _expand(body, name, depth + 1, max_depth, limit)
-                else:
-                    out.append((name, body))
-    except zipfile.BadZipFile:
-        return []
-    return out
-
-
-def _reader(max_depth: int, limit: int):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path, group in batch.groupby("path", sort=False):
-                with zipfile.ZipFile(path) as z:
-                    for r in group.itertuples(index=False):
-                        if r.size > limit:
-                            continue
-                        body = z.read(r.member)
-                        if r.member.lower().endswith(".zip") and max_depth > 0:
-                            expanded = _expand(body, r.member, 1, max_depth, limit)
-                            for i, (name, b) in enumerate(expanded):
-                                rows.append((r.archive, path, name, r.member_pos, i, b))
-                        else:
-                            rows.append((r.archive, path, r.member, r.member_pos, 0, body))
-            yield pd.DataFrame(rows, columns=["archive", "path", "member", "member_pos", "inner_index", "content"])
-
-    return read
+        if not member.filename.lower().endswith(".zip"):
+            yield name, archive.read(member)
+            return
+        with archive.open(member) as stream, zipfile.ZipFile(stream) as inner:
+            for info in inner.infolist():
+                if not info.is_dir():
+                    yield from _documents(inner, info, f"{name}::{info.filename}")
+    except DAMAGE as damage:
+        log.warning("left out %s: %s", name, damage)
+
+
+def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive", "landed_at", "member", "seq", "content"]
+    rows, held = [], 0
+    for batch in batches:
+        for path, members in batch.groupby("path", sort=False):
+            with zipfile.ZipFile(path) as z:
+                infos = z.infolist()
+                for m in members.itertuples(index=False):
+                    first = m.rank * (1 << 44) + m.member_pos * (1 << 20)
+                    for i, (name, content) in enumerate(_documents(z, infos[m.member_pos], m.member)):
+                        rows.append((m.archive, m.landed_at, name, first + i, content))
+                        held += len(content)
+                        if held >= CHUNK_BYTES:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, held = [], 0
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def list_members(listing: DataFrame) -> DataFrame:
-    """Members of each listed archive (``name``, ``path``), from central directories only."""
+    """Members of each listed archive, from central directories only, with the archive's arrival rank."""
     ship_by_value(sys.modules[__name__])
-    archives = listing.select("name", "path")
-    return archives.repartition(max(1, archives.sparkSession.sparkContext.defaultParallelism)).mapInPandas(
-        _list_members, MEMBER_SCHEMA
-    )
+    # One row per archive file: the listing is small, so ranking it in one window is cheap.
+    rank = F.row_number().over(Window.orderBy("modified_at", "path")).cast("long")
+    archives = listing.select(F.col("name").alias("archive"), "path", F.col("modified_at").alias("landed_at"), rank.alias("rank"))
+    tasks = max(1, listing.sparkSession.sparkContext.defaultParallelism)
+    return archives.repartition(tasks).mapInPandas(_list_members, MEMBER_SCHEMA)
 
 
 def run_code_for(archive: F.Column, member: F.Column) -> F.Column:
@@ -111,8 +109,6 @@ def read_archive_documents(
     listing: DataFrame,
     landed_at: F.Column | None = None,
     seq_base: int = 0,
-    max_depth: int = 3,
-    max_member_bytes: int = 256 << 20,
     member_filter: F.Column | None = None,
 ) -> DataFrame:
     """Document rows (seq, archive, member, run_code, landed_at, content) of listed archives.
@@ -121,30 +117,15 @@ def read_archive_documents(
     ``member_filter`` (on ``member``) drops unwanted top-level members before
     any bytes are read; nested members are all kept and can be filtered after.
     """
-    ship_by_value(sys.modules[__name__])
-    spark = listing.sparkSession
     members = list_members(listing)
     if member_filter is not None:
         members = members.filter(member_filter | F.lower(F.col("member")).endswith(".zip"))
-    spread = members.repartition(max(1, spark.sparkContext.defaultParallelism * 4))
-    docs = spread.mapInPandas(_reader(max_depth, max_member_bytes), DOCUMENT_SCHEMA)
-    # One row per archive file: the listing is small, so ranking it in one window is cheap.
-    ranks = listing.select(
-        "path", "modified_at", F.row_number().over(Window.orderBy("modified_at", "path")).alias("_rank")
-    )
-    keyed = docs.join(F.broadcast(ranks), "path")
-    seq = (
-        F.lit(seq_base)
-        + F.col("_rank").cast("long") * F.lit(1 << 44)
-        + F.col("member_pos").cast("long") * F.lit(1 << 20)
-        + F.col("inner_index").cast("long")
-    )
-    landed = landed_at if landed_at is not None else F.col("modified_at")
-    return keyed.select(
-        seq.alias("seq"),
-        F.col("archive"),
-        F.col("member"),
+    tasks = max(1, listing.sparkSession.sparkContext.defaultParallelism * 4)
+    return members.repartition(tasks).mapInPandas(_read_members, DOCUMENT_SCHEMA).select(
+        (F.lit(seq_base) + F.col("seq")).alias("seq"),
+        "archive",
+        "member",
         run_code_for(F.col("archive"), F.col("member")).alias("run_code"),
-        landed.cast("timestamp").alias("landed_at"),
-        F.col("content"),
+        (landed_at if landed_at is not None else F.col("landed_at")).cast("timestamp").alias("landed_at"),
+        "content",
     )

@@ -1,56 +1,46 @@
 """The monthly register snapshot: a ZIP holding one large CSV, all columns text.
 
-A ZIP cannot be split, so one task unpacks the first CSV member straight
-into the shared staging folder (streamed, never held in memory); Spark
-then reads that CSV in parallel splits (records are one line each, so the
-file stays splittable). The ZIP is opened by path, so the landing folder
-must be mounted where executors run. The job fails when the archive holds
-no CSV, rather than loading an empty register.
+A ZIP cannot be split, so one task unpacks the first CSV member and Spark
+stores its lines in the shared work folder, a few at a time; Spark then reads
+that CSV in parallel splits (records are one line each, so the file stays
+splittable). The ZIP is opened by path, so the landing folder must be mounted
+where executors run. The job fails when the archive holds no CSV, rather than
+loading an empty register.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
+import io
 import sys
-import uuid
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.session import new_work_dir, ship_by_value
 
+LINES_AT_ONCE = 50_000
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _table_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for zip_path, target in zip(batch["zip_path"], batch["target"]):
-            with zipfile.ZipFile(zip_path) as z:
-                members = [m for m in z.infolist() if m.filename.lower().endswith(".csv") and not m.is_dir()]
-                if not members:
-                    raise ValueError(f"no CSV table in {zip_path}")
-                os.makedirs(target, exist_ok=True)
-                dest = os.path.join(target, "snapshot.csv")
-                # A retried or speculative attempt writes its own file; the rename is atomic.
-                partial = os.path.join(target, f".snapshot-{uuid.uuid4().hex}.csv")
-                with z.open(members[0]) as src, open(partial, "wb") as dst:
-                    shutil.copyfileobj(src, dst, 1 << 20)
-                os.replace(partial, dest)
-            out.append(dest)
-        yield pd.DataFrame({"csv_path": out})
+        for path in batch["path"]:
+            with zipfile.ZipFile(path) as z:
+                tables = [name for name in z.namelist() if name.lower().endswith(".csv")]
+                if not tables:
+                    raise ValueError(f"no CSV table in {path}")
+                lines = io.TextIOWrapper(z.open(tables[0]), encoding="utf-8-sig", errors="replace")
+                while some := list(islice(lines, LINES_AT_ONCE)):
+                    yield pd.DataFrame({"value": [line.rstrip("\n") for line in some]})
 
 
 def read_snapshot_zip(spark: SparkSession, zip_path: str) -> DataFrame:
     """The first CSV table of a landed snapshot ZIP, every column as text."""
     ship_by_value(sys.modules[__name__])
-    target = new_work_dir(spark, "snapshot-csv")
-    req = spark.createDataFrame([(zip_path, target)], "zip_path string, target string")
-    staged = req.mapInPandas(_unpack, "csv_path string").collect()[0]["csv_path"]
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(staged)
-    )
+    folder = new_work_dir(spark, "snapshot-csv")
+    archive = spark.range(1).coalesce(1).select(F.lit(zip_path).alias("path"))
+    archive.mapInPandas(_table_lines, "value string").write.text(folder)
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(folder)

@@ -22,8 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators import facts as X
 from ledgerlake.operators import store as ST
+from ledgerlake.plans.ingest import changed_financials
 from ledgerlake.schemas import IXBRL_DOCS_SCHEMA
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.documents import is_ingestible
+from ledgerlake.sources.tables import read_table, table_path
 
 
 def source_pattern(path: str) -> str:
@@ -47,12 +50,12 @@ def document_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     )
 
 
-def batch_writer(store_path: str, rejects_path: str):
-    """The ``foreachBatch`` function merging one micro-batch into the store."""
+def batch_writer(store_path: str, rejects_path: str, base: DataFrame | None = None):
+    """The ``foreachBatch`` function merging one micro-batch into the store (of changes to ``base``, if given)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = X.build_filings(X.parse_documents(batch))
-        ST.upsert_financials(batch.sparkSession, store_path, rows, rejects_path, prefer_new=False)
+        ST.upsert_financials(batch.sparkSession, store_path, rows, rejects_path, prefer_new=False, base=base)
 
     return apply
 
@@ -65,11 +68,12 @@ def start_filings_stream(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    base: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the ingest query; with ``available_now`` it stops once caught up."""
     writer = (
         document_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(batch_writer(store_path, rejects_path))
+        .writeStream.foreachBatch(batch_writer(store_path, rejects_path, base))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -77,14 +81,16 @@ def start_filings_stream(
 
 
 def ingest_filings_stream(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Stream every landed document into a store that starts as the given financials table."""
-    from ledgerlake.plans.ingest import _store_from_tables, read_financials_store
-    from ledgerlake.session import new_work_dir
-
-    paths = _store_from_tables(spark, tables_root, "ingest-stream")
-    checkpoint = new_work_dir(spark, "ingest-stream-progress")
+    """The financials table after streaming in every landed document; only touched halves are written."""
+    base = read_table(spark, tables_root, "financials")
+    paths = ST.store_paths(new_work_dir(spark, "ingest-stream"))
     query = start_filings_stream(
-        spark, f"{tables_root.rstrip('/')}/ixbrl_docs.parquet", paths["financials"], paths["rejects"], checkpoint
+        spark,
+        table_path(tables_root, "ixbrl_docs"),
+        paths["financials"],
+        paths["rejects"],
+        new_work_dir(spark, "ingest-stream-progress"),
+        base=base,
     )
     query.awaitTermination()
-    return read_financials_store(spark, paths["financials"])
+    return changed_financials(spark, base, paths["financials"])

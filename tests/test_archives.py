@@ -89,3 +89,36 @@ def test_zip_archive_ingest_round_trip(spark, scratch_dir):
         ("01234567", 1500.0, "2024-05-01")
     ]
     assert [r["reason"] for r in spark.read.parquet(paths["rejects"]).collect()] == ["missing_id"]
+
+
+def test_damaged_deep_and_repeated_members(spark, scratch_dir):
+    deep = b"<html>deep</html>"
+    for level in range(6):
+        deep = _zip_bytes([(f"level{level}.zip" if level else "deep.html", deep)])
+    inner = bytearray(_zip_bytes([("good.html", b"<html>good</html>"), ("bad.html", b"<html>damaged</html>"), ("last.html", b"<html>last</html>")]))
+    at = inner.index(b"damaged")
+    inner[at : at + 7] = b"DAMAGED"  # deliberately corrupted: the checksum no longer fits
+    path = os.path.join(scratch_dir, "a.zip")
+    with open(path, "wb") as f:
+        f.write(_zip_bytes([("deep.zip", deep), ("inner.zip", bytes(inner)), ("same.html", b"1"), ("same.html", b"2")]))
+    listing = spark.createDataFrame([("a.zip", path, dt.datetime(2024, 5, 1))], "name string, path string, modified_at timestamp")
+    rows = read_archive_documents(listing).orderBy("seq").collect()
+    assert [bytes(r["content"]) for r in rows] == [
+        b"<html>deep</html>", b"<html>good</html>", b"<html>last</html>", b"1", b"2"
+    ]
+    assert len({r["seq"] for r in rows}) == 5
+
+
+def test_rejects_of_two_days_are_kept(spark, scratch_dir):
+    from ledgerlake.operators import store as ST
+    from ledgerlake.plans import ingest
+
+    paths = ST.store_paths(os.path.join(scratch_dir, "store"))
+    for day in (1, 2, 2):
+        name = f"Accounts_Bulk_Data-2024-05-0{day}.zip"
+        path = os.path.join(scratch_dir, name)
+        with open(path, "wb") as f:
+            f.write(_zip_bytes([("a.html", b"<html>no facts</html>")]))
+        listing = spark.createDataFrame([(name, path, dt.datetime(2024, 5, day))], "name string, path string, modified_at timestamp")
+        ingest.ingest_zip_archives(spark, listing, paths["financials"], paths["rejects"])
+    assert sorted(r["run_code"] for r in spark.read.parquet(paths["rejects"]).collect()) == ["2024-05-01", "2024-05-02"]

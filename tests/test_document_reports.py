@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from ledgerlake.operators.ixbrl import scan_facts
 from ledgerlake.plans import document_reports as D
+from ledgerlake.functions.amounts import value_kind
 from ledgerlake.schemas import concept_map
 
 
@@ -81,17 +82,6 @@ def test_archive_load_summary_brute_force(spark, sf01):
     assert got == exp
 
 
-def _kind(text):
-    s = text.replace(",", "").replace(" ", "")
-    if not s:
-        return "text"
-    try:
-        float(s)
-        return "numeric"
-    except ValueError:
-        return "text"
-
-
 def test_concept_profile_brute_force(spark, sf01):
     _, by_seq = _docs(sf01)
     occ = []
@@ -109,9 +99,9 @@ def test_concept_profile_brute_force(spark, sf01):
         first.setdefault(o[2], o)
     order = sorted(first, key=lambda c: (first[c][0], first[c][1]))
     want = {
-        c: (count[c], _kind(first[c][3]), first[c][3][:120].replace("\n", " "), order.index(c) + 1) for c in first
+        c: (count[c], first[c][3][:120].replace("\n", " "), order.index(c) + 1) for c in first
     }
-    got = {r["concept"]: (r["count"], r["kind"], r["sample"], r["first_seen"]) for r in D.concept_profile(spark, sf01).collect()}
+    got = {r["concept"]: (r["count"], r["sample"], r["first_seen"]) for r in D.concept_profile(spark, sf01).collect()}
     assert got == want
 
 
@@ -148,3 +138,12 @@ def test_concept_profile_sample_uses_first_documents(spark, sf01):
     count, order = _profile_brute(by_seq, seqs)
     got = {r["concept"]: (r["count"], r["first_seen"]) for r in D.concept_profile_sample(spark, sf01, archive, 2).collect()}
     assert got == {c: (count[c], order.index(c) + 1) for c in order}
+
+
+def test_kinds_of_profiled_values(spark):
+    kinds = {
+        "1,234": "numeric", "1 234.5": "numeric", "-7e3": "numeric", "1_000": "numeric", "nan": "numeric",
+        "": "text", "(5)": "text", "12 March 2024": "text", "1__0": "text", "0x10": "text", "-": "text",
+    }
+    rows = spark.createDataFrame([(value,) for value in kinds], "value string")
+    assert {r["value"]: r["kind"] for r in rows.select("value", value_kind("value").alias("kind")).collect()} == kinds

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import enrich as E
@@ -127,13 +128,22 @@ def test_backfill_second_run_adds_nothing(spark, sf01, scratch_dir):
     assert second.count() == 0
 
 
-def test_resumable_fill_after_stop_equals_one_run(spark, sf01, scratch_dir):
+def test_resumable_fill_after_stop_equals_one_run(spark, sf01, scratch_dir, monkeypatch):
     one = os.path.join(scratch_dir, "one")
     two = os.path.join(scratch_dir, "two")
     for p in (one, two):
         ST.init_store(read_table(spark, sf01, "company_meta"), p)
     J.profile_fill(spark, sf01, one, 2024, "H1", J.DEFAULT_STAMP, commit_every=20)
-    J.profile_fill(spark, sf01, two, 2024, "H1", J.DEFAULT_STAMP, commit_every=20, max_batches=1)
+    append = ST.append_new_keys
+
+    def append_then_stop(path, rows):
+        append(path, rows)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ST, "append_new_keys", append_then_stop)
+    with pytest.raises(KeyboardInterrupt):
+        J.profile_fill(spark, sf01, two, 2024, "H1", J.DEFAULT_STAMP, commit_every=20)
+    monkeypatch.undo()
     J.profile_fill(spark, sf01, two, 2024, "H1", J.DEFAULT_STAMP, commit_every=20)
 
     def added(p):
@@ -155,8 +165,6 @@ def test_snapshot_zip_round_trip(spark, scratch_dir):
     import csv
     import zipfile
 
-    import pytest
-
     from ledgerlake.sources.snapshot import read_snapshot_zip
 
     # Made-up register rows, with a quoted comma and an empty SIC column.
@@ -201,3 +209,13 @@ def test_backfill_skips_unreadable_snapshot(spark, sf01, scratch_dir):
     profile_only = J.backfill(spark, sf01, plain_store, 2024, "H1", J.DEFAULT_STAMP, None).collect()
     assert added
     assert sorted(map(str, added)) == sorted(map(str, profile_only))
+
+
+def test_backfill_fails_with_its_profile_tier(spark, sf01, scratch_dir, monkeypatch):
+    store = os.path.join(scratch_dir, "meta")
+    ST.init_store(read_table(spark, sf01, "company_meta"), store)
+    broken = F.raise_error(F.lit("lost")).cast("string")
+    overlay = E.overlay_search
+    monkeypatch.setattr(E, "overlay_search", lambda *a: overlay(*a).withColumn("company_status", broken))
+    with pytest.raises(Exception, match="lost"):
+        J.backfill(spark, sf01, store, 2024, "H1", J.DEFAULT_STAMP, read_table(spark, sf01, "register_snapshot")).collect()

@@ -158,3 +158,11 @@ def test_concept_profile_counts_and_first_seen(spark):
     assert prof["bus:Other"]["sample"] == "a b  c"
     assert prof["core:Debtors"]["kind"] == "numeric"
     assert prof["core:CashBankOnHand"]["kind"] == "text"
+
+
+def test_marked_sections():
+    page = (
+        b"<html><![foo[ x ]]><ix:nonNumeric name='a:B'>one <![CDATA[ & two ]]></ix:nonNumeric>"
+        b"<ix:nonFraction name='a:C'>3</ix:nonFraction></html>"
+    )
+    assert [(f[3], f[5]) for f in scan_facts(page)] == [("a:B", "one& two"), ("a:C", "3")]

@@ -14,6 +14,7 @@ from ledgerlake.operators import store as ST
 from ledgerlake.plans import enrich_jobs as J
 from ledgerlake.plans import ingest
 from ledgerlake.plans.search_reports import search_rows_as_text, write_search_csv
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import read_table
 
 
@@ -45,7 +46,7 @@ def test_bundle_month_ingest_is_idempotent(spark, sf01, scratch_dir):
     paths = ST.store_paths(scratch_dir)
     ST.init_store(read_table(spark, sf01, "financials"), paths["financials"])
     before = ingest.read_financials_store(spark, paths["financials"]).count()
-    name = ingest.ingest_month(spark, sf01, paths["financials"], paths["rejects"], 2009, 3)
+    [name] = ingest.ingest_months(spark, sf01, paths["financials"], paths["rejects"], [(2009, 3)])
     assert name == "Accounts_Monthly_Data-JanuaryToDecember2009.zip"
     store = ingest.read_financials_store(spark, paths["financials"])
     added = store.filter(F.col("zip_url").startswith(name + "::Accounts_Bulk_Data-2009-03-")).collect()
@@ -53,7 +54,7 @@ def test_bundle_month_ingest_is_idempotent(spark, sf01, scratch_dir):
     assert added or rejected
     assert all(r["run_code"].startswith("2009-03-") for r in added)
     once = sorted(tuple(map(str, r)) for r in store.collect())
-    ingest.ingest_month(spark, sf01, paths["financials"], paths["rejects"], 2009, 3)
+    ingest.ingest_months(spark, sf01, paths["financials"], paths["rejects"], [(2009, 3)])
     assert sorted(tuple(map(str, r)) for r in ingest.read_financials_store(spark, paths["financials"]).collect()) == once
     assert len(once) >= before - 1
 
@@ -91,3 +92,28 @@ def test_daily_sync_records_every_candidate(spark, sf01, scratch_dir):
     again = E.sync_candidates(read_table(spark, sf01, "financials"), spark.read.parquet(ledger), J.recent_halves(J.DEFAULT_AS_OF))
     remaining = {r["id"] for r in again.collect()}
     assert remaining == {r["company_id"] for r in new if r["outcome"] == "error"}
+
+
+def test_untouched_halves_are_not_written(spark, sf01):
+    base = read_table(spark, sf01, "financials")
+    paths = ST.store_paths(new_work_dir(spark, "touched-halves"))
+    batch = base.filter("year = 2024 AND half = 'H1'").limit(5).withColumn("run_code", F.lit("again"))
+    halves = ST.upsert_financials(spark, paths["financials"], batch, paths["rejects"], base=base)
+    stored = ingest.read_financials_store(spark, paths["financials"])
+    assert halves == [(2024, "H1")] == ST.touched_halves(stored)
+    after = ingest.changed_financials(spark, base, paths["financials"])
+    assert after.filter("run_code = 'again'").count() > 0
+    other = "NOT (year = 2024 AND half = 'H1')"
+    assert after.filter(other).exceptAll(base.filter(other)).isEmpty()
+    assert after.filter(other).count() == base.filter(other).count()
+
+
+def test_several_months_at_once_equal_single_runs(spark, sf01):
+    months = [(2009, 3), (2024, 7)]
+    once, singly = (ST.store_paths(new_work_dir(spark, "months")) for _ in range(2))
+    names = ingest.ingest_months(spark, sf01, once["financials"], once["rejects"], months)
+    for month in months:
+        ingest.ingest_months(spark, sf01, singly["financials"], singly["rejects"], [month])
+    a, b = (ingest.read_financials_store(spark, p["financials"]) for p in (once, singly))
+    assert len(names) == 2 and a.count() == b.count() > 0
+    assert a.exceptAll(b).isEmpty()
