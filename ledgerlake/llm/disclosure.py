@@ -72,7 +72,7 @@ def find_entities(text: str | None) -> list[tuple[str, int, int]]:
     if not _DIGIT.search(text):
         return found
     if "." in text:
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and _passes_luhn(digits):
