@@ -3,7 +3,7 @@
 ``dormant_filers``: per half-year, active companies whose latest filing
 carries no amounts at all.
 
-``figures_change``: per company, its two latest filings and how current
+``figures_change``: per company, the filings of its two latest dates and how current
 assets, net current assets and shareholder funds moved between them.
 
 ``filing_lateness``: per company (digits key), how many of its stored filings
@@ -80,23 +80,20 @@ FILING_LATENESS_SQL = (
 
 
 def figures_change(spark: SparkSession, root: str) -> DataFrame:
-    """Per company: its two latest filings (as latest_filing orders them) and the change in key figures.
+    """Per company: the filings of its two latest dates and the change in key figures.
 
-    Top-2 per company uses ``dense_rank`` with a filter, which Spark runs as
-    a partial group limit before the shuffle, so a company with a large
-    share of the filings reaches the exchange as a few rows per partition.
-    Repeated copies of one filing (equal seq) share a rank and collapse.
+    Of several filings for one date, such as an amendment and its original,
+    the last to arrive counts, so a period is never compared with itself.
+    They are reduced to one before companies' rows come together.
     """
     keyed = keyed_filings(read_table(spark, root, "financials"))
-    fdate = filing_date(keyed)
-    w = Window.partitionBy("key").orderBy(fdate.desc_nulls_last(), F.col("seq").desc())
     figures = ["current_assets", "net_current_assets_liabilities", "shareholder_funds"]
-    top = keyed.select(
-        "key", "seq", fdate.alias("filing_date"), *figures, F.dense_rank().over(w).alias("_rank")
-    ).filter(F.col("_rank") <= 2)
-    row = F.struct("seq", "filing_date", *figures)
+    dated = keyed.select("key", "seq", filing_date(keyed).alias("filing_date"), *figures)
+    last = dated.groupBy("key", "filing_date").agg(F.max(F.struct("seq", "filing_date", *figures)).alias("row"))
+    w = Window.partitionBy("key").orderBy(F.col("filing_date").desc_nulls_last())
+    top = last.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= 2)
     per = top.groupBy("key").agg(
-        F.max(F.when(F.col("_rank") == 1, row)).alias("l"), F.max(F.when(F.col("_rank") == 2, row)).alias("p")
+        F.max(F.when(F.col("_rank") == 1, F.col("row"))).alias("l"), F.max(F.when(F.col("_rank") == 2, F.col("row"))).alias("p")
     )
     out = [
         F.col("key").alias("company_id"),
@@ -113,8 +110,8 @@ def figures_change(spark: SparkSession, root: str) -> DataFrame:
 
 FIGURES_CHANGE_SQL = (
     "WITH " + Q.keyed_financials_cte() + ", "
-    "r AS (SELECT DISTINCT key, seq, _fdate, current_assets, net_current_assets_liabilities, shareholder_funds, "
-    "dense_rank() OVER (PARTITION BY key ORDER BY _fdate DESC NULLS LAST, seq DESC) AS dr FROM fk) "
+    "d AS (SELECT *, row_number() OVER (PARTITION BY key, _fdate ORDER BY seq DESC) AS arrival FROM fk), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY _fdate DESC NULLS LAST) AS dr FROM d WHERE arrival = 1) "
     "SELECT l.key AS company_id, l.seq AS latest_seq, p.seq AS previous_seq, l._fdate AS latest_date, "
     "p._fdate AS previous_date, "
     + ", ".join(
