@@ -45,6 +45,29 @@ def test_near_copies_form_groups(texts):
     assert near_copies.group_near_copies(texts.limit(0)).count() == 0
 
 
+def test_a_large_region_hides_no_link(spark, monkeypatch):
+    """A document whose only partner stands among many that are nearly as alike finds it."""
+    common = [f"w{i}" for i in range(200)]
+
+    def changed(own: str, places: range) -> str:
+        return " ".join(f"{own}{i}" if i in places else word for i, word in enumerate(common))
+
+    # Each of the many has 24 words of its own, spread out, so no two of them reach the limit.
+    rows = [(i, changed(f"x{i}n", range(i % 8, 192, 8))) for i in range(200)]
+    rows += [(1000 + i, rows[i * 9][1] + " " + " ".join(f"z{i}n{k}" for k in range(36))) for i in range(20)]
+    for name, limit in (("NEIGHBOURS", 1), ("BEST", 0), ("BEST_IN_DENSE", 0)):  # the first, narrow comparison finds nothing
+        monkeypatch.setattr(near_copies, name, limit)
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    sets = {i: {*zip(words := text.split(), words[1:])} for i, text in rows}
+    least = {i: i for i in sets}
+    for i in sets:
+        for j in sets:
+            if i < j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                least[j] = least[i]
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()}
+    assert found == least and found[1001] == 9
+
+
 def test_passages_are_found_word_by_word(spark, texts):
     quoted = " ".join(LONG.split()[20:35])
     items = spark.createDataFrame([(1, quoted.upper()), (2, None), (3, "one"), (4, "not there")], "item_id long, text string")
