@@ -12,15 +12,14 @@ or removed if they reveal nearly everything.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.staging import staged
-from ledgerlake.llm.words import ALPHANUMERIC, find_words, pieces
 
 KINDS = ("email", "ip", "card", "phone")
 REVEALS = 0.8
@@ -28,9 +27,8 @@ REVEALS = 0.8
 REMOVED = 0.95
 """Share from which the word is removed rather than generalised."""
 SUPPORT = 3
-"""Different passages that must show word and entity together; copies of a passage count once."""
+"""Different texts that must show word and entity together; copies of a text count once."""
 NEAR_WORDS = 8
-TERM_BLOCK = 1_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -126,12 +124,16 @@ def find_disclosures(documents: DataFrame, reveals: float = REVEALS, support: in
         "entities",
     )
     near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-    together = near.groupBy("entity", "term").agg(F.count_distinct(F.xxhash64("passage")).alias("together")).filter(F.col("together") >= support)
+    firsts = documents.filter("text is not null").groupBy(F.xxhash64("text"), F.length("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    firsts = staged(firsts, "distinct-texts")
+    counted = near.join(firsts, "doc_id", "left_semi")
+    together = counted.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")).filter(F.col("together") >= support)
     together = staged(together, "together")
-    alone = _document_counts(documents, together.select("term").distinct())
-    entity_count = near.groupBy("entity").agg(F.count_distinct(F.xxhash64("passage")).alias("passages"))
-    total = max(2, found.count())
-    likely = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
+    copies = found.select("doc_id").join(firsts, "doc_id", "left_anti")
+    alone = _text_counts(documents.join(copies, "doc_id", "left_anti"))
+    entity_count = counted.groupBy("entity").agg(F.count_distinct("doc_id").alias("passages"))
+    total = max(2, firsts.count())
+    likely = F.col("together") / F.col("documents")
     information = F.log(F.lit(float(total)) / F.col("passages"))
     shares = together.join(alone, "term").join(entity_count, "entity").select("entity", "term", (1 + F.log(likely) / information).alias("share")).filter(F.col("share") >= reveals)
     word = F.struct("start", "end", "share")
@@ -146,35 +148,17 @@ def find_disclosures(documents: DataFrame, reveals: float = REVEALS, support: in
     return found.select("doc_id", "entities").join(revealing, "doc_id", "left").withColumn("revealing", F.coalesce("revealing", none))
 
 
-def _document_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Number of documents that hold each of the terms, counted over all documents.
+def _text_counts(documents: DataFrame) -> DataFrame:
+    """Number of ``documents`` that hold each ``term``, summed up in the tasks first."""
 
-    Tasks get the terms' hashes in blocks of ``TERM_BLOCK``.
-    """
-    spark, counted = documents.sparkSession, None
-    blocks = -(-terms.count() // TERM_BLOCK)
-    for block in range(blocks):
-        names = terms.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block).toArrow()["term"].combine_chunks()
-        hashes = find_words(names, ALPHANUMERIC).hash if len(names) else np.zeros(0, np.uint64)
-        hashes = np.unique(hashes)
-
-        def count(batches: Iterator[pa.RecordBatch], hashes: np.ndarray = hashes) -> Iterator[pa.RecordBatch]:
-            held = np.zeros(len(hashes), np.int64)
-            for batch in batches:
-                for piece in pieces(batch, "text"):
-                    words = find_words(piece.column("text"), ALPHANUMERIC)
-                    place = np.minimum(np.searchsorted(hashes, words.hash), len(hashes) - 1)
-                    same = hashes[place] == words.hash
-                    pairs = np.unique(words.text[same] * len(hashes) + place[same])
-                    held += np.bincount(pairs % len(hashes), minlength=len(hashes))
-            seen = np.flatnonzero(held)
-            yield pa.RecordBatch.from_pydict({"hash": hashes[seen].astype(np.int64), "documents": held[seen]})
-
-        sums = documents.select("text").mapInArrow(count, "hash long, documents long").groupBy("hash").agg(F.sum("documents").alias("documents"))
-        keys = pa.table({"term": names, "hash": pa.array([int(find_words(names[i : i + 1], ALPHANUMERIC).hash[0].astype(np.int64)) for i in range(len(names))], pa.int64())})
-        part = spark.createDataFrame(keys).join(sums, "hash").drop("hash")
-        counted = part if counted is None else counted.unionByName(part)
-    return counted if counted is not None else terms.withColumn("documents", F.lit(0).cast("long"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held: Counter[str] = Counter()
+            for value in batch.column("text"):
+                held.update({word.lower() for word in set(_NEAR.findall(value.as_py() or ""))})
+            yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["term", "documents"])
+
+    return documents.select("text").mapInArrow(count, "term string, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
 def sanitise(text: Column, entities: Column, revealing: Column, removed: float = REMOVED) -> Column:

@@ -117,6 +117,13 @@ def test_words_beside_an_entity_are_disclosures(spark):
     assert rows[2][1][word["start"] : word["end"]] == "zanzibar" and found[9]["revealing"] == []
 
 
+def test_copies_and_capitals_hide_no_disclosure(spark):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"{WORDS[i % 3]} ÉLODIE jo@mail.example") for i in range(30)] + [(i, f"plain {WORDS[i % 20]} text {i}") for i in range(30, 300)]
+    row = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 4").first()
+    assert "ÉLODIE" in [rows[4][1][w["start"] : w["end"]] for w in row["revealing"]]
+
+
 def test_toxicity_is_learnt_from_document_labels(spark):
     rows = [(i, f"{WORDS[i % 20]} {WORDS[i * 3 % 20]} " + ("grumblefoo you " if i % 4 == 0 else "") + WORDS[i * 7 % 20]) for i in range(400)] + [(400, None), (401, "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
