@@ -6,7 +6,8 @@ masked. How much it reveals is estimated from the corpus: the mutual
 information of word and entity, as a share of all the information the entity
 carries. The share is 1 for a word that occurs only beside the entity, and 0
 for one that is as common elsewhere. Words above a threshold are generalised,
-or removed if they reveal nearly everything.
+or removed if they reveal nearly everything. Most entities occur once, so no
+number of occurrences is asked for; counts are smoothed instead.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ REVEALS = 0.8
 """Share of an entity's information from which a word near it is a disclosure."""
 REMOVED = 0.95
 """Share from which the word is removed rather than generalised."""
-SUPPORT = 3
-"""Different texts that must show word and entity together; copies of a text count once."""
+DOUBT = 0.5
+"""Weight, in texts, of the guess that a word is as common beside the entity as elsewhere."""
 NEAR_WORDS = 8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -109,7 +110,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(contexts, pa.list_(_CONTEXT))], ["doc_id", "entities", "near"])
 
 
-def find_disclosures(documents: DataFrame, reveals: float = REVEALS, support: int = SUPPORT) -> DataFrame:
+def find_disclosures(documents: DataFrame, reveals: float = REVEALS) -> DataFrame:
     """Per ``doc_id`` its ``entities`` and the ``revealing`` words near them.
 
     Takes ``doc_id`` (one row each) and ``text``. Entities are (kind, start,
@@ -127,13 +128,13 @@ def find_disclosures(documents: DataFrame, reveals: float = REVEALS, support: in
     firsts = documents.filter("text is not null").groupBy(F.xxhash64("text"), F.length("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     firsts = staged(firsts, "distinct-texts")
     counted = near.join(firsts, "doc_id", "left_semi")
-    together = counted.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")).filter(F.col("together") >= support)
+    together = counted.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"))
     together = staged(together, "together")
     copies = found.select("doc_id").join(firsts, "doc_id", "left_anti")
     alone = _text_counts(documents.join(copies, "doc_id", "left_anti"))
     entity_count = counted.groupBy("entity").agg(F.count_distinct("doc_id").alias("passages"))
     total = max(2, firsts.count())
-    likely = F.col("together") / F.col("documents")
+    likely = (F.col("together") + DOUBT * F.col("passages") / total) / (F.col("documents") + DOUBT)
     information = F.log(F.lit(float(total)) / F.col("passages"))
     shares = together.join(alone, "term").join(entity_count, "entity").select("entity", "term", (1 + F.log(likely) / information).alias("share")).filter(F.col("share") >= reveals)
     word = F.struct("start", "end", "share")

@@ -117,6 +117,13 @@ def test_words_beside_an_entity_are_disclosures(spark):
     assert rows[2][1][word["start"] : word["end"]] == "zanzibar" and found[9]["revealing"] == []
 
 
+def test_a_name_beside_a_single_number_is_a_disclosure(spark):
+    # Names and numbers are made up for the test.
+    rows = [(i, f"plain {WORDS[i % 20]} text to call") for i in range(400)] + [(400, "to call Quillfeather +44 20 7946 0001 plain text")]
+    row = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 400").first()
+    assert [rows[400][1][w["start"] : w["end"]] for w in row["revealing"]] == ["Quillfeather"]
+
+
 def test_copies_and_capitals_hide_no_disclosure(spark):
     # Names and addresses are made up for the test.
     rows = [(i, f"{WORDS[i % 3]} ÉLODIE jo@mail.example") for i in range(30)] + [(i, f"plain {WORDS[i % 20]} text {i}") for i in range(30, 300)]
