@@ -187,7 +187,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
     and every score is low.
     """
     chosen = labels.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow().combine_chunks()
+    shown = (F.col("toxic") == 1) | (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)  # all toxic documents and a fifth of the others settle the field's seven weights
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", shown.alias("shown")).toArrow().combine_chunks()
     texts = pa.concat_arrays(sample["text"].chunks) if sample["text"].num_chunks else pa.array([], pa.string())
     toxic = sample["toxic"].to_numpy().astype(float)
     features, weights = fit_features(texts, toxic)
@@ -196,9 +197,9 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
     for piece in pieces(batch, "text", _FIT_BYTES):
         words = find_words(piece.column("text"), ALPHANUMERIC)
         weighed.append((word_weights(words, features, weights), piece.column("row").to_numpy()[words.text]))
-    shown = weighed[: max(1, len(weighed) // 5)]  # a fifth of the sample settles the field's seven weights
-    weight, document = (np.concatenate([np.zeros(0), *column]) for column in zip(*shown, strict=True)) if shown else (np.zeros(0), np.zeros(0))
-    document = document.astype(np.int64)
+    in_field = sample["shown"].to_numpy(zero_copy_only=False).astype(bool)
+    weight = np.concatenate([np.zeros(0), *(weight[in_field[document]] for weight, document in weighed)])
+    document = np.concatenate([np.zeros(0, np.int64), *(document[in_field[document]] for _, document in weighed)])
     heaviest = np.zeros(len(texts))
     np.maximum.at(heaviest, document, weight)
     usual = np.median(heaviest[(toxic == 1) & (heaviest > 0)]) if (heaviest[toxic == 1] > 0).any() else np.inf

@@ -139,6 +139,15 @@ def test_toxicity_is_learnt_from_document_labels(spark):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) and scores[400] == scores[401] < 0.5
 
 
+def test_toxic_examples_may_stand_last(spark):
+    filler = " ".join(WORDS * 100)
+    rows = [(i, f"{filler} {i} " + ("grumblefoo you " if i >= 360 else "") + WORDS[i * 7 % 20]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, int(i >= 360)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_documents(documents, toxicity.fit(documents, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i >= 360) for i in scores)
+
+
 def test_longest_url_rule_decides(spark):
     rules = [url_rules.Rule("allow", "com", "/"), url_rules.Rule("block", "example.com", "/en/")]
     urls = ["http://a.Example.com/en/1", "http://example.com/fr", "http://example.com", "x", None, "http://notexample.com/en/1"]
