@@ -40,16 +40,18 @@ BLOCKS = {
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+WRAPPER_LOSS = 25.0
 START = {"article": 25.0, "main": 20.0, "section": 3.0, "div": 3.0, "body": -5.0, "html": -50.0, "ul": -5.0, "ol": -5.0, "li": -5.0}
 
 
 class Element:
     """An element of the page; ``parts`` holds texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "aside", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "aside", "doubtful", "score", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool) -> None:
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.doubtful = False
         self.parts: list[str | Element] = []
         self.score = START.get(tag, 0.0)
         self.chars = self.linked = 0
@@ -83,15 +85,48 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             end = re.compile(f"</{re.escape(tag)}[^>]*>?", re.I).search(html, place)
             place = end.end() if end else size
             continue
-        element = Element(tag, here, here.aside or tag in ASIDE or bool(attributes) and _is_aside(attributes, tag))
+        named = bool(attributes) and _is_aside(attributes, tag)
+        element = Element(tag, here, tag in ASIDE or named)
+        element.doubtful = (tag == "form" or named and tag not in ASIDE) and not _HIDDEN.search(attributes)
         here.parts.append(element)
         elements.append(element)
         if tag not in VOID and not attributes.endswith("/"):
             is_open[tag] += 1
             here = element
+    _settle_asides(elements)
     return root, elements
 
 
+def _settle_asides(elements: list[Element]) -> None:
+    """Mark what stands inside asides, but let no name or form around the article make it one.
+
+    Such a wrapper holds the page's main element or first article or, where
+    there is neither, most of the text in paragraphs. It only loses points.
+    """
+    if any(e.doubtful for e in elements):
+        sure = set()
+        for e in elements:
+            if e.aside and not e.doubtful or e.parent in sure:
+                sure.add(e)
+        shown = [e for e in elements if e not in sure]
+        inner = next((e for tag in ("main", "article") for e in shown if e.tag == tag), None)
+        if inner is None:
+            held = Counter()
+            for e in reversed(shown):
+                held[e] += sum(len(part) for part in e.parts if isinstance(part, str)) if e.tag == "p" else 0
+                held[e.parent] += held[e]
+            wrappers = [e for e in shown if e.doubtful and 2 * held[e] > held[elements[0]]]
+        else:
+            wrappers = []
+            while (inner := inner.parent) is not None:
+                wrappers += [inner] if inner.doubtful else []
+        for e in wrappers:
+            e.aside = False
+            e.score -= WRAPPER_LOSS
+    for e in elements[1:]:
+        e.aside = e.aside or e.parent.aside
+
+
 def _close(here: Element, tags: set[str], limits: set[str], is_open: Counter) -> Element:
     """Leave the nearest open element of ``tags``, unless one of ``limits`` comes first."""
     element = here

@@ -26,6 +26,12 @@ def test_main_text_keeps_the_article_only():
     assert [extract_main_text(x) for x in (None, "", "<script>a</p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_a_wrapper_named_like_an_aside_keeps_its_article():
+    inner = "<div class='sidebar'><p>Aside</div><article><p>One, two<p>Three</article>"
+    for wrapper in ("div class='layout has-sidebar'", "form action='/'"):
+        assert extract_main_text(f"<body><{wrapper}>{inner}</{wrapper.split()[0]}><footer>F</footer>") == "One, two\nThree"
+
+
 def test_equal_texts_have_equal_fingerprints(texts):
     marks = winnowing.fingerprint(F.col("text"))
     rows = {r[0]: r[1:] for r in texts.select("doc_id", marks, winnowing.digest(marks)).collect()}
