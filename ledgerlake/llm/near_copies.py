@@ -15,7 +15,7 @@ size of its region. Links and components stay distributed throughout.
 
 A pair at the limit of 0.8 shares the beginning of an order with a chance of
 0.41, and misses all 24 orders in 3 of a million cases; more alike pairs are
-missed less.
+missed less. The estimate from the signature rejects another 3 of a million.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ BEST = 8
 """Likeliest of them that are confirmed on the full sets."""
 BEST_IN_DENSE = 2
 """The same where more than ``NEIGHBOURS`` documents share a beginning: every order there offers other neighbours."""
-SLACK = 0.14
-"""Over three standard errors of a similarity estimated from the signature."""
+SLACK = 0.2
+"""Five standard errors of a similarity estimated from the signature."""
 
 BLOCK = 512
 """Documents of a region in one block where whole regions are compared."""

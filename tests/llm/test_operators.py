@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from math import comb
 
 import pytest
 
@@ -74,6 +75,11 @@ def test_a_large_region_hides_no_link(spark, monkeypatch):
     assert found == least and found[1001] == 9
 
 
+def test_the_estimate_rejects_few_true_pairs():
+    hashes, limit = near_copies.ORDERS * near_copies.DEPTH, 0.8 - near_copies.SLACK
+    assert sum(comb(hashes, k) * 0.8**k * 0.2 ** (hashes - k) for k in range(hashes) if k / hashes < limit) < 1e-5
+
+
 def test_passages_are_found_word_by_word(spark, texts):
     quoted = " ".join(LONG.split()[20:35])
     items = spark.createDataFrame([(1, quoted.upper()), (2, None), (3, "one"), (4, "not there")], "item_id long, text string")
