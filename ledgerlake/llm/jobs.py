@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_pairs, disclosure, main_text, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
+from ledgerlake.llm import byte_pairs, disclosure, main_text, near_copies, phrase_index, repeated_lines, shared_passages, source_terms, toxicity, url_rules, warc, winnowing
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import table_path
 
@@ -135,3 +135,14 @@ def document_tokens(spark: SparkSession, tables: str, ranks: str | None = None)
         F.sha2(byte_pairs.token_bytes(F.col("tokens"), len(table)), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("tokens"), table), 256).alias("decoded_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms by which each stands out."""
+    return source_terms.audit_sources(_read(spark, tables, "documents"))
+
+
+def unshared_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Digest of every document without the passages of 35 words that stand anywhere else."""
+    kept = shared_passages.remove_shared(_read(spark, tables, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")
