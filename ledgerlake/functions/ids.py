@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import col_or_name, strip_ws
+from ledgerlake.functions.text import WHITE_SPACE_CLASS, col_or_name, strip_ws
 
 
 def digits_key(c: Column | str) -> Column:
@@ -59,6 +59,11 @@ def canonical_of_padded(c: Column | str) -> Column:
     return canonical_number(padded_number(c))
 
 
+def register_number(*cols: Column | str) -> Column:
+    """Canonical number of the first column that gives one, white space inside it ignored."""
+    return F.coalesce(*[canonical_of_padded(F.regexp_replace(col_or_name(c), WHITE_SPACE_CLASS, "")) for c in cols])
+
+
 def raw_id(c: Column | str) -> Column:
     """Trimmed text with empty values dropped."""
     return F.nullif(strip_ws(col_or_name(c)), F.lit(""))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.dates import day_first_date
-from ledgerlake.functions.ids import canonical_number, canonical_of_padded, id_form, padded_number
+from ledgerlake.functions.ids import canonical_of_padded, id_form, padded_number
 from ledgerlake.functions.sic import pack_sic
 from ledgerlake.functions.text import blank_to_null, strip_ws
 from ledgerlake.schemas import ADDED_METADATA_COLUMNS, STRING_ARRAY
@@ -284,12 +284,15 @@ def latest_search(search_responses: DataFrame) -> DataFrame:
 
 
 def first_matching_hit(search_responses: DataFrame) -> DataFrame:
-    """Per looked-up number, the first hit of its latest search with the same canonical number."""
+    """Per looked-up number, the first hit of its latest search with the same canonical number.
+
+    Hits may have lost leading zeros, so both sides are padded first.
+    """
     latest = latest_search(search_responses)
     hits = latest.select(
         "company_number", F.posexplode(F.from_json(F.col("body"), SEARCH_BODY)["items"]).alias("pos", "hit")
     )
-    matching = hits.filter(canonical_number(F.col("hit.company_number")) == canonical_number(F.col("company_number")))
+    matching = hits.filter(canonical_of_padded(F.col("hit.company_number")) == canonical_of_padded(F.col("company_number")))
     return matching.groupBy("company_number").agg(F.min(F.struct("pos", "hit")).alias("m")).select(
         "company_number", F.col("m.hit").alias("hit")
     )

@@ -217,6 +217,8 @@ def dedupe_keep_last(fin: DataFrame, key: list[str] | None = None) -> DataFrame:
 def merge_metadata(old: DataFrame, new: DataFrame) -> DataFrame:
     """Old and new metadata rows of one half, one row per registered number.
 
+    The number is ``companies_house_registered_number``, or ``company_number`` in
+    rows of the writer that names it so; rows with neither form one group.
     New over old, then later ``last_updated``; the winner is taken whole, so
     a new row without officers erases old officers.
     """
@@ -233,7 +235,7 @@ def merge_metadata(old: DataFrame, new: DataFrame) -> DataFrame:
         )
     )
     return (
-        rows.groupBy("year", "half", F.col("companies_house_registered_number").alias("_k"))
+        rows.groupBy("year", "half", F.coalesce("companies_house_registered_number", "company_number").alias("_k"))
         .agg(best.alias("_b"))
         .select(*[F.col(f"_b.{c}").alias(c) for c in payload])
     )

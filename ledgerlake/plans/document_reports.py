@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import clean_amount as clean_amount_col
 from ledgerlake.functions.amounts import value_kind
 from ledgerlake.operators import facts as X
+from ledgerlake.operators import taxonomy
 from ledgerlake.schemas import concept_map
 from ledgerlake.sources import documents as D
 from ledgerlake.sources.tables import read_table
@@ -307,3 +308,8 @@ def archive_load_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("with_id", F.lit(0)).cast("long").alias("with_id"),
         "run_codes",
     )
+
+
+def taxonomy_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which accounts taxonomies the ingestible documents use, and how much of each the concept map covers."""
+    return taxonomy.coverage(ingestible_docs(spark, root), concept_map())

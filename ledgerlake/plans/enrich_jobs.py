@@ -552,7 +552,7 @@ OVERLAY_SEARCH_SQL = (
     f"items AS (SELECT company_number, from_json(json_extract(body, '$.items'), '{_HIT_TYPE}') AS items FROM s), "
     "hits AS (SELECT company_number, unnest(items) AS hit, generate_subscripts(items, 1) AS pos FROM items), "
     "m AS (SELECT company_number, arg_min(hit, pos) AS hit FROM hits WHERE "
-    + Q.canonical_number("hit.company_number") + " = " + Q.canonical_number("company_number")
+    + Q.canonical_of_padded("hit.company_number") + " = " + Q.canonical_of_padded("company_number")
     + " GROUP BY company_number), "
     "j AS (SELECT b.*, m.hit, m.hit IS NOT NULL AND coalesce(b.entity_current_legal_name, '') <> '' AS applied "
     "FROM base b LEFT JOIN m ON m.company_number = b.company_number) "
@@ -602,7 +602,7 @@ UPSERT_METADATA_SQL = (
     "WITH h AS (SELECT *, last_updated > TIMESTAMPTZ '2025-05-01 00:00:00+00' AS _new FROM company_meta "
     "WHERE year = 2025 AND half = 'H1') "
     "SELECT * EXCLUDE (_new, _rn) REPLACE (last_updated AT TIME ZONE 'UTC' AS last_updated) FROM (SELECT *, "
-    "row_number() OVER (PARTITION BY companies_house_registered_number "
+    "row_number() OVER (PARTITION BY coalesce(companies_house_registered_number, company_number) "
     "ORDER BY _new DESC, last_updated DESC NULLS LAST) AS _rn FROM h) WHERE _rn = 1"
 )
 
@@ -672,7 +672,7 @@ def _overlay_sql(base: str) -> str:
         f"'{_HIT_TYPE}') END AS items FROM s), "
         "hits AS (SELECT company_number, unnest(items) AS hit, generate_subscripts(items, 1) AS pos FROM items), "
         "m AS (SELECT company_number, arg_min(hit, pos) AS hit FROM hits WHERE "
-        + Q.canonical_number("hit.company_number") + " = " + Q.canonical_number("company_number")
+        + Q.canonical_of_padded("hit.company_number") + " = " + Q.canonical_of_padded("company_number")
         + " GROUP BY company_number), "
         f"j AS (SELECT b.*, m.hit, m.hit IS NOT NULL AND coalesce(b.entity_current_legal_name, '') <> '' AS applied "
         f"FROM {base} b LEFT JOIN m ON m.company_number = b.company_number), "

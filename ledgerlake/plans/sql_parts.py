@@ -159,6 +159,14 @@ def canonical_of_padded(x: str) -> str:
     return canonical_number(padded_number(x))
 
 
+def register_number(*columns: str) -> str:
+    return "coalesce(" + ", ".join(canonical_of_padded(f"regexp_replace({x}, '{WS}', '', 'g')") for x in columns) + ")"
+
+
+def filing_date() -> str:
+    return f"coalesce({iso_date('balance_sheet_date')}, {normalize_date('period_end')}, {iso_date('date')})"
+
+
 def blank_to_null(x: str) -> str:
     return f"nullif({strip(x)}, '')"
 

@@ -19,6 +19,8 @@ TABLES = [
     "officer_responses",
     "search_responses",
     "sync_ledger",
+    "company_charges",
+    "insolvency_events",
 ]
 
 

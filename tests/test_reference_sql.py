@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from ledgerlake.plans import document_reports, enrich_jobs, filing_reports, ingest, search_reports
+from ledgerlake.plans import company_reports, document_reports, enrich_jobs, filing_reports, ingest, search_reports
 
 PAIRS = [
     (search_reports, "active_manufacturers"),
@@ -65,6 +65,11 @@ PAIRS = [
     (filing_reports, "filing_lateness"),
     (filing_reports, "figures_change"),
     (filing_reports, "dormant_filers"),
+    (company_reports, "charges_and_insolvency"),
+    (company_reports, "accounts_panel"),
+    (company_reports, "recover_unnumbered_filings"),
+    (company_reports, "balance_sheet_checks"),
+    (company_reports, "overdue_accounts"),
 ]
 
 
