@@ -155,6 +155,20 @@ def upsert_rejects(
     write_halves(merged, path)
 
 
+def replace_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
+    """Add rejected rows; those that an archive had before are replaced when it is read again."""
+    halves = touched_halves(rejects)
+    if halves:
+        old = read_store(spark, path, _reject_schema()).filter(halves_predicate(halves))
+        kept = old.join(rejects.select("zip_url").distinct(), "zip_url", "left_anti").select(*REJECT_COLUMNS)
+        write_halves(kept.unionByName(conform(rejects, REJECT_COLUMNS, _reject_schema())), path)
+
+
+def last_seq(*tables: DataFrame) -> int:
+    """The largest ``seq`` in any of the tables, 0 if there is none."""
+    return max(table.agg(F.max("seq")).first()[0] or 0 for table in tables)
+
+
 def _reject_schema():
     return T.StructType([*FINANCIALS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
@@ -274,6 +288,7 @@ def store_paths(work_dir: str) -> dict[str, str]:
     return {
         "financials": os.path.join(work_dir, "financials"),
         "rejects": os.path.join(work_dir, "financials_rejects"),
+        "damaged": os.path.join(work_dir, "damaged_members"),
         "company_meta": os.path.join(work_dir, "company_meta"),
         "ledger": os.path.join(work_dir, "sync_ledger"),
     }

@@ -11,6 +11,7 @@ inputs leaves the store unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,20 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import facts as X
 from ledgerlake.operators import store as ST
+from ledgerlake.operators.enrich import position_in_order
 from ledgerlake.functions.dates import as_date
 from ledgerlake.plans import sql_parts as Q
 from ledgerlake.schemas import FINANCIALS_COLUMNS, FINANCIALS_SCHEMA
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import documents as D
+from ledgerlake.sources.archives import read_archives
 from ledgerlake.sources.tables import read_table
 
+LOGGED_ARCHIVES = 100
+"""Damaged archives that are named in the log; the table of damaged members has all."""
+
+log = logging.getLogger(__name__)
+
 
 def archive_documents(docs: DataFrame, archive: str) -> DataFrame:
     """Ingestible document rows of one archive."""
@@ -64,13 +72,19 @@ def ingest_months(
     """Ingest several (year, month) pairs in one merge, which writes every touched half once.
 
     A month comes from its monthly archive, else from its part of a year
-    bundle. Returns the archives used; months without one change nothing.
+    bundle. Rows without a date of their own are routed by the 15th of the first
+    month listed. Returns the archives used; months without one are logged and
+    change nothing, and a month listed twice counts once.
     """
     listing = read_table(spark, tables_root, "archive_files")
     docs = read_table(spark, tables_root, "ixbrl_docs")
     names, batches = [], []
-    for year, month in months:
-        for archive in D.select_monthly_archive(listing, year, month).collect():
+    fallback = F.lit(dt.date(*months[0], 15)) if months else None
+    for year, month in dict.fromkeys(months):
+        archives = D.select_monthly_archive(listing, year, month).collect()
+        if not archives:
+            log.warning("no archive for %d-%02d", year, month)
+        for archive in archives:
             if archive["is_bundle"]:
                 picked = D.select_bundle_month(docs, year, month).select(
                     "seq", "archive", "member", "run_code", "landed_at", "content"
@@ -78,7 +92,7 @@ def ingest_months(
             else:
                 picked = archive_documents(docs, archive["name"])
             names.append(archive["name"])
-            batches.append(filings_from_documents(picked, F.lit(dt.date(year, month, 15))))
+            batches.append(filings_from_documents(picked, fallback))
     if batches:
         ST.upsert_financials(spark, store_path, reduce(DataFrame.unionByName, batches), rejects_path, base=base)
     return names
@@ -143,6 +157,14 @@ def ingest_month_bulk(spark: SparkSession, tables_root: str, year: int = 2009, m
     return changed_financials(spark, base, paths["financials"])
 
 
+def ingest_bulk_months(spark: SparkSession, tables_root: str, year: int = 2024, months: tuple[int, ...] = (9, 10, 11)) -> DataFrame:
+    """The financials table after the bulk ingest of several months at once."""
+    base = read_table(spark, tables_root, "financials")
+    paths = ST.store_paths(new_work_dir(spark, "ingest-months"))
+    ingest_months(spark, tables_root, paths["financials"], paths["rejects"], [(year, month) for month in months], base)
+    return changed_financials(spark, base, paths["financials"])
+
+
 def reingest_all_archives(spark: SparkSession, tables_root: str) -> DataFrame:
     """The financials store rebuilt from scratch out of every landed archive."""
     paths = ST.store_paths(new_work_dir(spark, "reingest"))
@@ -227,17 +249,30 @@ def ingest_zip_archives(
     store_path: str,
     rejects_path: str,
     fallback: dt.date | str | None = None,
-    seq_base: int = 0,
+    base: DataFrame | None = None,
+    damaged_path: str | None = None,
 ) -> list[tuple[int, str]]:
     """Ingest landed ZIP archives (``name``, ``path``, ``modified_at``) into the store.
 
-    Only ingestible members (and inner ZIPs) are read. The routing fallback
-    is ``fallback`` when given, else each archive's landing time. Returns
-    the halves written.
+    Only ingestible members (and inner ZIPs) are read. Rows are numbered on from
+    the largest ``seq`` that the store, the rejects or ``base`` hold, in the
+    order of archive name and member path. The routing fallback is ``fallback``
+    when given, else each archive's landing time. Archives and members that
+    can't be read stop nothing; they are logged, and with ``damaged_path`` added
+    to the table there (``archive``, ``member``, ``problem``). Returns the halves
+    written.
     """
-    from ledgerlake.sources.archives import read_archive_documents
-
-    docs = read_archive_documents(listing, seq_base=seq_base, member_filter=D.is_ingestible(F.col("member")))
-    docs = docs.filter(D.is_ingestible(F.col("member")))
+    found = read_archives(listing, D.is_ingestible(F.col("member"))).filter(F.col("problem").isNotNull() | D.is_ingestible(F.col("member")))
     fb = F.lit(as_date(fallback)) if fallback is not None else None
-    return ST.upsert_financials(spark, store_path, filings_from_documents(docs, fb), rejects_path)
+    rows = ST.staged(X.build_filings(X.parse_documents(found), fb, extra=["archive", "member", "problem"]), "zip-filings")
+    damaged = rows.filter("problem is not null").select("archive", "member", "problem")
+    for row in damaged.groupBy("archive").agg(F.count(F.lit(1)).alias("members"), F.first("problem").alias("problem")).orderBy("archive").limit(LOGGED_ARCHIVES).collect():
+        log.warning("%s: %d members can't be read, such as: %s", row["archive"], row["members"], row["problem"])
+    if damaged_path is not None:
+        damaged.write.mode("append").parquet(damaged_path)
+    held = [ST.read_store(spark, path, FINANCIALS_SCHEMA) for path in (store_path, rejects_path)]
+    last = ST.last_seq(*held, *([] if base is None else [base]))
+    ordered = position_in_order(rows.filter("problem is null").withColumn("place", F.struct("archive", "member", "seq")), "place")
+    filings = ST.staged(ordered.withColumn("seq", F.col("position") + last).select(*FINANCIALS_COLUMNS), "zip-numbered")
+    ST.replace_rejects(spark, rejects_path, ST.split_rejects(filings)[1])
+    return ST.upsert_financials(spark, store_path, filings, base=base)

@@ -122,3 +122,37 @@ def test_rejects_of_two_days_are_kept(spark, scratch_dir):
         listing = spark.createDataFrame([(name, path, dt.datetime(2024, 5, day))], "name string, path string, modified_at timestamp")
         ingest.ingest_zip_archives(spark, listing, paths["financials"], paths["rejects"])
     assert sorted(r["run_code"] for r in spark.read.parquet(paths["rejects"]).collect()) == ["2024-05-01", "2024-05-02"]
+
+
+def test_damaged_archives_stop_nothing_and_numbers_go_on(spark, scratch_dir):
+    from ledgerlake.operators import store as ST
+    from ledgerlake.plans import ingest
+
+    def document(number: int) -> bytes:
+        return f"<html><ix:nonNumeric name='bus:UKCompaniesHouseRegisteredNumber'>0000000{number}</ix:nonNumeric></html>".encode()
+
+    # deliberately corrupted or locked archives
+    locked = bytearray(_zip_bytes([("secret.html", b"<html/>")]))
+    locked[6] |= 1
+    locked[locked.index(b"PK\x01\x02") + 8] |= 1
+    contents = {
+        "b.zip": _zip_bytes([("z.html", document(1)), ("a.html", document(2)), ("locked.zip", bytes(locked)), ("no.html", b"<html/>")]),
+        "a.zip": _zip_bytes([("x.zip", _zip_bytes([("y.html", document(3))]))]),
+        "broken.zip": b"PK not a zip",
+    }
+    for name, data in contents.items():
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(data)
+    listing = spark.createDataFrame([(n, os.path.join(scratch_dir, n), dt.datetime(2024, 5, 1)) for n in contents], "name string, path string, modified_at timestamp")
+    paths = ST.store_paths(os.path.join(scratch_dir, "store"))
+    seen = set()
+    for run in (1, 2):
+        ingest.ingest_zip_archives(spark, listing, paths["financials"], paths["rejects"], damaged_path=paths["damaged"])
+        rows = ingest.read_financials_store(spark, paths["financials"]).orderBy("seq").collect()
+        rejects = spark.read.parquet(paths["rejects"]).collect()
+        assert [r["companies_house_registered_number"][-1] for r in rows] == ["3", "2", "1"] and len(rejects) == 1
+        numbers = {r["seq"] for r in [*rows, *rejects]}
+        assert len(numbers) == 4 and min(numbers) > max(seen, default=0)
+        seen |= numbers
+        damaged = spark.read.parquet(paths["damaged"]).collect()
+        assert sorted((r["archive"], r["member"]) for r in damaged) == sorted([("b.zip", "locked.zip::secret.html"), ("broken.zip", None)] * run, key=str)

@@ -167,11 +167,11 @@ def test_snapshot_zip_round_trip(spark, scratch_dir):
 
     from ledgerlake.sources.snapshot import read_snapshot_zip
 
-    # Made-up register rows, with a quoted comma and an empty SIC column.
+    # Made-up register rows, with a quoted comma, a line break and an empty SIC column.
     rows = [
         ["CompanyName", " CompanyNumber", "RegAddress.PostTown", "RegAddress.PostCode", "CompanyCategory",
          "CompanyStatus", "IncorporationDate", "SICCode.SicText_1", "SICCode.SicText_2"],
-        ["ACME, LTD", "00000001", "TOWN", "AB1 2CD", "Private Limited Company", "Active", "13/04/1986",
+        ["ACME, LTD", "00000001", 'TOWN "UPON"\r\nHILL', "AB1 2CD", "Private Limited Company", "Active", "13/04/1986",
          "62020 - Computer consultancy work", ""],
     ]
     csv_path = os.path.join(scratch_dir, "BasicCompanyData.csv")
@@ -184,13 +184,17 @@ def test_snapshot_zip_round_trip(spark, scratch_dir):
     got = E.project_snapshot(snap, T0).first()
     assert got["companies_house_registered_number"] == "00000001"
     assert got["entity_current_legal_name"] == "ACME, LTD"
+    assert got["registered_office_post_town"] == 'TOWN "UPON"\r\nHILL' and snap.count() == 1
     assert got["incorporation_date"] == "1986-04-13"
     assert got["sic_codes"] == ["62020 - Computer consultancy work"]
     empty = os.path.join(scratch_dir, "empty.zip")
     with zipfile.ZipFile(empty, "w") as z:
         z.writestr("readme.txt", "no table here")
-    with pytest.raises(Exception):
-        read_snapshot_zip(spark, empty)
+    damaged = os.path.join(scratch_dir, "damaged.zip")
+    with open(zip_path, "rb") as whole, open(damaged, "wb") as part:
+        part.write(whole.read()[:100])
+    for unusable in (empty, damaged, os.path.join(scratch_dir, "absent.zip")):
+        assert read_snapshot_zip(spark, unusable) is None
 
 
 def test_backfill_skips_unreadable_snapshot(spark, sf01, scratch_dir):
