@@ -7,7 +7,9 @@ information of word and entity, as a share of all the information the entity
 carries. The share is 1 for a word that occurs only beside the entity, and 0
 for one that is as common elsewhere. Words above a threshold are generalised,
 or removed if they reveal nearly everything. Most entities occur once, so no
-number of occurrences is asked for; counts are smoothed instead.
+number of occurrences is asked for; counts are smoothed instead. All counts are
+of documents, copies included: copying a text repeats the word alone and the
+word beside the entity alike.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -81,22 +84,29 @@ def find_entities(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
+def _words_before(text: str, end: int) -> list[re.Match[str]]:
+    """The last ``NEAR_WORDS`` words before a place, looked for further back until they are whole."""
+    reach = NEAR_WORDS * 24
+    while True:
+        found = list(_NEAR.finditer(text, max(0, end - reach), end))
+        if len(found) > NEAR_WORDS or reach >= end:
+            return found[-NEAR_WORDS:]
+        reach *= 4
+
+
 def _near(text: str, entities: list[tuple[str, int, int]]) -> list[dict]:
     """Words up to ``NEAR_WORDS`` before and after each entity, none of them part of one."""
     rows = []
-    reach = NEAR_WORDS * 24
     for kind, start, end in entities:
-        before = list(_NEAR.finditer(text, max(0, start - reach), start))[-NEAR_WORDS:]
-        words = before + list(_NEAR.finditer(text, end, min(len(text), end + reach)))[:NEAR_WORDS]
+        words = _words_before(text, start) + list(islice(_NEAR.finditer(text, end), NEAR_WORDS))
         words = [w for w in words if not any(s < w.end() and w.start() < e for _, s, e in entities)]
-        passage = " ".join(w[0].lower() for w in words)
         entity = f"{kind}:{text[start:end].lower()}"
-        rows += [{"entity": entity, "term": w[0].lower(), "passage": passage, "start": w.start(), "end": w.end()} for w in words]
+        rows += [{"entity": entity, "term": w[0].lower(), "start": w.start(), "end": w.end()} for w in words]
     return rows
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_CONTEXT = pa.struct([("entity", pa.string()), ("term", pa.string()), ("passage", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_CONTEXT = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,22 +130,17 @@ def find_disclosures(documents: DataFrame, reveals: float = REVEALS) -> DataFram
     kind = documents.schema["doc_id"].dataType.simpleString()
     found = staged(
         documents.select("doc_id", "text").mapInArrow(
-            _scan, f"doc_id {kind}, entities array<struct<kind:string,start:int,end:int>>, near array<struct<entity:string,term:string,passage:string,start:int,end:int>>"
+            _scan, f"doc_id {kind}, entities array<struct<kind:string,start:int,end:int>>, near array<struct<entity:string,term:string,start:int,end:int>>"
         ),
         "entities",
     )
     near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-    firsts = documents.filter("text is not null").groupBy(F.xxhash64("text"), F.length("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    firsts = staged(firsts, "distinct-texts")
-    counted = near.join(firsts, "doc_id", "left_semi")
-    together = counted.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"))
-    together = staged(together, "together")
-    copies = found.select("doc_id").join(firsts, "doc_id", "left_anti")
-    alone = _text_counts(documents.join(copies, "doc_id", "left_anti"))
-    entity_count = counted.groupBy("entity").agg(F.count_distinct("doc_id").alias("passages"))
-    total = max(2, firsts.count())
-    likely = (F.col("together") + DOUBT * F.col("passages") / total) / (F.col("documents") + DOUBT)
-    information = F.log(F.lit(float(total)) / F.col("passages"))
+    together = near.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"))
+    alone = _text_counts(documents)
+    entity_count = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("holders"))
+    total = max(2, found.count())
+    likely = (F.col("together") + DOUBT * F.col("holders") / total) / (F.col("documents") + DOUBT)
+    information = F.nullif(F.log(F.lit(float(total)) / F.col("holders")), F.lit(0.0))  # an entity in every text tells nothing
     shares = together.join(alone, "term").join(entity_count, "entity").select("entity", "term", (1 + F.log(likely) / information).alias("share")).filter(F.col("share") >= reveals)
     word = F.struct("start", "end", "share")
     revealing = (
