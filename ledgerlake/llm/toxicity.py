@@ -22,9 +22,13 @@ from ledgerlake.llm.words import ALPHANUMERIC, Words, buffers, find_words, mix,
 
 MAX_TRAINING_DOCUMENTS = 6_000
 """Labelled documents that the model is fitted on, chosen by a hash of their id."""
+MAX_TRAINING_BYTES = 64 << 20
+"""Text from which no further documents are taken for fitting."""
 _FIT_BYTES = 1 << 20
 CHAIN_WORDS = 64
 """Words of a document that are tagged together."""
+_MARGIN = 16
+"""Words near the end of a chain that take their tag from one that goes on there."""
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
 
@@ -104,22 +108,45 @@ def fit_features(texts: pa.Array, toxic: np.ndarray, rounds: int = 300, penalty:
     return features[weights > 0], weights[weights > 0]
 
 
-def chains(document: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Place of each word in its chain, and the chain's number; chains don't cross documents."""
+def chains(document: np.ndarray, shift: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
+    """Place of each word in its chain, and the chain's number; chains don't cross documents.
+
+    With ``shift`` the first chain of a document is shorter by so many words.
+    """
     if not len(document):
         return document, document, 0
-    first = np.flatnonzero(np.concatenate(([True], document[1:] != document[:-1])))
-    place = np.arange(len(document)) - np.repeat(first, np.diff(np.append(first, len(document))))
-    place %= CHAIN_WORDS
-    return place, np.cumsum(place == 0) - 1, int((place == 0).sum())
+    begins = (_places(document) + shift) % CHAIN_WORDS == 0
+    begins[np.flatnonzero(np.concatenate(([True], document[1:] != document[:-1])))] = True
+    first, chain = np.flatnonzero(begins), np.cumsum(begins) - 1
+    return np.arange(len(document)) - first[chain], chain, len(first)
+
+
+def _places(document: np.ndarray) -> np.ndarray:
+    """Number of each word in its document."""
+    first = np.flatnonzero(np.concatenate(([True], document[1:] != document[:-1])))[: len(document)]
+    return np.arange(len(document)) - np.repeat(first, np.diff(np.append(first, len(document))))
+
 
+def tag_chances(scores: np.ndarray, moves: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """Probability of the toxic tag for each word, as if its document were one chain.
 
-def marginals(scores: np.ndarray, moves: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    Chains overlap by half, and each word is taken from the one in which it
+    stands further from where the text was cut.
+    """
+    likely, _ = marginals(scores, moves, document)
+    place = _places(document)
+    near = (place % CHAIN_WORDS >= CHAIN_WORDS - _MARGIN) | (place % CHAIN_WORDS < _MARGIN) & (place >= CHAIN_WORDS)
+    if near.any():
+        likely = np.where(near, marginals(scores, moves, document, CHAIN_WORDS // 2)[0], likely)
+    return likely
+
+
+def marginals(scores: np.ndarray, moves: np.ndarray, document: np.ndarray, shift: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Probability of the toxic tag for each word, and the expected number of moves from tag to tag.
 
     All chains are worked through side by side, one word of each at a time.
     """
-    place, chain, number = chains(document)
+    place, chain, number = chains(document, shift)
     odds, real = np.ones((CHAIN_WORDS, number)), np.zeros((CHAIN_WORDS, number), bool)
     odds[place, chain], real[place, chain] = np.exp(np.clip(scores, -30, 30)), True
     move = np.exp(moves)
@@ -180,16 +207,41 @@ def _summary(likely: np.ndarray, document: np.ndarray, number: int) -> np.ndarra
     return np.stack([np.ones(number), np.log1p(np.bincount(document, likely * (likely > 0.1), number)), surest])
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model:
+def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_bytes: int = MAX_TRAINING_BYTES) -> Model:
     """Fit on up to ``max_documents`` documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Rows without a label are left out. Without a toxic example no word counts
-    and every score is low.
+    Documents are taken by a hash of their id until their texts have
+    ``max_bytes``. One task learns from them, so only the model reaches the
+    driver. Rows without a label are left out. Without a toxic example no word
+    counts and every score is low.
     """
-    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    shown = (F.col("toxic") == 1) | (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)  # all toxic documents and a fifth of the others settle the field's seven weights
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", shown.alias("shown")).toArrow().combine_chunks()
-    texts = pa.concat_arrays(sample["text"].chunks) if sample["text"].num_chunks else pa.array([], pa.string())
+    order = F.xxhash64("doc_id")
+    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").orderBy(order, "doc_id").limit(max_documents)
+    shown = (F.col("toxic") == 1) | (F.pmod(order, F.lit(5)) == 0)  # all toxic documents and a fifth of the others settle the field's seven weights
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(order.alias("order"), "text", "toxic", shown.alias("shown"))
+
+    def learn_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for piece in pieces(batch, "text", _FIT_BYTES):
+                if size < max_bytes:
+                    held.append(piece)
+                    size += piece.column("text").nbytes
+        if held:
+            yield pa.RecordBatch.from_pydict({name: pa.array([np.ascontiguousarray(part).tobytes()], pa.binary()) for name, part in learn(pa.Table.from_batches(held))._asdict().items()})
+
+    found = sample.repartition(1).sortWithinPartitions("order").mapInArrow(learn_once, ", ".join(f"{name} binary" for name in Model._fields)).first()
+    if found is None:
+        return Model(np.zeros(0, np.uint64), np.zeros(0), np.array([-3.0, 1.0, 0.0]), np.zeros((2, 2)), _fit_logistic(np.zeros((3, 0)), np.zeros(0)))
+    features, *values = (np.frombuffer(part, np.uint64 if name == "features" else np.float64) for name, part in found.asDict().items())
+    weights, state, moves, document = values
+    return Model(features, weights, state, moves.reshape(2, 2), document)
+
+
+def learn(sample: pa.Table) -> Model:
+    """The model for texts (``text``) labelled as ``toxic`` or not; the field learns from those ``shown`` to it."""
+    sample = sample.combine_chunks()
+    texts = pa.concat_arrays(sample["text"].chunks)
     toxic = sample["toxic"].to_numpy().astype(float)
     features, weights = fit_features(texts, toxic)
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
@@ -208,10 +260,9 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
     summary = np.stack([np.ones(len(texts)), np.zeros(len(texts)), np.zeros(len(texts))])
     for weight, document in weighed:
         if len(document):
-            likely, _ = marginals(state @ _with_neighbours(weight, document), moves, document)
+            likely = tag_chances(state @ _with_neighbours(weight, document), moves, document)
             first, last = document[0], document[-1] + 1
             summary[:, first:last] = _summary(likely, document - first, last - first)
-    pa.default_memory_pool().release_unused()
     return Model(features, weights, state, moves, _fit_logistic(summary, toxic))
 
 
@@ -229,7 +280,7 @@ def tag(texts: pa.Array, model: Model) -> tuple[np.ndarray, list[list[dict[str,
     """Score from 0 to 1 of each text, and its toxic passages in code points, end exclusive."""
     data, offsets = buffers(texts)
     words = find_words(texts, ALPHANUMERIC)
-    likely, _ = marginals(model.state @ _with_neighbours(word_weights(words, model.features, model.weights), words.text), model.moves, words.text)
+    likely = tag_chances(model.state @ _with_neighbours(word_weights(words, model.features, model.weights), words.text), model.moves, words.text)
     scores = 1 / (1 + np.exp(-np.clip(model.document @ _summary(likely, words.text, len(texts)), -30, 30)))
     passages: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
     found = np.flatnonzero(likely >= 0.5)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from math import comb
 
+import numpy as np
 import pytest
 
 from ledgerlake.llm import byte_pairs, disclosure, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
@@ -166,3 +167,27 @@ def test_longest_url_rule_decides(spark):
     rows = url_rules.judge_urls(spark, spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     found = {r["url"]: (r["rule"], r["verdict"]) for r in rows}
     assert found == dict(zip(urls, [("example.com/en/", "block"), ("com/", "allow"), (None, "allow"), (None, "allow"), (None, "allow"), ("com/", "allow")]))
+
+
+def test_long_words_beside_an_entity_are_taken_whole(spark):
+    word = "x" * 300
+    rows = [(i, "plain words only") for i in range(50)] + [(50, f"{word} call +44 20 7946 0000 {word}y")]
+    row = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 50").first()
+    assert {(w["start"], w["end"]) for w in row["revealing"]} >= {(0, 300), (len(rows[-1][1]) - 301, len(rows[-1][1]))}
+
+
+def test_tags_do_not_depend_on_where_chains_are_cut():
+    scores, moves = np.full(400, -1.0), np.array([[1.5, -1.5], [-1.5, 1.5]])
+    scores[50:350] = np.where(np.arange(300) % 3 == 0, 2.0, -0.3)
+    document = np.repeat([0, 1], [390, 10])
+    likely = toxicity.tag_chances(scores, moves, document)
+    moved = toxicity.tag_chances(np.concatenate((np.full(21, -1.0), scores)), moves, np.concatenate((np.zeros(21, int), document)))[21:]
+    assert np.abs(likely - moved)[30:380].max() < 0.01
+
+
+def test_fitting_stops_at_the_given_size(spark):
+    documents = spark.createDataFrame([(i, "vile words here" if i % 4 == 0 else "kind words here") for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int")
+    assert len(toxicity.fit(documents, labels).features) > 0
+    for model in (toxicity.fit(documents, labels, max_bytes=0), toxicity.fit(documents.limit(0), labels)):
+        assert len(model.features) == 0 and max(r["toxicity"] for r in toxicity.score_documents(documents, model).collect()) < 0.5
