@@ -53,3 +53,18 @@ def salted_lookup_join(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
     )
     return big_s.join(lookup_s, [key, "_salt"], how).drop("_salt")
+
+
+def split_lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_hot_keys: int = 64) -> DataFrame:
+    """Join ``big`` to ``lookup`` (unique on ``key``), moving no row of a hot key.
+
+    The lookup rows of hot keys, at most ``max_hot_keys``, are broadcast to
+    where those rows are; all others are joined by a shuffle. ``big`` is read
+    once for each.
+    """
+    hot = hot_keys(big, key, max_hot_keys)
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    few = F.broadcast(lookup.filter(F.col(key).isin(hot)))
+    return big.filter(is_hot).join(few, key, how).unionByName(big.filter(~is_hot).join(lookup, key, how))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import half_index, iso_date, normalize_date
 from ledgerlake.functions.ids import first_digits_key
 from ledgerlake.functions.sic import any_sic_code_in, any_sic_in_section
-from ledgerlake.operators.joins import salted_lookup_join
+from ledgerlake.operators.joins import split_lookup_join
 from ledgerlake.schemas import FINANCIALS_COLUMNS, NUMERIC_FILING_COLUMNS
 
 CONFORMED_METADATA_COLUMNS = [
@@ -284,13 +284,19 @@ def search_all_filings(
 ) -> DataFrame:
     """Every keyed filing joined to its company's newest metadata row, then filtered.
 
-    Filings are not reduced per company here, so the join is salted for
-    companies holding a large share of the rows.
+    Filings are not reduced per company here, so companies with a large share of
+    the rows are joined apart from the others. A search for one company reads
+    only that one on both sides; it has one metadata row, which is broadcast.
     """
     out, meta_cols, filing_cols = _sides(columns, criteria)
     filing_cols = list(dict.fromkeys(["seq", *filing_cols]))
     keyed = keyed_filings(fin).select("key", *filing_cols)
-    joined = salted_lookup_join(keyed, _metadata_side(meta, meta_cols), "key", spread_by="seq")
+    one = python_digits_key(criteria.company_id) if criteria is not None and criteria.company_id else None
+    if one:
+        wanted = F.col("key") == one
+        joined = keyed.filter(wanted).join(F.broadcast(_metadata_side(meta, meta_cols).filter(wanted)), "key")
+    else:
+        joined = split_lookup_join(keyed, _metadata_side(meta, meta_cols), "key")
     return apply_criteria(joined.select(*_joined_columns(meta_cols, filing_cols)), criteria).select(*out)
 
 

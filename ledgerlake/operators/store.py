@@ -31,6 +31,7 @@ from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import halves_predicate
 
 REJECT_COLUMNS = [*FINANCIALS_COLUMNS, "reason"]
+_ARRIVALS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("landed_at", T.TimestampType()), FINANCIALS_SCHEMA["year"], FINANCIALS_SCHEMA["half"]])
 
 
 def filing_key() -> list[Column]:
@@ -102,13 +103,12 @@ def replace_halves(base: DataFrame, changed: DataFrame) -> DataFrame:
     return base.filter(~in_changed).unionByName(changed)
 
 
-def merge_filings(old: DataFrame, new: DataFrame, prefer_new: bool = True) -> DataFrame:
+def merge_filings(old: DataFrame, new: DataFrame) -> DataFrame:
     """Old and new filing rows of the same halves, one row per store key.
 
-    New rows beat old ones, then the larger seq wins; with ``prefer_new``
-    off only seq (the arrival order) decides, so batches may be applied in
-    any split. The winner is taken whole, nulls included. Old rows without a
-    registered number are kept as they are (they have no key to merge on).
+    New rows beat old ones, then the larger seq wins. The winner is taken whole,
+    nulls included. Old rows without a registered number are kept as they are
+    (they have no key to merge on).
     """
     rows = conform(old, FINANCIALS_COLUMNS, FINANCIALS_SCHEMA).withColumn("_new", F.lit(0)).unionByName(
         conform(new, FINANCIALS_COLUMNS, FINANCIALS_SCHEMA).withColumn("_new", F.lit(1))
@@ -116,8 +116,7 @@ def merge_filings(old: DataFrame, new: DataFrame, prefer_new: bool = True) -> Da
     keyed = rows.filter(F.col("companies_house_registered_number").isNotNull())
     unkeyed = rows.filter(F.col("companies_house_registered_number").isNull() & (F.col("_new") == 0))
     payload = [c for c in FINANCIALS_COLUMNS]
-    order = [F.col("_new")] if prefer_new else []
-    best = F.max(F.struct(*order, F.col("seq").alias("_seq"), *[F.col(c) for c in payload]))
+    best = F.max(F.struct("_new", F.col("seq").alias("_seq"), *[F.col(c) for c in payload]))
     merged = (
         keyed.groupBy("year", "half", *filing_key())
         .agg(best.alias("_b"))
@@ -190,7 +189,6 @@ def upsert_financials(
     store_path: str,
     new_rows: DataFrame,
     rejects_path: str | None = None,
-    prefer_new: bool = True,
     base: DataFrame | None = None,
 ) -> list[tuple[int, str]]:
     """Merge a batch into the financials store; returns the halves written.
@@ -215,10 +213,37 @@ def upsert_financials(
     if not halves:
         return []
     old = rows_of_halves(spark, store_path, FINANCIALS_SCHEMA, halves, base)
-    write_halves(merge_filings(old, accepted, prefer_new), store_path)
+    write_halves(merge_filings(old, accepted), store_path)
     return halves
 
 
+def upsert_in_arrival_order(
+    spark: SparkSession, store_path: str, arrivals_path: str, new_rows: DataFrame, rejects_path: str, base: DataFrame | None = None
+) -> None:
+    """Merge filing rows with their ``landed_at``, so that the latest arrival wins in any split into batches.
+
+    The store itself has no arrival times. They are kept beside it by half and
+    ``seq``, for rows that came this way; any other stored row is older than
+    those. The store is written first: a batch that failed in between is
+    replayed, and its rows then meet themselves.
+    """
+    columns = [*FINANCIALS_COLUMNS, "landed_at"]
+    new_rows = staged(new_rows.select(*columns), "arrived-filings")
+    accepted, rejected = split_rejects(new_rows)
+    upsert_rejects(spark, rejects_path, rejected)
+    halves = touched_halves(accepted)
+    if not halves:
+        return
+    arrivals = read_store(spark, arrivals_path, _ARRIVALS).filter(halves_predicate(halves))
+    old = rows_of_halves(spark, store_path, FINANCIALS_SCHEMA, halves, base).join(arrivals, ["year", "half", "seq"], "left").select(*columns)
+    keyed = old.filter("companies_house_registered_number is not null").unionByName(accepted)
+    last = F.max(F.struct("landed_at", F.col("seq").alias("_seq"), F.struct(*FINANCIALS_COLUMNS).alias("row")))
+    merged = keyed.groupBy("year", "half", *filing_key()).agg(last.alias("last")).select("last.row.*", "last.landed_at")
+    merged = staged(merged.unionByName(old.filter("companies_house_registered_number is null")), "merged-filings")
+    write_halves(merged.drop("landed_at"), store_path)
+    write_halves(merged.filter("landed_at is not null").select(*_ARRIVALS.fieldNames()).distinct(), arrivals_path)
+
+
 def dedupe_keep_last(fin: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Per (year, half) and key, the row with the largest seq (null keys equal)."""
     key = key or ["companies_house_registered_number", "balance_sheet_date"]

@@ -9,9 +9,10 @@ replayed whole, and the merge is idempotent.
 
 No watermark is used: a filing for any past half-year must still update
 that half, so there is no lateness cut-off and no state to expire.
-Documents are applied in arrival order: the merge keeps the row with the
-larger ``seq`` (documents are numbered as they land), whichever batch it
-came in, so any split of the input gives the same store as one batch.
+Documents are applied in arrival order: the merge keeps the row that landed
+last, then the larger ``seq``, whichever batch it came in, so any split of the
+input gives the same store as one batch. Arrival times are kept in a table
+beside the store.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def batch_writer(store_path: str, rejects_path: str, base: DataFrame | None = No
     """The ``foreachBatch`` function merging one micro-batch into the store (of changes to ``base``, if given)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = X.build_filings(X.parse_documents(batch))
-        ST.upsert_financials(batch.sparkSession, store_path, rows, rejects_path, prefer_new=False, base=base)
+        rows = X.build_filings(X.parse_documents(batch), extra=["landed_at"])
+        ST.upsert_in_arrival_order(batch.sparkSession, store_path, f"{store_path.rstrip('/')}_arrivals", rows, rejects_path, base)
 
     return apply
 

@@ -147,3 +147,15 @@ def test_kinds_of_profiled_values(spark):
     }
     rows = spark.createDataFrame([(value,) for value in kinds], "value string")
     assert {r["value"]: r["kind"] for r in rows.select("value", value_kind("value").alias("kind")).collect()} == kinds
+
+
+def test_unreadable_documents_become_error_rows(spark, scratch_dir):
+    import datetime as dt
+
+    from ledgerlake.plans.document_reports import capture_errors
+    from ledgerlake.schemas import IXBRL_DOCS_SCHEMA
+
+    values = {"archive": "a.zip", "run_code": "2024-08-01", "landed_at": dt.datetime(2024, 8, 1)}
+    rows = [{**values, "seq": 1, "member": "bad.html", "content": None}, {**values, "seq": 2, "member": "good.html", "content": b"<html/>"}, {**values, "seq": 3, "member": "x.pdf", "content": None}]
+    spark.createDataFrame([tuple(r[c] for c in IXBRL_DOCS_SCHEMA.fieldNames()) for r in rows], IXBRL_DOCS_SCHEMA).write.parquet(f"{scratch_dir}/ixbrl_docs.parquet")
+    assert [tuple(r) for r in capture_errors(spark, scratch_dir).collect()] == [(1, "2024-08-01", "a.zip", "html", "ValueError: document has no content", 2024, "H2")]

@@ -48,3 +48,22 @@ def test_section_figures_match_brute_force(spark, sf01):
     lo = want["ca"].min()[has]
     hi = want["ca"].max()[has]
     assert ((med_got >= lo) & (med_got <= hi)).all()
+
+
+def test_split_join_equals_a_plain_one(spark):
+    from ledgerlake.operators.joins import split_lookup_join
+
+    big = spark.range(1000).selectExpr("id AS seq", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL ELSE concat('k', id % 200) END AS key")
+    lookup = spark.range(100).selectExpr("concat('k', id) AS key", "id AS value").unionByName(spark.createDataFrame([("hot", -1)], "key string, value long"))
+    for how in ("inner", "left"):
+        found = split_lookup_join(big, lookup, "key", how)
+        assert sorted(map(str, found.select("seq", "key", "value").collect())) == sorted(map(str, big.join(lookup, "key", how).select("seq", "key", "value").collect()))
+
+
+def test_a_search_for_one_company_starts_no_job_before_it_is_read(spark, sf01, monkeypatch):
+    from ledgerlake.operators import joins, search
+    from ledgerlake.plans.search_reports import search_all_filings
+
+    monkeypatch.setattr(joins, "hot_keys", None)
+    found = search_all_filings(spark, sf01, search.SearchCriteria(company_id="04512345"))
+    assert found.count() > 0 and {r["company_id"] for r in found.select("company_id").collect()} == {"4512345"}
