@@ -10,21 +10,22 @@ than like navigation.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')|=)*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
+"""Comments, declarations and tags. A quote delimits a value only after the equals sign."""
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
 # Elements whose content is never text of the article.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "option", "dialog", "menu", "template", "svg", "math", "canvas", "object", "audio", "video", "map"}
-# Words in class, id and role that mark such parts.
+# Words in class, id and role that mark such parts, on elements that make a block.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "popup", "modal", "overlay",
     "cookie", "cookies", "consent", "gdpr", "notice", "alert", "newsletter", "subscribe", "subscription", "signup", "login", "paywall",
@@ -47,10 +48,11 @@ START = {"article": 25.0, "main": 20.0, "section": 3.0, "div": 3.0, "body": -5.0
 class Element:
     """An element of the page; ``parts`` holds texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "aside", "doubtful", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "depth", "parts", "aside", "doubtful", "score", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool) -> None:
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.depth = parent.depth + 1 if parent else 0
         self.doubtful = False
         self.parts: list[str | Element] = []
         self.score = START.get(tag, 0.0)
@@ -60,7 +62,8 @@ class Element:
 def parse(html: str) -> tuple[Element, list[Element]]:
     """Tree of the page, and its elements in the order in which they open."""
     root = here = Element("html", None, False)
-    elements, is_open, place, size = [root], Counter(), 0, len(html)
+    elements, place, size = [root], 0, len(html)
+    opened: defaultdict[str, list[Element]] = defaultdict(list)  # open elements by tag; all blocks also under ""
     while place < size:
         found = _TAG.search(html, place)
         if found is None:
@@ -73,13 +76,15 @@ def parse(html: str) -> tuple[Element, list[Element]]:
         if not tag:
             continue
         if found[1] or found[4]:
-            if is_open[tag]:
-                here = _close(here, {tag}, set(), is_open)
+            if opened[tag]:
+                here = _leave(here, opened[tag][-1], opened)
             continue
-        if tag in BLOCKS and is_open["p"]:
-            here = _close(here, {"p"}, BLOCKS - {"p"}, is_open)
+        if tag in BLOCKS and opened[""] and opened[""][-1].tag == "p":
+            here = _leave(here, opened[""][-1], opened)
         if tag in CLOSED_BY:
-            here = _close(here, *CLOSED_BY[tag], is_open)
+            closed, limit = (_innermost(tags, opened) for tags in CLOSED_BY[tag])
+            if closed and (limit is None or limit.depth < closed.depth):
+                here = _leave(here, closed, opened)
         attributes = found[3] or found[6] or ""
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>?", re.I).search(html, place)
@@ -91,7 +96,8 @@ def parse(html: str) -> tuple[Element, list[Element]]:
         here.parts.append(element)
         elements.append(element)
         if tag not in VOID and not attributes.endswith("/"):
-            is_open[tag] += 1
+            for kind in (tag, "") if tag in BLOCKS else (tag,):
+                opened[kind].append(element)
             here = element
     _settle_asides(elements)
     return root, elements
@@ -127,17 +133,15 @@ def _settle_asides(elements: list[Element]) -> None:
         e.aside = e.aside or e.parent.aside
 
 
-def _close(here: Element, tags: set[str], limits: set[str], is_open: Counter) -> Element:
-    """Leave the nearest open element of ``tags``, unless one of ``limits`` comes first."""
-    element = here
-    while element.parent is not None and element.tag not in tags:
-        if element.tag in limits:
-            return here
-        element = element.parent
-    if element.parent is None:
-        return here
+def _innermost(tags: set[str], opened: dict[str, list[Element]]) -> Element | None:
+    return max((opened[tag][-1] for tag in tags if opened[tag]), key=lambda e: e.depth, default=None)
+
+
+def _leave(here: Element, element: Element, opened: dict[str, list[Element]]) -> Element:
+    """Close an open element and all inside it; returns the one around it."""
     while here is not element.parent:
-        is_open[here.tag] -= 1
+        for kind in (here.tag, "") if here.tag in BLOCKS else (here.tag,):
+            opened[kind].pop()
         here = here.parent
     return here
 
@@ -146,7 +150,7 @@ def _is_aside(attributes: str, tag: str) -> bool:
     if tag in ("body", "html", "article", "main"):
         return False
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return bool(names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
+    return bool(tag in BLOCKS and names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
 
 
 def score(elements: list[Element]) -> Element | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from math import comb
 
 import numpy as np
@@ -191,3 +192,15 @@ def test_fitting_stops_at_the_given_size(spark):
     assert len(toxicity.fit(documents, labels).features) > 0
     for model in (toxicity.fit(documents, labels, max_bytes=0), toxicity.fit(documents.limit(0), labels)):
         assert len(model.features) == 0 and max(r["toxicity"] for r in toxicity.score_documents(documents, model).collect()) < 0.5
+
+
+def test_stray_quotes_and_inline_names_lose_no_text():
+    page = "<article><p data=5'>First part</p><p>We don't <span class='notice'>notice</span> it</p><p title='a > b' id = \"x>y\">Last</p></article>"
+    assert extract_main_text(page) == "First part\nWe don't notice it\nLast"
+
+
+def test_elements_left_open_take_no_more_than_linear_time():
+    items = "".join(f"<span><li>{i}</li>" for i in range(100_000))
+    start = time.process_time()
+    assert len(extract_main_text(f"<li><ul>{items}</ul>").split("\n")) == 100_000
+    assert time.process_time() - start < 60
