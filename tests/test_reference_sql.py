@@ -70,6 +70,8 @@ PAIRS = [
     (company_reports, "recover_unnumbered_filings"),
     (company_reports, "balance_sheet_checks"),
     (company_reports, "overdue_accounts"),
+    (company_reports, "lender_exposure"),
+    (company_reports, "metadata_history"),
 ]
 
 
