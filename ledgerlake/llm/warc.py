@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
 _READ_BYTES = 1 << 20
-RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, record_id string, refers_to_id string, payload binary"
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -106,9 +107,12 @@ def _record(page_id: int, url: str | None, refers_to: int | None, digest: str, p
 def read_archives(spark: SparkSession, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All records of the archives in ``files`` (``path``, ``bytes``), one row each.
 
-    For a response, size and digest are those of the payload as read; for a
-    revisit they are the stored ones, and the payload is null. Damaged members
-    are passed over.
+    Archives from elsewhere can be read too, with records of any type.
+    ``record_id`` and ``refers_to_id`` are the ids as stored; ``page_id`` and
+    ``refers_to`` are null unless ``write_archives`` made them. Size and digest
+    are those of the payload as read; for a revisit they are the stored ones, if
+    any, and the payload is null. A record that breaks off or doesn't inflate
+    gives a row of type ``damaged``, with what its header still tells.
     """
     ranges = files.select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))).alias("start"))
     tasks = max(1, ranges.count())
@@ -116,8 +120,8 @@ def read_archives(spark: SparkSession, files: DataFrame, range_bytes: int = RANG
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
-    names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "record_id", "refers_to_id", "payload"]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
     for batch in batches:
         for row in batch.to_pylist():
             held, held_bytes = [], 0
@@ -139,7 +143,7 @@ def _records(path: str, start: int, end: int) -> Iterator[tuple]:
         while place is not None:
             content, length = inflate_member(stream, place)
             if content is not None:
-                yield parse_record(content)
+                yield parse_record(content, intact=length is not None)
             place = find_magic(stream, place + (length or 1), end)
 
 
@@ -161,14 +165,17 @@ def find_magic(stream: io.BufferedIOBase, start: int, end: int) -> int | None:
 
 
 def inflate_member(stream: io.BufferedIOBase, place: int) -> tuple[bytes | None, int | None]:
-    """Content and stored length of the record at ``place``; None if no intact WARC record begins there."""
+    """Content and stored length of the record at ``place``; None if no WARC record begins there.
+
+    Of a damaged record there is only what came before the damage, and no length.
+    """
     stream.seek(place)
     unpacker, parts, stored, checked = zlib.decompressobj(31), [], 0, False
     try:
         while not unpacker.eof:
             block = stream.read(16384)
             if not block:
-                return None, None
+                break
             stored += len(block)
             parts.append(unpacker.decompress(block))
             if not checked and sum(map(len, parts)) >= 5:
@@ -176,21 +183,31 @@ def inflate_member(stream: io.BufferedIOBase, place: int) -> tuple[bytes | None,
                     return None, None
                 checked = True
     except zlib.error:
-        return None, None
-    return (b"".join(parts), stored - len(unpacker.unused_data)) if checked else (None, None)
+        pass
+    return (b"".join(parts), stored - len(unpacker.unused_data) if unpacker.eof else None) if checked else (None, None)
 
 
-def parse_record(content: bytes) -> tuple:
+def parse_record(content: bytes, intact: bool = True) -> tuple:
     """Row of one record, in the order of ``RECORDS``."""
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = _fields(head)
-    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
-    revisit = fields["warc-type"] == "revisit"
-    size = int(_fields(http)["content-length"]) if revisit else len(payload)
-    digest = fields["warc-payload-digest"].partition(":")[2] if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    kind = fields.get("warc-type") if intact else "damaged"
+    block = rest[: _number(fields.get("content-length"), len(rest))]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    if kind in ("revisit", "damaged"):
+        size = _number(_fields(http).get("content-length"), None)
+        digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
+        payload = None
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
     url = unquote(fields["warc-target-uri"]) if "warc-target-uri" in fields else None
-    refers_to = _page_id(fields["warc-refers-to"]) if revisit else None
-    return _page_id(fields["warc-record-id"]), url, fields["warc-type"], refers_to, size, digest, None if revisit else payload
+    record_id, refers_to = fields.get("warc-record-id"), fields.get("warc-refers-to")
+    return _page_id(record_id), url, kind, _page_id(refers_to), size, digest, record_id, refers_to, payload
+
+
+def _number(text: str | None, otherwise: int | None) -> int | None:
+    return int(text) if text and text.isascii() and text.isdigit() else otherwise
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -198,5 +215,7 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
-def _page_id(urn: str) -> int:
-    return int(urn.strip("<>").rpartition(":")[2])
+def _page_id(record_id: str | None) -> int | None:
+    """The page that an id made by ``write_archives`` names."""
+    found = re.fullmatch(r"<urn:page:(-?[0-9]+)>", record_id or "")
+    return int(found[1]) if found else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import time
 from math import comb
@@ -204,3 +205,31 @@ def test_elements_left_open_take_no_more_than_linear_time():
     start = time.process_time()
     assert len(extract_main_text(f"<li><ul>{items}</ul>").split("\n")) == 100_000
     assert time.process_time() - start < 60
+
+
+def test_archives_from_elsewhere_read_through(spark, scratch_dir):
+    # made-up records, one of them deliberately corrupted
+    def record(kind: str, head: str, block: bytes) -> bytes:
+        return gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http;msgtype=response\r\n"
+    broken = bytearray(record("response", "WARC-Record-ID: <urn:uuid:3>\r\n" + http, os.urandom(40_000)))
+    broken[30_000:30_100] = bytes(100)
+    members = [
+        record("warcinfo", "WARC-Record-ID: <urn:uuid:1>\r\n", b"software: none\r\n"),
+        record("response", "WARC-Record-ID: <urn:uuid:2>\r\nWARC-Target-URI: http://a/\r\n" + http, b"HTTP/1.1 200 OK\r\n\r\nbody"),
+        bytes(broken),
+        record("revisit", "WARC-Refers-To: <urn:uuid:2>\r\n" + http, b"HTTP/1.1 200 OK\r\n\r\n"),
+    ]
+    path = f"{scratch_dir}/other.warc.gz"
+    with open(path, "wb") as file:
+        file.write(b"".join(members))
+    for size in (1000, 1 << 20):
+        rows = warc.read_archives(spark, spark.createDataFrame([(path, sum(map(len, members)))], "path string, bytes long"), size).collect()
+        found = {(r["record_type"], r["record_id"], r["refers_to_id"], r["page_id"], bytes(r["payload"]) if r["payload"] else None) for r in rows}
+        assert len(rows) == 4 and found == {
+            ("warcinfo", "<urn:uuid:1>", None, None, b"software: none\r\n"),
+            ("response", "<urn:uuid:2>", None, None, b"body"),
+            ("damaged", "<urn:uuid:3>", None, None, None),
+            ("revisit", None, "<urn:uuid:2>", None, None),
+        }
