@@ -413,14 +413,10 @@ def sync(
     ledger = ledger if ledger is not None else read_table(spark, tables_root, "sync_ledger")
     ids = E.sync_candidates(_fin(spark, tables_root), ledger, recent_halves(as_of))
     looked = ST.staged(E.lookup_profiles(ids.select("id"), read_table(spark, tables_root, "profile_responses")), "looked-up")
-    officers = E.collect_officers(read_table(spark, tables_root, "officer_responses")).withColumnRenamed(
-        "company_number", "lookup_number"
-    )
     found = looked.filter(F.col("outcome") == "found").select("id", F.col("lookup_number").alias("company_number"), *E.PROFILE_FIELDS)
+    pages = read_table(spark, tables_root, "officer_responses").join(found.select("company_number"), "company_number", "left_semi")
     overlaid = E.overlay_search(found, read_table(spark, tables_root, "search_responses"))
-    with_officers = overlaid.join(
-        officers.withColumnRenamed("lookup_number", "company_number"), "company_number", "left"
-    )
+    with_officers = overlaid.join(E.collect_officers(pages), "company_number", "left")
     rows = E.metadata_rows(with_officers, stamp, year, half, F.col("id"), F.col("officers"))
     staged_path = new_work_dir(spark, "sync-rows")
     rows.write.parquet(staged_path)

@@ -67,19 +67,18 @@ def ingest_daily(
 
 def ingest_months(
     spark: SparkSession, tables_root: str, store_path: str, rejects_path: str, months: list[tuple[int, int]],
-    base: DataFrame | None = None,
+    base: DataFrame | None = None, fallback: dt.date | None = None,
 ) -> list[str]:
     """Ingest several (year, month) pairs in one merge, which writes every touched half once.
 
     A month comes from its monthly archive, else from its part of a year
-    bundle. Rows without a date of their own are routed by the 15th of the first
-    month listed. Returns the archives used; months without one are logged and
-    change nothing, and a month listed twice counts once.
+    bundle. Rows without a date of their own are routed by ``fallback``, else by
+    the 15th of their month. Returns the archives used; months without one are
+    logged and change nothing, and a month listed twice counts once.
     """
     listing = read_table(spark, tables_root, "archive_files")
     docs = read_table(spark, tables_root, "ixbrl_docs")
     names, batches = [], []
-    fallback = F.lit(dt.date(*months[0], 15)) if months else None
     for year, month in dict.fromkeys(months):
         archives = D.select_monthly_archive(listing, year, month).collect()
         if not archives:
@@ -92,7 +91,7 @@ def ingest_months(
             else:
                 picked = archive_documents(docs, archive["name"])
             names.append(archive["name"])
-            batches.append(filings_from_documents(picked, fallback))
+            batches.append(filings_from_documents(picked, F.lit(fallback or dt.date(year, month, 15))))
     if batches:
         ST.upsert_financials(spark, store_path, reduce(DataFrame.unionByName, batches), rejects_path, base=base)
     return names
@@ -158,10 +157,10 @@ def ingest_month_bulk(spark: SparkSession, tables_root: str, year: int = 2009, m
 
 
 def ingest_bulk_months(spark: SparkSession, tables_root: str, year: int = 2024, months: tuple[int, ...] = (9, 10, 11)) -> DataFrame:
-    """The financials table after the bulk ingest of several months at once."""
+    """The financials table after the bulk ingest of several months at once, undated rows routed by the first one."""
     base = read_table(spark, tables_root, "financials")
     paths = ST.store_paths(new_work_dir(spark, "ingest-months"))
-    ingest_months(spark, tables_root, paths["financials"], paths["rejects"], [(year, month) for month in months], base)
+    ingest_months(spark, tables_root, paths["financials"], paths["rejects"], [(year, month) for month in months], base, dt.date(year, months[0], 15) if months else None)
     return changed_financials(spark, base, paths["financials"])
 
 
