@@ -42,6 +42,7 @@ FACT_TYPE = T.StructType(
         T.StructField("unit_ref", T.StringType()),
         T.StructField("sign", T.StringType()),
         T.StructField("scale", T.StringType()),
+        T.StructField("cut", T.BooleanType()),
     ]
 )
 FACTS_TYPE = T.ArrayType(FACT_TYPE)
@@ -59,6 +60,7 @@ _ARROW_FACT = pa.struct(
         ("unit_ref", pa.string()),
         ("sign", pa.string()),
         ("scale", pa.string()),
+        ("cut", pa.bool_()),
     ]
 )
 _ARROW_FACTS = pa.list_(_ARROW_FACT)

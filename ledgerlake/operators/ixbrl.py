@@ -113,12 +113,12 @@ def scan_facts(content: bytes) -> list[tuple]:
     """Facts of one document in start-tag order.
 
     Each fact is ``(pos, ppos, element, concept, profile_concept, text,
-    text_joined, context_ref, unit_ref, sign, scale)``. ``concept`` is the
+    text_joined, context_ref, unit_ref, sign, scale, cut)``. ``concept`` is the
     name attribute, else the concept attribute, and ``pos`` numbers the facts
     that have one; ``profile_concept`` also accepts any attribute locally
     named ``name`` and ``ppos`` numbers those facts. ``text`` joins the
     stripped text nodes with nothing; ``text_joined`` strips the joined text.
-    A fact still open where a truncated document ends keeps its text so far.
+    A fact still open where a truncated document ends keeps its text so far and is ``cut``.
     Bytes that never name a fact element are not parsed at all.
     """
     lowered = content.lower()
@@ -128,10 +128,11 @@ def scan_facts(content: bytes) -> list[tuple]:
     scanner.feed(decode_document(content))
     scanner.close()
     scanner._flush()
+    cut = {index for _tag, index in scanner.open}
     out = []
     pos = 0
     ppos = 0
-    for fact, nodes in zip(scanner.facts, scanner.nodes):
+    for index, (fact, nodes) in enumerate(zip(scanner.facts, scanner.nodes)):
         element, concept, profile_concept, context_ref, unit_ref, sign, scale = fact
         if concept is None and profile_concept is None:
             continue
@@ -150,6 +151,7 @@ def scan_facts(content: bytes) -> list[tuple]:
                 unit_ref,
                 sign,
                 scale,
+                index in cut,
             )
         )
         if concept is not None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import clean_amount as clean_amount_col
 from ledgerlake.functions.amounts import value_kind
 from ledgerlake.operators import facts as X
-from ledgerlake.operators import taxonomy
+from ledgerlake.operators import figures, taxonomy
 from ledgerlake.schemas import concept_map
 from ledgerlake.sources import documents as D
 from ledgerlake.sources.tables import read_table
@@ -122,6 +122,17 @@ def extract_facts(spark: SparkSession, root: str) -> DataFrame:
     return X.extract_facts(parsed_ingestible(spark, root))
 
 
+def figures_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """This year's and last year's amounts of every ingestible document, with sign and scale applied."""
+    docs = ingestible_docs(spark, root).select("seq", "content")
+    return figures.figures_by_year(X.parse_documents(docs))
+
+
+def restated_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Last year's figures that companies changed after filing them."""
+    return figures.restated_figures(figures_by_year(spark, root))
+
+
 def first_fact(spark: SparkSession, root: str) -> DataFrame:
     """One value per document and concept."""
     return X.first_fact(X.extract_facts(parsed_ingestible(spark, root)))

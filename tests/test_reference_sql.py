@@ -72,6 +72,8 @@ PAIRS = [
     (company_reports, "overdue_accounts"),
     (company_reports, "lender_exposure"),
     (company_reports, "metadata_history"),
+    (company_reports, "insolvency_outcomes"),
+    (company_reports, "connected_companies"),
 ]
 
 
