@@ -1,12 +1,15 @@
 """Passages that repeat across documents, removed but for their first occurrence.
 
-Every three consecutive lines are hashed together. Windows whose hash occurs
-more than once in the whole table are repeats; all but the first cover the
-lines they stand on, and the covered lines are removed. Only DataFrame
-functions are used.
-
-Long lines are wrapped after sentences, and after long clauses, so a passage
-is also found inside a longer paragraph.
+Every three consecutive lines are hashed together; where they are short, the
+window takes in further lines, so that no window is too small to mean anything.
+Windows whose hash occurs more than once in the whole table are repeats; all but
+the first cover the lines they stand on, and the covered lines are removed. Only
+DataFrame functions are used.
+
+Long lines are wrapped after sentences, after long clauses, and where no
+punctuation comes for long, after some words. These places depend on the nearest
+characters only, so a passage is wrapped alike wherever it stands, and 50 words of
+usual prose hold a whole window.
 """
 
 from __future__ import annotations
@@ -14,10 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_LINES = 3
-MIN_CHARS = 40
+WINDOW_LINES = (3, 6, 12, 24)
+"""Lines of a window: the first of these numbers that gives it enough characters."""
+MIN_CHARS = 80
 """Characters a window needs: shorter ones, such as closing brackets, repeat by nature."""
-_LINE_ENDS = r"(?<=\n)|(?<=[.!?] )|(?<=[,;:] )(?<=[^\n.,;:!?]{40}[,;:] )"
+_LINE_ENDS = (
+    r"(?!\z)(?:(?<=\n)|(?<= )(?:"
+    r"(?<=[^\n.!?]{12}[.!?]{1,3} )|(?<=[,;:] )(?<=[^\n.,;:!?]{40}. )|(?<=[aeosAEOS] )(?<=[^\n.,;:!?]{60} )"
+    r"|(?<=[.,;:!?] )(?<=[.,;:!?] [^ ]{1,15}[aeosAEOS][.,;:!?]{1,3} )))"
+)
+"""After line breaks, sentences and long clauses; else after words chosen by their last letter,
+where no punctuation comes for long or where every word has some."""
 
 
 def lines_of(text: Column) -> Column:
@@ -25,52 +35,59 @@ def lines_of(text: Column) -> Column:
     return F.split(text, _LINE_ENDS)
 
 
-def window_hashes(text: Column) -> Column:
-    """Hash of each window of lines, by its first line; null where the window is too short to count."""
-    lines = F.transform(lines_of(text), lambda line: F.struct(F.xxhash64(F.btrim(line, F.lit(" \n\r\t"))).alias("hash"), F.length(line).alias("chars")))
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    def hashed(held: Column) -> Column:
-        firsts = F.slice(held, 1, F.greatest(F.size(held) - (WINDOW_LINES - 1), F.lit(0)))
 
-        def joined(_: Column, i: Column) -> Column:
-            window = [F.get(held, i + step) for step in range(WINDOW_LINES)]
-            return F.when(sum((line["chars"] for line in window), F.lit(0)) >= MIN_CHARS, F.xxhash64(*(line["hash"] for line in window)))
+def windows_of(text: Column) -> Column:
+    """Hash and number of lines of each window, by its first line; null where too few characters follow."""
 
-        return F.transform(firsts, joined)
+    def measured(held: Column) -> Column:
+        def window(_: Column, i: Column) -> Column:
+            found = F.lit(None)
+            for size in reversed(WINDOW_LINES):
+                lines = [F.get(held, i + step) for step in range(size)] if size == WINDOW_LINES[0] else None
+                if lines:
+                    chars, digest = sum((line["chars"] for line in lines), F.lit(0)), F.xxhash64(*(line["hash"] for line in lines))
+                else:
+                    part = F.slice(held, i + 1, F.lit(size))
+                    chars = F.when(F.size(held) >= i + size, F.aggregate(part, F.lit(0), lambda n, line: n + line["chars"]))
+                    digest = F.xxhash64(part["hash"])
+                found = F.when(chars >= MIN_CHARS, F.struct(digest.alias("hash"), F.lit(size).alias("size"))).otherwise(found)
+            return found
 
-    return F.get(F.transform(F.array(lines), hashed), 0)
+        return F.transform(held, window)
+
+    lines = F.transform(lines_of(text), lambda line: F.struct(F.xxhash64(F.btrim(line, F.lit(" \n\r\t"))).alias("hash"), F.length(line).alias("chars")))
+    return _with(lines, measured)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Remove repeated passages from ``text``; ``n_removed`` is the number of lines that went.
 
     The first occurrence is the one in the document with the smallest
-    ``doc_id``, and there the one nearest the beginning. Every document stays,
-    even if nothing is left of its text. Null and empty texts, and those under
-    three lines, are returned as they are. ``doc_id`` is unique; other columns
-    pass through, except a former ``n_removed``.
+    ``doc_id``, and there the one nearest the beginning; it stays whole, also
+    where a later one overlaps it. Every document stays, even if nothing is left
+    of its text. Null and empty texts, and those under three lines, are returned
+    as they are. ``doc_id`` is unique; other columns pass through, except a
+    former ``n_removed``.
     """
     documents = documents.drop("n_removed")
-    windows = documents.select("doc_id", F.posexplode(window_hashes(F.col("text"))).alias("line", "hash")).filter("hash is not null")
-    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")).filter("n > 1").drop("n")
-    found = windows.join(repeated, "hash").select("doc_id", F.struct("hash", "line", (F.col("doc_id") != F.col("first_doc")).alias("later")).alias("window"))
-    found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list("window")).alias("windows"))
-
-    def again(held: Column) -> Column:
-        """Later windows, and in the first document those after an equal one."""
-        marked = F.transform(held, lambda w, i: F.when(w["later"] | (F.get(held, i - 1)["hash"] == w["hash"]), w["line"]))
-        return F.array_compact(marked)
-
-    starts = F.get(F.transform(F.array(F.col("windows")), again), 0)
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda line: F.sequence(line, line + (WINDOW_LINES - 1)))))
-    found = found.select("doc_id", covered.alias("_covered")).filter(F.size("_covered") > 0)
+    windows = documents.select("doc_id", F.posexplode(windows_of(F.col("text"))).alias("line", "window")).filter("window is not null")
+    windows = windows.select("doc_id", "line", "window.hash", "window.size")
+    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).filter("n > 1").drop("n")
+    later = windows.join(repeated, "hash").filter(F.struct("doc_id", "line") != F.col("first"))
+    behind_first = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.line") + F.col("size"))
+    later = later.select("doc_id", F.sequence(F.greatest("line", behind_first), F.col("line") + F.col("size") - 1).alias("lines"))
+    found = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_covered"))
     rows = documents.join(found, "doc_id", "left")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "")
 
-    shorter = F.get(F.transform(F.array(lines_of(F.col("text"))), rest), 0)
+    shorter = _with(lines_of(F.col("text")), rest)
     return rows.select(
         *(F.when(F.col("_covered").isNull(), F.col("text")).otherwise(shorter).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns),
         F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")).cast("long").alias("n_removed"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import time
 from math import comb
 
@@ -116,6 +117,32 @@ def test_later_passages_go(spark):
     assert found == {1: passage, 2: "Before it all. After.", 3: None, 4: "short"}
 
 
+def test_no_document_keeps_fifty_words_of_an_earlier_one(spark):
+    draw = random.Random(7)
+
+    def prose(words: int, ends: str) -> str:
+        return " ".join(draw.choice(WORDS) + str(draw.randrange(90)) * (i % 3 == 0) + draw.choice(WORDS)[-1] + draw.choice(ends) for i in range(words)).replace("| ", "\n").replace("_", "")
+
+    passages = [prose(90, ends) for ends in ("____________.", "______,", "_", ".!", "|", "_____|__.,")]
+    texts = [f"{prose(30, '____.')} {passages[i % 6]} {prose(20 + i, '___,__.')}" for i in range(36)]
+    rows = {r["doc_id"]: r for r in repeated_lines.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        words = rows[i]["text"].split()
+        runs = {tuple(words[at : at + 50]) for at in range(len(words) - 49)}
+        assert not runs & seen, i
+        assert (rows[i]["text"] == text) == (i < 6)
+        assert words[:25] == text.split()[:25] and words[-15:] == text.split()[-15:]
+        seen |= runs
+
+
+def test_the_first_occurrence_stays_whole(spark):
+    line = "The same line of some thirty characters.\n"
+    rows = spark.createDataFrame([(1, line * 5), (2, line * 3), (3, "}\n" * 20)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in repeated_lines.remove_repeats(rows).collect()}
+    assert found == {1: (line * 3, 2), 2: ("", 3), 3: ("}\n" * 20, 0)}
+
+
 def test_personal_data_by_form():
     # Addresses and numbers made up for the test.
     text = "é a.b@c.example x@y, 10.0.0.255 1.2.3.256; 4111 1111 1111 1111 +44 20 7946 0000."
