@@ -76,11 +76,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.drop("n_removed")
     windows = documents.select("doc_id", F.posexplode(windows_of(F.col("text"))).alias("line", "window")).filter("window is not null")
     windows = windows.select("doc_id", "line", "window.hash", "window.size")
-    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).filter("n > 1").drop("n")
-    later = windows.join(repeated, "hash").filter(F.struct("doc_id", "line") != F.col("first"))
-    behind_first = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.line") + F.col("size"))
-    later = later.select("doc_id", F.sequence(F.greatest("line", behind_first), F.col("line") + F.col("size") - 1).alias("lines"))
-    found = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_covered"))
+    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")).filter("n > 1").drop("n")
+    found = windows.join(repeated, "hash").select("doc_id", F.struct("hash", "line", "size", (F.col("doc_id") != F.col("first_doc")).alias("later")).alias("window"))
+    found = found.groupBy("doc_id").agg(F.sort_array(F.collect_list("window")).alias("windows"))
+
+    def again(held: Column) -> Column:
+        """Lines of later windows, and in the first document what follows an equal window."""
+
+        def covered(w: Column, i: Column) -> Column:
+            before = F.get(held, i - 1)
+            start = F.when(w["later"], w["line"]).when(before["hash"] == w["hash"], F.greatest(w["line"], before["line"] + w["size"]))
+            return F.when(start.isNotNull(), F.sequence(start, w["line"] + w["size"] - 1))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(held, covered))))
+
+    found = found.select("doc_id", _with(F.col("windows"), again).alias("_covered")).filter(F.size("_covered") > 0)
     rows = documents.join(found, "doc_id", "left")
 
     def rest(lines: Column) -> Column:
