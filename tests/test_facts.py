@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import facts as X
@@ -166,3 +167,14 @@ def test_marked_sections():
         b"<ix:nonFraction name='a:C'>3</ix:nonFraction></html>"
     )
     assert [(f[3], f[5]) for f in scan_facts(page)] == [("a:B", "one& two"), ("a:C", "3")]
+
+
+def test_a_large_batch_gives_its_facts_in_small_runs():
+    contents = [DOC_MAIN + b" " * (i % 5 * 100_000) for i in range(40)] + [None, b""]
+    batch = pa.RecordBatch.from_pydict({"seq": list(range(42)), "content": pa.array(contents, pa.binary())})
+    runs = list(X._scan_batches(["seq"])(iter([batch])))
+    assert max(run.num_rows for run in runs) < 20
+    rows = [row for run in runs for row in run.to_pylist()]
+    assert [row["seq"] for row in rows] == list(range(42))
+    assert [tuple(fact.values()) for fact in rows[39]["facts"]] == scan_facts(DOC_MAIN)
+    assert [row["error"] is None for row in rows] == [True] * 40 + [False, True]
