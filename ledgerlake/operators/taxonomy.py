@@ -92,16 +92,16 @@ def scan_namespaces(content: bytes | None) -> list[tuple[str | None, str]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for run in (run for batch in batches for run in ixbrl.document_runs(batch)):
         documents = []
-        for content in batch.column("content"):
+        for content in run.column("content"):
             met: set[str | None] = set()
             uses = []
             for (namespace, concept), number in Counter(scan_namespaces(content.as_py())).items():
                 uses.append({"namespace": namespace, "concept": concept, "facts": number, "first": int(namespace not in met)})
                 met.add(namespace)
             documents.append(uses)
-        yield pa.RecordBatch.from_arrays([batch.column("seq"), pa.array(documents, pa.list_(_USE))], ["seq", "uses"])
+        yield pa.RecordBatch.from_arrays([run.column("seq"), pa.array(documents, pa.list_(_USE))], ["seq", "uses"])
 
 
 def coverage(docs: DataFrame, concepts: dict[str, list[str]]) -> DataFrame:

@@ -6,7 +6,9 @@ import io
 import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict
 
-from ledgerlake.operators.taxonomy import coverage, scan_namespaces
+import pyarrow as pa
+
+from ledgerlake.operators.taxonomy import _count, coverage, scan_namespaces
 from ledgerlake.plans.document_reports import extract_facts, ingestible_docs, taxonomy_coverage
 from ledgerlake.schemas import concept_map
 
@@ -63,3 +65,13 @@ def test_facts_of_all_rows_are_all_facts(spark, sf01):
     candidates = {name for names in concept_map().values() for name in names}
     assert sum(r["facts"] for r in rows) == len(facts) <= extract_facts(spark, sf01).count()
     assert sum(r["mapped_facts"] for r in rows) == sum(concept in candidates for concept in facts) > 0
+
+
+def test_a_large_batch_is_counted_in_small_runs():
+    contents = [PAGE + b" " * 200_000] * 30
+    batch = pa.RecordBatch.from_pydict({"seq": list(range(30)), "content": pa.array(contents, pa.binary())})
+    runs = list(_count(iter([batch])))
+    assert max(run.num_rows for run in runs) < 10
+    rows = [row for run in runs for row in run.to_pylist()]
+    assert [row["seq"] for row in rows] == list(range(30))
+    assert all(row["uses"] == rows[0]["uses"] for row in rows) and sum(use["facts"] for use in rows[0]["uses"]) == 7
