@@ -3,7 +3,7 @@
 A word (a match of the split pattern) starts as single bytes. Adjacent parts
 whose union has the lowest rank are merged until no union has one. Spark's
 higher-order functions fold these merges over the parts of the corpus's
-frequent words, each taken once, with the ranks in a literal table; tasks then
+frequent words, each taken once, with the ranks in a broadcast table; tasks then
 look the words up. The fold takes about 0.2 ms a word, too long for the
 millions of words that hardly repeat, so ``tiktoken`` merges those by the same
 ranks where they occur. Both give the same tokens.
@@ -31,6 +31,8 @@ from ledgerlake.session import new_work_dir
 
 TABLE_WORDS = 200_000
 """Most frequent words that are folded and looked up."""
+WORD_GROUPS = 1000
+"""Groups in which these words are folded."""
 LONG_WORD = 64
 """Bytes from which a word isn't folded: the time grows with the square of the length."""
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,16 +135,26 @@ def _once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def fold_merges(parts: Column, table: list[int]) -> Column:
-    """Merge a word's tokens, given as one id for each byte, by the literal merge table."""
-    return _once(F.from_json(F.lit(json.dumps(table)), "array<bigint>"), lambda literal: _fold(parts, literal))
+def fold_merges(words: DataFrame, merges: list[int]) -> DataFrame:
+    """The token ``ids`` of each ``word``, given as one id for each byte, beside its ``hash``.
+
+    Words meet the merge table in groups, so the table is broadcast once and
+    copied for few rows, and the query plan doesn't spell it out.
+    """
+    spark = words.sparkSession
+    table = spark.createDataFrame(pa.table({"merges": pa.array([merges], pa.list_(pa.int64()))}))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = words.withColumn("group", F.pmod("hash", F.lit(WORD_GROUPS))).repartition(tasks, "group")
+    groups = groups.groupBy("group").agg(F.collect_list(F.struct("hash", "word")).alias("words")).crossJoin(F.broadcast(table))
+    folded = F.transform("words", lambda held: F.struct(held["hash"].alias("hash"), _fold(held["word"], F.col("merges")).alias("ids")))
+    return groups.select(F.inline(folded))
 
 
-def _fold(parts: Column, literal: Column) -> Column:
+def _fold(parts: Column, table: Column) -> Column:
     def joined(left: Column, right: Column) -> Column:
         """Id of the token that a pair makes, or a number above all ids."""
         pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
-        entries = [F.get(literal, place.cast("int")) for place in _places(left, right)]
+        entries = [F.get(table, place.cast("int")) for place in _places(left, right)]
         ids = [F.when(F.shiftright(entry, _ID_BITS) == pair, entry.bitwiseAND(F.lit(_ID_MASK))) for entry in entries]
         return F.coalesce(*ids, F.lit(_ID_MASK).cast("long"))
 
@@ -211,7 +223,7 @@ def frequent_words(documents: DataFrame, ranks: dict[bytes, int], merges: list[i
         least = size
     often = counted.filter(F.floor(F.log2("count") * 8) >= least) if least is not None else counted.limit(0)
     folder = new_work_dir(documents.sparkSession, "word-tokens")
-    often.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))).select("hash", fold_merges(F.col("word"), merges).alias("ids")).write.parquet(folder)
+    fold_merges(often, merges).write.parquet(folder)
     return folder
 
 

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bloom import bloom_level, contains
+from ledgerlake.llm.bloom import keep_possible
 from ledgerlake.llm.staging import staged
 from ledgerlake.llm.words import NOT_SPACE, find_words, mix, pieces, shingles
 from ledgerlake.operators.components import component_of
@@ -161,8 +161,7 @@ def set_lists(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 short = (hashed >> np.uint64(32)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([short[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())], ["doc_id", "shingles"])
 
-    passing = bloom_level(wanted, "doc_id", wanted.count(), 10, max_bits=1 << 24)  # spares the shuffle most other texts
-    texts = documents.select("doc_id", "text").filter(contains(F.col("doc_id"), passing))
+    texts = keep_possible(documents.select("doc_id", "text"), wanted, "doc_id", 10, max_bits=1 << 24)  # spares the shuffle most other texts
     return staged(texts.join(wanted, "doc_id", "left_semi").mapInArrow(listed, f"doc_id {kind}, shingles binary"), "shingle-sets")
 
 

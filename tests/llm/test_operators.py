@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.llm import byte_pairs, disclosure, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
+from ledgerlake.llm.bloom import keep_possible
 from ledgerlake.llm.main_text import extract_main_text
 from pyspark.sql import functions as F
 
@@ -260,3 +261,15 @@ def test_archives_from_elsewhere_read_through(spark, scratch_dir):
             ("damaged", "<urn:uuid:3>", None, None, None),
             ("revisit", None, "<urn:uuid:2>", None, None),
         }
+
+
+def test_tables_and_filters_stay_out_of_query_plans(spark):
+    ranks = {bytes([i]): i for i in range(256)} | {bytes([i, j]): 256 + 64 * i + j for i in range(64) for j in range(64)} | {b"\1\2\3": 5000}
+    words = spark.createDataFrame([(1, [1, 2, 3, 200]), (2, [3, 1, 2]), (3, [250])], "hash long, word array<int>")
+    folded = byte_pairs.fold_merges(words, byte_pairs.merge_table(ranks))
+    assert {row["hash"]: row["ids"] for row in folded.collect()} == {1: [5000, 200], 2: [3, 322], 3: [250]}
+    keys = spark.range(50_000).select((F.col("id") * 7).alias("doc_id"))
+    kept = keep_possible(spark.range(350_000).withColumnRenamed("id", "doc_id"), keys, "doc_id", 10, 1 << 24)
+    assert kept.join(keys, "doc_id", "left_semi").count() == 50_000
+    assert kept.count() < 65_000
+    assert all(len(plan._jdf.queryExecution().toString()) < 50_000 for plan in (folded, kept))
