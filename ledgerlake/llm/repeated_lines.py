@@ -14,7 +14,7 @@ usual prose hold a whole window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_LINES = (3, 6, 12, 24)
@@ -22,12 +22,13 @@ WINDOW_LINES = (3, 6, 12, 24)
 MIN_CHARS = 80
 """Characters a window needs: shorter ones, such as closing brackets, repeat by nature."""
 _LINE_ENDS = (
-    r"(?!\z)(?:(?<=\n)|(?<= )(?:"
-    r"(?<=[^\n.!?]{12}[.!?]{1,3} )|(?<=[,;:] )(?<=[^\n.,;:!?]{40}. )|(?<=[aeosAEOS] )(?<=[^\n.,;:!?]{60} )"
-    r"|(?<=[.,;:!?] )(?<=[.,;:!?] [^ ]{1,15}[aeosAEOS][.,;:!?]{1,3} )))"
+    r"(?<=[\n ])(?!\z)(?:(?<=\n)"
+    r"|(?<=[.!?] )(?<=[^\n.!?]{12}[.!?]{1,3} )|(?<=[,;:] )(?<=[^\n.,;:!?]{40}. )|(?<=[aeosAEOS] )(?<=[^\n.,;:!?]{60} )"
+    r"|(?<=[.,;:!?] )(?<=[.,;:!?] [^ ]{1,15}[aeosAEOS][.,;:!?]{1,3} ))"
 )
 """After line breaks, sentences and long clauses; else after words chosen by their last letter,
-where no punctuation comes for long or where every word has some."""
+where no punctuation comes for long or where every word has some. Each long look back follows a
+short one that fails at most places, which halves the time."""
 
 
 def lines_of(text: Column) -> Column:
@@ -76,21 +77,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.drop("n_removed")
     windows = documents.select("doc_id", F.posexplode(windows_of(F.col("text"))).alias("line", "window")).filter("window is not null")
     windows = windows.select("doc_id", "line", "window.hash", "window.size")
-    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")).filter("n > 1").drop("n")
-    found = windows.join(repeated, "hash").select("doc_id", F.struct("hash", "line", "size", (F.col("doc_id") != F.col("first_doc")).alias("later")).alias("window"))
-    found = found.groupBy("doc_id").agg(F.sort_array(F.collect_list("window")).alias("windows"))
-
-    def again(held: Column) -> Column:
-        """Lines of later windows, and in the first document what follows an equal window."""
-
-        def covered(w: Column, i: Column) -> Column:
-            before = F.get(held, i - 1)
-            start = F.when(w["later"], w["line"]).when(before["hash"] == w["hash"], F.greatest(w["line"], before["line"] + w["size"]))
-            return F.when(start.isNotNull(), F.sequence(start, w["line"] + w["size"] - 1))
-
-        return F.array_distinct(F.flatten(F.array_compact(F.transform(held, covered))))
-
-    found = found.select("doc_id", _with(F.col("windows"), again).alias("_covered")).filter(F.size("_covered") > 0)
+    # One shuffle and sort brings equal windows together in order, so texts are cut into windows only once.
+    places = Window.partitionBy("hash").orderBy(F.asc_nulls_last("doc_id"), "line")
+    first_doc = F.first("doc_id").over(places.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = windows.select("doc_id", "line", "size", first_doc.alias("first_doc"), F.lag("line").over(places).alias("before"))
+    # Later documents lose the whole window, the first one what follows an equal window.
+    start = F.when(F.col("doc_id") != F.col("first_doc"), F.col("line")).otherwise(F.greatest("line", F.col("before") + F.col("size")))
+    found = found.filter("before is not null").select("doc_id", F.struct(start.alias("start"), (F.col("line") + F.col("size") - 1).alias("end")).alias("part"))
+    covered = F.array_distinct(F.flatten(F.transform(F.collect_list("part"), lambda part: F.sequence(part["start"], part["end"]))))
+    found = found.groupBy("doc_id").agg(covered.alias("_covered"))
     rows = documents.join(found, "doc_id", "left")
 
     def rest(lines: Column) -> Column:

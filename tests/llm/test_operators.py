@@ -144,6 +144,12 @@ def test_the_first_occurrence_stays_whole(spark):
     assert found == {1: (line * 3, 2), 2: ("", 3), 3: ("}\n" * 20, 0)}
 
 
+def test_repeats_are_found_in_one_pass_over_the_windows(spark):
+    found = repeated_lines.remove_repeats(spark.createDataFrame([(1, "a text")], "doc_id long, text string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 1, plan
+
+
 def test_personal_data_by_form():
     # Addresses and numbers made up for the test.
     text = "é a.b@c.example x@y, 10.0.0.255 1.2.3.256; 4111 1111 1111 1111 +44 20 7946 0000."
