@@ -4,7 +4,8 @@ A ZIP cannot be split, but its central directory can be read cheaply. So:
 
 1. one small task per archive lists its members (names and positions) from
    the central directory, without reading member bytes;
-2. the member list is spread over many tasks (``repartition``);
+2. the member list is spread over many tasks in blocks of neighbours; members
+   that are ZIPs themselves are spread one by one;
 3. each task opens its archives by path and reads only its members, one
    document at a time. Members that are ZIPs themselves are read as streams,
    however large or deeply nested, and their members come out as
@@ -40,7 +41,10 @@ MEMBER_SCHEMA = "archive string, path string, landed_at timestamp, rank long, me
 DOCUMENT_SCHEMA = "archive string, landed_at timestamp, member string, seq long, content binary, problem string"
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError)
 """What broken, encrypted or oddly compressed archives raise."""
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 1 << 20
+"""Bytes of documents that a reading task holds before it hands them on."""
+BLOCK_MEMBERS = 250
+"""Neighbouring members that one task reads, so that few tasks open the same archive."""
 
 
 def open_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> IO[bytes]:
@@ -131,7 +135,9 @@ def read_archives(listing: DataFrame, member_filter: F.Column | None = None) ->
     if member_filter is not None:
         members = members.filter(member_filter | F.lower(F.col("member")).endswith(".zip") | F.col("problem").isNotNull())
     tasks = max(1, listing.sparkSession.sparkContext.defaultParallelism * 4)
-    return members.repartition(tasks).mapInPandas(_read_members, DOCUMENT_SCHEMA).select(
+    is_zip = F.lower(F.col("member")).endswith(".zip")
+    block = F.when(is_zip, -F.col("member_pos")).otherwise(F.floor(F.col("member_pos") / BLOCK_MEMBERS))
+    return members.repartition(tasks, "path", block).mapInPandas(_read_members, DOCUMENT_SCHEMA).select(
         "seq", "archive", "member", run_code_for(F.col("archive"), F.col("member")).alias("run_code"), "landed_at", "content", "problem"
     )
 

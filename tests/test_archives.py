@@ -156,3 +156,21 @@ def test_damaged_archives_stop_nothing_and_numbers_go_on(spark, scratch_dir):
         seen |= numbers
         damaged = spark.read.parquet(paths["damaged"]).collect()
         assert sorted((r["archive"], r["member"]) for r in damaged) == sorted([("b.zip", "locked.zip::secret.html"), ("broken.zip", None)] * run, key=str)
+
+
+def test_neighbours_are_read_by_one_task_in_small_parts(spark, scratch_dir):
+    from ledgerlake.sources import archives
+
+    page = b"<html>" + b"x" * 300_000
+    inner = [(f"{i:02d}.zip", _zip_bytes([("page.html", b"<html/>")])) for i in range(40)]
+    contents = {"pages.zip": [(f"{i:02d}.html", page) for i in range(40)], "zips.zip": inner}
+    for name, members in contents.items():
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(_zip_bytes(members))
+    listing = spark.createDataFrame([(n, os.path.join(scratch_dir, n), dt.datetime(2024, 5, 1)) for n in contents], "name string, path string, modified_at timestamp")
+    found = read_archive_documents(listing).select("archive", F.spark_partition_id().alias("task")).collect()
+    tasks = {n: [r["task"] for r in found if r["archive"] == n] for n in contents}
+    assert [len(tasks[n]) for n in contents] == [40, 40]
+    assert len(set(tasks["pages.zip"])) == 1 and len(set(tasks["zips.zip"])) > 1
+    parts = list(archives._read_members(iter([archives.list_members(listing).toPandas()])))
+    assert sum(map(len, parts)) == 80 and max(part["content"].str.len().sum() for part in parts) < 2 << 20
