@@ -72,9 +72,8 @@ def word_weights(words: Words, features: np.ndarray, weights: np.ndarray) -> np.
     return total
 
 
-def _document_features(texts: pa.Array, only: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text number and feature hash, or feature number where ``only`` lists the features."""
-    rows, features = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64 if only is None else np.int64)]
+def _document_features(texts: pa.Array, only: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct pairs of text number and feature hash, or feature number where ``only`` lists the features, in runs."""
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
     for piece in pieces(batch, "text", _FIT_BYTES):
         words, numbers = find_words(piece.column("text"), ALPHANUMERIC), piece.column("row").to_numpy()
@@ -82,18 +81,20 @@ def _document_features(texts: pa.Array, only: np.ndarray | None) -> tuple[np.nda
             place, feature = (np.arange(len(hashes)), hashes) if only is None else _known(hashes, only)
             row = numbers[words.text[place]]
             _, first = np.unique(feature.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mix(row.astype(np.uint64)), return_index=True)
-            rows.append(row[first])
-            features.append(feature[first])
-    return np.concatenate(rows), np.concatenate(features)
+            yield row[first], feature[first]
 
 
 def fit_features(texts: pa.Array, toxic: np.ndarray, rounds: int = 300, penalty: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Words and word beginnings of toxic documents, weighted by a logistic model with an L1 penalty."""
-    features, in_toxic = np.unique(_document_features(texts.filter(pa.array(toxic == 1)), None)[1], return_counts=True)
-    features = features[in_toxic >= 3]
-    row, column = _document_features(texts, features)
-    in_toxic, in_all = np.bincount(column, toxic[row], len(features)), np.bincount(column, minlength=len(features))
-    useful = in_toxic > in_all * max(3 * toxic.mean(), 0.3) if len(features) else np.zeros(0, bool)
+    found = (feature for _, feature in _document_features(texts.filter(pa.array(toxic == 1)), None))
+    features, in_toxic = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    features, in_toxic = features[in_toxic >= 3], in_toxic[in_toxic >= 3]
+    in_all, useful, held = np.zeros(len(features), np.int64), np.ones(len(features), bool), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for row, column in _document_features(texts, features):
+        in_all += np.bincount(column, minlength=len(features))
+        useful = in_toxic > in_all * max(3 * toxic.mean(), 0.3)  # once too common, a feature stays so, and its places needn't be held
+        held.append((row[useful[column]], column[useful[column]]))
+    row, column = (np.concatenate(part) for part in zip(*held, strict=True))
     keep = useful[column]
     row, column, features = row[keep], (np.cumsum(useful) - 1)[column[keep]], features[useful]
     weights, ahead, constant, speed = np.zeros(len(features)), np.zeros(len(features)), 0.0, 1.0
@@ -169,8 +170,8 @@ def marginals(scores: np.ndarray, moves: np.ndarray, document: np.ndarray, shift
         for tag in (0, 1):
             for following, ahead in ((0, clean), (1, toxic)):
                 expected[tag, following] += np.sum(forward[t, tag] * move[tag, following] * ahead / both, where=real[t + 1])
-    joint = forward * backward
-    return (joint[:, 1] / joint.sum(axis=1))[place, chain], expected
+    forward *= backward
+    return (forward[:, 1] / forward.sum(axis=1))[place, chain], expected
 
 
 def _with_neighbours(weight: np.ndarray, document: np.ndarray) -> np.ndarray:
@@ -228,7 +229,9 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINI
                     held.append(piece)
                     size += piece.column("text").nbytes
         if held:
-            yield pa.RecordBatch.from_pydict({name: pa.array([np.ascontiguousarray(part).tobytes()], pa.binary()) for name, part in learn(pa.Table.from_batches(held))._asdict().items()})
+            taken = pa.Table.from_batches(held).combine_chunks()
+            held.clear()
+            yield pa.RecordBatch.from_pydict({name: pa.array([np.ascontiguousarray(part).tobytes()], pa.binary()) for name, part in learn(taken)._asdict().items()})
 
     found = sample.repartition(1).sortWithinPartitions("order").mapInArrow(learn_once, ", ".join(f"{name} binary" for name in Model._fields)).first()
     if found is None:
@@ -245,20 +248,30 @@ def learn(sample: pa.Table) -> Model:
     toxic = sample["toxic"].to_numpy().astype(float)
     features, weights = fit_features(texts, toxic)
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
-    weighed = []
+    weighed = []  # few words have a weight, so only those are held
     for piece in pieces(batch, "text", _FIT_BYTES):
         words = find_words(piece.column("text"), ALPHANUMERIC)
-        weighed.append((word_weights(words, features, weights), piece.column("row").to_numpy()[words.text]))
+        weight = word_weights(words, features, weights)
+        some = np.flatnonzero(weight)
+        weighed.append((piece.column("row").to_numpy(), np.bincount(words.text, minlength=piece.num_rows), some, weight[some]))
+
+    def all_words() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Weight and document of each word, run by run."""
+        for rows, count, some, held in weighed:
+            weight = np.zeros(count.sum())
+            weight[some] = held
+            yield weight, np.repeat(rows, count)
+
     in_field = sample["shown"].to_numpy(zero_copy_only=False).astype(bool)
-    weight = np.concatenate([np.zeros(0), *(weight[in_field[document]] for weight, document in weighed)])
-    document = np.concatenate([np.zeros(0, np.int64), *(document[in_field[document]] for _, document in weighed)])
+    weight = np.concatenate([np.zeros(0), *(weight[in_field[document]] for weight, document in all_words())])
+    document = np.concatenate([np.zeros(0, np.int64), *(document[in_field[document]] for _, document in all_words())])
     heaviest = np.zeros(len(texts))
     np.maximum.at(heaviest, document, weight)
     usual = np.median(heaviest[(toxic == 1) & (heaviest > 0)]) if (heaviest[toxic == 1] > 0).any() else np.inf
     tags = ((weight > usual / 2) & (toxic[document] == 1)).astype(np.int64)
     state, moves = fit_field(weight, document, tags)
     summary = np.stack([np.ones(len(texts)), np.zeros(len(texts)), np.zeros(len(texts))])
-    for weight, document in weighed:
+    for weight, document in all_words():
         if len(document):
             likely = tag_chances(state @ _with_neighbours(weight, document), moves, document)
             first, last = document[0], document[-1] + 1

@@ -6,11 +6,14 @@ import gzip
 import os
 import random
 import time
+import tracemalloc
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import byte_pairs, disclosure, near_copies, phrase_index, repeated_lines, toxicity, url_rules, warc, winnowing
 from ledgerlake.llm.bloom import keep_possible
 from ledgerlake.llm.main_text import extract_main_text
@@ -279,3 +282,31 @@ def test_tables_and_filters_stay_out_of_query_plans(spark):
     assert kept.join(keys, "doc_id", "left_semi").count() == 50_000
     assert kept.count() < 65_000
     assert all(len(plan._jdf.queryExecution().toString()) < 50_000 for plan in (folded, kept))
+
+
+def test_learning_holds_only_places_of_telling_words():
+    """Words that stand in most documents are counted, but their places aren't kept."""
+    rng = np.random.default_rng(1)
+    names = np.array([f"word{i}" for i in range(400)])
+    toxic = (np.arange(3000) % 20 == 0).astype(float)
+    texts = pa.array([" ".join(names[rng.integers(0, 400, 300)]) + " vilest" * int(bad) for bad in toxic])  # made up for this test
+    tracemalloc.start()
+    features, weights = toxicity.fit_features(texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(features) and (weights > 0).all()
+    assert peak < 12 * texts.nbytes
+
+
+def test_pipeline_hands_python_few_documents_at_once(spark, tmp_path):
+    """Long texts reach Python in batches of a few megabytes, whatever their number."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    documents = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.col("id").cast("string"), F.lit(" word ")), 500).alias("text"))
+    spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    try:
+        corpus_pipeline.drop_toxic(spark, documents, str(tmp_path))
+        sizes = documents.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches), "size long").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(sizes) > 1 and max(row["size"] for row in sizes) < 5 << 20
